@@ -1,9 +1,12 @@
 import os
+import time
 import sys
 import tempfile
 
 import pytest
 
+os.environ["TZ"] = "UTC"
+time.tzset()
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import datetime as dt
 import math
 import os
 
@@ -10,14 +11,25 @@ import duckdb
 import pandas as pd
 
 
-def duck(root: str, sql: str) -> pd.DataFrame:
+class Result:
+    def __init__(self, columns, data):
+        self.columns = columns
+        self.data = data
+
+    def itertuples(self, index=False):
+        return iter(self.data)
+
+
+def duck(root: str, sql: str) -> Result:
     """Run ``sql`` in DuckDB with every ``<name>.parquet`` below ``root`` as view ``name``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for path in glob.glob(os.path.join(root, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW \"{name}\" AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    columns = [d[0] for d in cur.description]
+    return Result(columns, cur.fetchall())
 
 
 def _norm(v):
@@ -25,9 +37,9 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
-    if isinstance(v, pd.Timestamp):
+    if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
     if hasattr(v, "isoformat"):
         return v.isoformat()
@@ -43,11 +55,10 @@ def _norm(v):
     return v
 
 
-def rows(df: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in df.itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return out
+def rows(df) -> list[tuple]:
+    if isinstance(df, Result):
+        return [tuple(_norm(v) for v in rec) for rec in df.data]
+    return [tuple(_norm(v) for v in rec) for rec in df.itertuples(index=False, name=None)]
 
 
 def spark_rows(sdf) -> list[tuple]:
