@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adpulse.operators.joins import bounded_broadcast
+from adpulse.session import checkpoint_root
+
 
 def top_n_per_group(df: DataFrame, group_cols: list[str], order_cols: list[Column],
                     n: int, rank_col: str = "rank") -> DataFrame:
@@ -22,3 +25,42 @@ def group_top_values(df: DataFrame, key: str, value: str, n: int = 3) -> DataFra
     """The ``n`` largest values of each key, descending, repeats kept, as (key, rank, value)."""
     ranked = top_n_per_group(df, [key], [F.col(value).desc()], n)
     return ranked.select(key, "rank", value)
+
+
+def distributed_row_number(df: DataFrame, group_cols: list[str], order_cols: list[str],
+                           out: str = "row_number", num_partitions: int | None = None
+                           ) -> DataFrame:
+    """Number the rows of each group 1, 2, ... by ``order_cols``, without a one-task group.
+
+    A plain window puts a whole group into one task. Here the rows are range
+    partitioned on (group, order) instead, so a hot group is split across many
+    tasks. Each task numbers its slice of a group locally, a small table of
+    per-task group counts gives every slice its offset, and the offset plus the
+    local number is the group-wide row number. ``order_cols`` must order each
+    group totally (end with a unique column).
+
+    The slice assignment is checkpointed (to the shared checkpoint folder)
+    before it is used twice: range bounds come from sampling, so two separate
+    evaluations could slice differently.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = group_cols + order_cols
+    parted = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
+    parted = parted.checkpoint(eager=True)
+    local_w = Window.partitionBy("_pid", *group_cols).orderBy(*order_cols)
+    local = parted.withColumn("_local", F.row_number().over(local_w))
+    counts = parted.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        F.col("_pid").alias("_opid"), *[F.col(g).alias(f"_o_{g}") for g in group_cols],
+        F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    offsets = bounded_broadcast(offsets)
+    cond = local["_pid"] == offsets["_opid"]
+    for g in group_cols:
+        cond = cond & local[g].eqNullSafe(offsets[f"_o_{g}"])
+    joined = local.join(offsets, cond, "inner")
+    return joined.withColumn(out, (F.col("_off") + F.col("_local")).cast("bigint")).drop(
+        "_pid", "_local", "_opid", "_off", *[f"_o_{g}" for g in group_cols])
