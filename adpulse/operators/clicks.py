@@ -2,18 +2,19 @@
 
 Every count here is a hash aggregate with a map-side partial step, so a hot
 user or ad is pre-counted inside each task and contributes one row per task to
-the shuffle. Blacklists are applied as anti joins whose small side is
-broadcast only after a bounded size check.
+the shuffle. Stored blacklists are applied as anti joins whose side is
+broadcast only after a bounded size check; sides derived from the clicks are
+left to adaptive execution, which broadcasts them from their measured size.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.operators.joins import anti_join_users, bounded_broadcast
+from adpulse.operators.joins import anti_join_users
 from adpulse.operators.ranking import top_n_per_group
 from adpulse.sources.clicks import MS_PER_DAY, utc_minute
 
@@ -111,10 +112,11 @@ def late_click_report(clicks: DataFrame) -> DataFrame:
 def flagged_click_share(clicks: DataFrame, blacklist: DataFrame,
                         threshold: int = FRAUD_THRESHOLD) -> DataFrame:
     """Per day: clicks, clicks by blacklisted or fraud users, and their share."""
+    # The flagged side is derived from the clicks themselves; adaptive execution
+    # broadcasts it once its measured size is known to be small.
     flagged = blacklist.select("user_id").unionByName(
         fraud_users(user_ad_daily_clicks(clicks), threshold)).distinct()
-    marked = clicks.join(bounded_broadcast(flagged.withColumn("_flag", F.lit(1))),
-                         on="user_id", how="left")
+    marked = clicks.join(flagged.withColumn("_flag", F.lit(1)), on="user_id", how="left")
     return marked.groupBy("day").agg(
         F.count(F.lit(1)).alias("clicks"),
         F.count("_flag").alias("flagged_clicks"),
@@ -138,7 +140,7 @@ def approx_unique_clickers(clicks: DataFrame, rsd: float = 0.01,
     est = clicks.groupBy("day", "ad_id").agg(
         F.approx_count_distinct("user_id", rsd).alias("estimate"))
     small = est.where(F.col("estimate") < exact_below).select("day", "ad_id")
-    exact = clicks.join(bounded_broadcast(small), on=["day", "ad_id"], how="left_semi") \
+    exact = clicks.join(small, on=["day", "ad_id"], how="left_semi") \
         .groupBy("day", "ad_id").agg(F.count_distinct("user_id").alias("unique_users"))
     large = est.where(F.col("estimate") >= exact_below).select(
         "day", "ad_id", F.col("estimate").alias("unique_users"))
@@ -160,7 +162,3 @@ def approx_delay_quantiles(clicks: DataFrame, accuracy: int = 10_000) -> DataFra
         F.col("_q")[1].cast("bigint").alias("p95_ms"),
         F.col("_q")[2].cast("bigint").alias("p99_ms"),
     )
-
-
-def day_text(day: Column, pattern: str) -> Column:
-    return F.date_format(day, pattern)

@@ -1,8 +1,9 @@
 """The raw ad-delivery log: comma-separated lines with positional fields.
 
 A log line carries 44 comma-separated fields, of which 14 are known. The line is
-split once, JVM-side, and the known positions are typed; everything else is
-dropped at the first projection so later stages carry only typed columns.
+split once, JVM-side in generated code, and the known positions are typed;
+everything else is dropped at the first projection so later stages carry only
+typed columns.
 
 A line is valid when it has at least 43 fields (the last known position is 42)
 and every known integer position holds a 32-bit integer once surrounding white
@@ -17,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.sources.tables import spread_small_scan
+
 # Zero-based positions of the known integer fields of a log line.
 INT_FIELDS = {
     2: "ad_order_id",
@@ -63,34 +66,34 @@ def read_log_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return spark.read.text(paths)
 
 
-def _field(parts: Column, name: str) -> Column:
-    return F.get(parts, _POSITION[name])
-
-
-def parse_columns(value: Column, keep_line: bool = False) -> list[Column]:
-    """Column expressions that type one raw line.
-
-    Returns the 14 typed columns plus ``_n_fields`` and ``_reason`` (null for a
-    valid line), and optionally the raw ``line``.
-    """
+def _typed_line(value: Column) -> Column:
+    """Struct of one raw line: 14 typed fields, field count, reject reason and the line."""
     parts = F.split(value, ",", -1)
-    n_fields = F.size(parts)
-    ints = {name: F.trim(_field(parts, name)).try_cast("int") for name in INT_FIELDS.values()}
+    ints = {name: F.trim(F.get(parts, pos)).try_cast("int") for pos, name in INT_FIELDS.items()}
     any_bad_int = F.lit(False)
     for expr in ints.values():
         any_bad_int = any_bad_int | expr.isNull()
+    n_fields = F.size(parts)
     reason = (
         F.when(n_fields < MIN_FIELDS, F.lit("fields"))
         .when(any_bad_int, F.lit("integer"))
     )
-    cols = []
-    for name in AD_LOG_COLUMNS:
-        expr = ints[name] if name in ints else _field(parts, name)
-        cols.append(expr.alias(name))
-    cols += [n_fields.alias("_n_fields"), reason.alias("_reason")]
-    if keep_line:
-        cols.append(value.alias("line"))
-    return cols
+    fields = [(ints[name] if name in ints else F.get(parts, _POSITION[name])).alias(name)
+              for name in AD_LOG_COLUMNS]
+    return F.struct(*fields, n_fields.alias("_n_fields"), reason.alias("_reason"),
+                    value.alias("line"))
+
+
+def parsed_rows(lines: DataFrame, keep, value_col: str = "value") -> DataFrame:
+    """Typed lines for which ``keep`` (a function of the line struct) holds.
+
+    The struct is built in one projection, where code generation evaluates
+    the shared split once per line. Rows are then kept by expanding a zero-
+    or one-element array instead of a row filter: a filter would be pushed
+    below the projection with the whole parse copied into its condition.
+    """
+    typed = spread_small_scan(lines).select(_typed_line(F.col(value_col)).alias("_r"))
+    return typed.select(F.inline(F.filter(F.array("_r"), keep)))
 
 
 def parse_ad_log(lines: DataFrame, value_col: str = "value", strict: bool = False,
@@ -101,16 +104,17 @@ def parse_ad_log(lines: DataFrame, value_col: str = "value", strict: bool = Fals
     instead of skipping it. ``keep_line`` carries the raw text along with the
     typed columns (used by the per-line reports).
     """
-    parsed = lines.select(*parse_columns(F.col(value_col), keep_line=True))
     out_cols = AD_LOG_COLUMNS + (["line"] if keep_line else [])
     if strict:
-        ok = F.when(F.col("_reason").isNull(), F.lit(True)).otherwise(
-            F.raise_error(F.concat(F.lit("bad ad-log line ("), F.col("_reason"),
-                                   F.lit("): "), F.col("line"))).cast("boolean"))
-        valid = parsed.where(ok).select(*out_cols)
+        def keep(r):
+            return F.when(r["_reason"].isNull(), F.lit(True)).otherwise(
+                F.raise_error(F.concat(F.lit("bad ad-log line ("), r["_reason"],
+                                       F.lit("): "), r["line"])).cast("boolean"))
     else:
-        valid = parsed.where(F.col("_reason").isNull()).select(*out_cols)
-    rejects = parsed.where(F.col("_reason").isNotNull()).select(
+        def keep(r):
+            return r["_reason"].isNull()
+    valid = parsed_rows(lines, keep, value_col).select(*out_cols)
+    rejects = parsed_rows(lines, lambda r: r["_reason"].isNotNull(), value_col).select(
         F.col("line"), F.col("_n_fields").cast("int").alias("n_fields"),
         F.col("_reason").alias("reason"))
     return ParsedLog(valid=valid, rejects=rejects)

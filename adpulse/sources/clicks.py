@@ -73,23 +73,36 @@ def parse_columns(value: Column) -> list[Column]:
     ]
 
 
+def _typed_record(value: Column) -> Column:
+    """Struct of one record value: typed tokens and the reject reason."""
+    return F.struct(*parse_columns(value))
+
+
 def parse_click_records(messages: DataFrame, dedupe: bool = True) -> ParsedClicks:
     """Type click records; unparseable ones go to ``rejects`` with a reason.
 
     ``dedupe`` keeps one row per (partition, offset). Copies are identical rows,
     so the key is evenly spread and the partial (map-side) dedupe removes most
-    copies before the shuffle.
+    copies before the shuffle. Each value is parsed once in a generated
+    projection; rows are then kept by expanding a zero- or one-element array,
+    because a row filter would be pushed below the projection with the parse
+    copied into its condition.
     """
     base = messages.dropDuplicates(RECORD_KEY) if dedupe else messages
-    parsed = base.select("kafka_partition", "kafka_offset", "arrival_ts", "value",
-                         *parse_columns(F.col("value")))
-    clicks = parsed.where(F.col("_reason").isNull()).select(
+    typed = base.select(F.struct("kafka_partition", "kafka_offset", "arrival_ts", "value",
+                                 _typed_record(F.col("value")).alias("t")).alias("_r"))
+
+    def rows(keep):
+        return typed.select(F.inline(F.filter(F.array("_r"), keep))).select(
+            "kafka_partition", "kafka_offset", "arrival_ts", "value", "t.*")
+
+    clicks = rows(lambda r: r["t"]["_reason"].isNull()).select(
         "kafka_partition", "kafka_offset",
         F.timestamp_millis("epoch_ms").alias("click_ts"),
         "province", "city", "user_id", "ad_id", "arrival_ts", "epoch_ms",
         utc_day(F.col("epoch_ms")).alias("day"),
     )
-    rejects = parsed.where(F.col("_reason").isNotNull()).select(
+    rejects = rows(lambda r: r["t"]["_reason"].isNotNull()).select(
         "kafka_partition", "kafka_offset", "value", F.col("_reason").alias("reason"))
     return ParsedClicks(clicks=clicks, rejects=rejects)
 
