@@ -133,66 +133,76 @@ SUITE_REPORTS = {
 }
 
 
-def all_funnels(log: DataFrame) -> DataFrame:
-    """The six funnel reports from a single scan, as grouping sets.
+def funnel_suite(log: DataFrame, reports: dict[str, list[str]] | None = None) -> DataFrame:
+    """Several funnel reports from a single scan, as grouping sets.
 
     One Expand feeds one partial aggregate, so the log is read and shuffled
     once for all reports. ``report`` tells the reports apart; ``dim1``/``dim2``
-    hold the grouping values as text (``dim2`` only for the region report).
+    hold the grouping values as text (``dim2`` only for two-column reports).
     """
+    reports = reports or SUITE_REPORTS
+    all_dims = []
+    for dims in reports.values():
+        all_dims += [d for d in dims if d not in all_dims]
     prepared = log.select(
-        "province", "city", "carrier_id",
-        labels.network_label(F.col("network_id")).alias("network"),
-        "device_type_id", "os_id", "app_name",
+        *[labels.network_label(F.col("network_id")).alias("network") if d == "network"
+          else F.col(d) for d in all_dims],
         *[F.when(c, F.lit(1)).otherwise(F.lit(0)).alias(n)
           for n, c in funnel_conditions().items()],
     )
-    all_dims = ["province", "city", "carrier_id", "network", "device_type_id", "os_id",
-                "app_name"]
     grouped = prepared.groupingSets(
-        [[F.col(d) for d in dims] for dims in SUITE_REPORTS.values()],
+        [[F.col(d) for d in dims] for dims in reports.values()],
         *[F.col(d) for d in all_dims],
     ).agg(*[F.sum(m).alias(m) for m in FUNNEL_MEASURES],
           *[F.grouping(d).alias(f"_g_{d}") for d in all_dims])
 
     report = None
-    for name, dims in SUITE_REPORTS.items():
+    for name, dims in reports.items():
         cond = F.col(f"_g_{dims[0]}") == 0
         report = F.when(cond, F.lit(name)) if report is None else report.when(cond, F.lit(name))
     dim1 = F.coalesce(*[
         F.when(F.col(f"_g_{dims[0]}") == 0, F.col(dims[0]).cast("string"))
-        for dims in SUITE_REPORTS.values()
+        for dims in reports.values()
     ])
-    dim2 = F.when(F.col("_g_province") == 0, F.col("city"))
+    dim2 = None
+    for dims in reports.values():
+        if len(dims) > 1:
+            part = F.when(F.col(f"_g_{dims[0]}") == 0, F.col(dims[1]).cast("string"))
+            dim2 = part if dim2 is None else F.coalesce(dim2, part)
+    dim2 = dim2 if dim2 is not None else F.lit(None).cast("string")
     out = grouped.select(report.alias("report"), dim1.alias("dim1"), dim2.alias("dim2"),
                          *FUNNEL_MEASURES)
     return with_rates(out)
 
 
-# Device reports of the device job: report name, table name and the
-# (code, label) expressions of each.
+def all_funnels(log: DataFrame) -> DataFrame:
+    """The six funnel reports (region, carrier, network, device type, OS, app) in one pass."""
+    return funnel_suite(log, SUITE_REPORTS)
+
+
+# Device reports of the device job: report name -> the table it replaces.
 DEVICE_REPORT_TABLES = {
     "carrier": "operator",
     "network": "networkType",
     "device_type": "deviceType",
     "os": "platformType",
 }
+DEVICE_SUITE = {name: SUITE_REPORTS[name] for name in DEVICE_REPORT_TABLES}
 
 
-def device_reports(log: DataFrame) -> dict[str, DataFrame]:
-    """The four device reports in a shared (report, code, label) shape."""
-    shaped = {
-        "carrier": carrier_funnel(log).select(
-            F.col("carrier_id").alias("code"), F.col("carrier").alias("label"),
-            *FUNNEL_MEASURES, *RATE_COLUMNS),
-        "network": network_funnel(log).select(
-            F.col("network").alias("code"), F.col("network").alias("label"),
-            *FUNNEL_MEASURES, *RATE_COLUMNS),
-        "device_type": device_type_funnel(log).select(
-            F.col("device_type_id").cast("string").alias("code"),
-            F.col("device_type").alias("label"), *FUNNEL_MEASURES, *RATE_COLUMNS),
-        "os": os_funnel(log).select(
-            F.col("os_id").cast("string").alias("code"), F.col("os").alias("label"),
-            *FUNNEL_MEASURES, *RATE_COLUMNS),
-    }
-    return {name: df.select(F.lit(name).alias("report"), "*") for name, df in shaped.items()}
+def device_report_rows(log: DataFrame) -> DataFrame:
+    """The four device reports in one pass, as (report, code, label, counts, rates).
+
+    ``code`` is the grouping text (the label for the network report, the raw
+    code otherwise); ``label`` its display label.
+    """
+    suite = funnel_suite(log, DEVICE_SUITE)
+    code = F.col("dim1")
+    label = (
+        F.when(F.col("report") == "carrier", labels.carrier_label(code))
+        .when(F.col("report") == "network", code)
+        .when(F.col("report") == "device_type", labels.device_type_label(code.cast("int")))
+        .otherwise(labels.os_label(code.cast("int")))
+    )
+    return suite.select("report", code.alias("code"), label.alias("label"),
+                        *FUNNEL_MEASURES, *RATE_COLUMNS)

@@ -191,26 +191,24 @@ def run_device_reports(spark: SparkSession, log: DataFrame, out_dir: str | None
                        ) -> DataFrame:
     """The device job: four reports, each replacing its own table.
 
-    Tables go to ``out_dir/<table>`` as Parquet, or to a database when
-    ``jdbc_url`` is given. The log is cached once for the four aggregations,
-    which each read only the few columns they need.
+    All four come from one grouping-sets pass over the log; only that small
+    aggregated result (one row per code) is cached while the four tables are
+    written. Tables go to ``out_dir/<table>`` as Parquet, or to a database
+    when ``jdbc_url`` is given.
     """
-    log = log.persist()
+    rows = fn.device_report_rows(log).persist()
     try:
-        reports = fn.device_reports(log)
-        for name, report in reports.items():
-            table = fn.DEVICE_REPORT_TABLES[name]
+        for name, table in fn.DEVICE_REPORT_TABLES.items():
+            report = rows.where(F.col("report") == name)
             if jdbc_url:
                 sinks.write_jdbc(report, jdbc_url, table, "overwrite", jdbc_properties)
             else:
-                sinks.overwrite_parquet(report, os.path.join(out_dir, table))
+                sinks.overwrite_parquet(report.coalesce(1), os.path.join(out_dir, table))
     finally:
-        log.unpersist()
-    parts = []
-    for name in reports:
-        table = fn.DEVICE_REPORT_TABLES[name]
-        parts.append(sinks.read_jdbc(spark, jdbc_url, table, jdbc_properties) if jdbc_url
-                     else spark.read.parquet(os.path.join(out_dir, table)))
+        rows.unpersist()
+    parts = [sinks.read_jdbc(spark, jdbc_url, table, jdbc_properties) if jdbc_url
+             else spark.read.parquet(os.path.join(out_dir, table))
+             for table in fn.DEVICE_REPORT_TABLES.values()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
