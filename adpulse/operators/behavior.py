@@ -6,8 +6,6 @@ user profiles, the city dimension and the product dimension.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -196,10 +194,6 @@ def filter_time_bounds(actions: DataFrame, start: str | None, end: str | None) -
     return actions
 
 
-def as_date(value) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
-
-
 def flow_rates_text(rates: DataFrame) -> DataFrame:
     """Pair rates (with ``pair_order``) as one ``a_b=rate|...`` text row.
 

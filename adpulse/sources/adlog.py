@@ -48,7 +48,6 @@ AD_LOG_COLUMNS = [
     "carrier_id", "network_id", "is_effective", "is_billing", "device_type_id",
     "process_node", "is_bid", "is_win",
 ]
-REJECT_COLUMNS = ["line", "n_fields", "reason"]
 
 _POSITION = {name: pos for pos, name in {**INT_FIELDS, **TEXT_FIELDS}.items()}
 
@@ -118,10 +117,3 @@ def parse_ad_log(lines: DataFrame, value_col: str = "value", strict: bool = Fals
         F.col("line"), F.col("_n_fields").cast("int").alias("n_fields"),
         F.col("_reason").alias("reason"))
     return ParsedLog(valid=valid, rejects=rejects)
-
-
-def typed_ad_log(df: DataFrame, strict: bool = False) -> DataFrame:
-    """Typed log rows from either raw lines (one ``value`` column) or staged rows."""
-    if df.columns == ["value"]:
-        return parse_ad_log(df, strict=strict).valid
-    return df.select(*AD_LOG_COLUMNS)

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 RECORD_KEY = ["kafka_partition", "kafka_offset"]
 CLICK_COLUMNS = ["kafka_partition", "kafka_offset", "click_ts", "province", "city",
                  "user_id", "ad_id", "arrival_ts"]
-REJECT_COLUMNS = ["kafka_partition", "kafka_offset", "value", "reason"]
 
 MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
