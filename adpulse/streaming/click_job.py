@@ -15,17 +15,17 @@ micro-batch to :meth:`ClickJob.process_batch`, which
 
 Because bans are decided per arrival hour inside the step, the results do not
 depend on how the source cuts micro-batches, as long as arrival hours do not
-go backwards between batches. All tables are versioned by batch id
-(:mod:`adpulse.streaming.stores`), so a retried batch rewrites the same
-version and a restart from the checkpoint neither loses nor double-counts
-clicks. Copies of a record (same partition and offset) are removed by a
+go backwards between batches. All tables are versioned by batch id and
+partitioned by day (:mod:`adpulse.streaming.stores`): a batch reads and
+rewrites only the days it touches, a retried batch rewrites the same version,
+and a restart from the checkpoint neither loses nor double-counts clicks. Copies of a record (same partition and offset) are removed by a
 watermarked streaming dedupe on arrival time before the step.
 """
 
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ from adpulse.operators.joins import bounded_broadcast
 from adpulse.session import ensure_utc
 from adpulse.sources import sinks
 from adpulse.sources.clicks import RECORD_KEY, hour_start, parse_click_records, utc_minute
-from adpulse.streaming.stores import SEED_VERSION, VersionedTables
+from adpulse.streaming.stores import DAY, SEED_VERSION, VersionedTables
 
 CLICK_TOPIC_SCHEMA = T.StructType([
     T.StructField("kafka_partition", T.IntegerType()),
@@ -50,6 +50,47 @@ GEO_KEY = ["day", "province", "city", "ad_id"]
 MINUTE_KEY = ["minute_start", "ad_id"]
 SLIDING_KEY = ["window_start", "minute_start", "ad_id"]
 
+# Stored layout of each table; ``_day`` (a UTC date) partitions the table so a
+# batch reads and rewrites only the days it touches.
+TABLE_SCHEMAS = {
+    "blacklist": T.StructType([T.StructField("user_id", T.LongType()),
+                               T.StructField("since_hour", T.TimestampType())]),
+    "user_totals": T.StructType([T.StructField("day", T.DateType()),
+                                 T.StructField("user_id", T.LongType()),
+                                 T.StructField("ad_id", T.LongType()),
+                                 T.StructField("click_count", T.LongType()),
+                                 T.StructField(DAY, T.DateType())]),
+    "geo_totals": T.StructType([T.StructField("day", T.DateType()),
+                                T.StructField("province", T.StringType()),
+                                T.StructField("city", T.StringType()),
+                                T.StructField("ad_id", T.LongType()),
+                                T.StructField("click_count", T.LongType()),
+                                T.StructField(DAY, T.DateType())]),
+    "minute_totals": T.StructType([T.StructField("minute_start", T.TimestampType()),
+                                   T.StructField("ad_id", T.LongType()),
+                                   T.StructField("click_count", T.LongType()),
+                                   T.StructField(DAY, T.DateType())]),
+    "sliding_totals": T.StructType([T.StructField("window_start", T.TimestampType()),
+                                    T.StructField("minute_start", T.TimestampType()),
+                                    T.StructField("ad_id", T.LongType()),
+                                    T.StructField("click_count", T.LongType()),
+                                    T.StructField(DAY, T.DateType())]),
+    "user_click_store": T.StructType([T.StructField("date", T.StringType()),
+                                      T.StructField("user_id", T.LongType()),
+                                      T.StructField("ad_id", T.LongType()),
+                                      T.StructField("click_count", T.LongType()),
+                                      T.StructField(DAY, T.DateType())]),
+    "top3_store": T.StructType([T.StructField("date", T.StringType()),
+                                T.StructField("province", T.StringType()),
+                                T.StructField("ad_id", T.LongType()),
+                                T.StructField("click_count", T.LongType()),
+                                T.StructField(DAY, T.DateType())]),
+}
+
+
+def _text_day(text_col: str, pattern: str):
+    return F.try_to_timestamp(F.col(text_col), F.lit(pattern)).cast("date")
+
 
 def file_click_source(spark: SparkSession, path: str, fmt: str = "parquet",
                       glob: str | None = None, max_files_per_trigger: int | None = None
@@ -83,7 +124,6 @@ class ClickJobConfig:
     sliding_span: str = "30 seconds"
     sliding_slide: str = "2 seconds"
     keep_clicks: bool = False
-    tables: dict = field(default_factory=dict)
 
 
 class ClickJob:
@@ -99,34 +139,33 @@ class ClickJob:
     def seed(self, blocked_users: DataFrame | None = None, user_click_store: DataFrame | None = None,
              top3_store: DataFrame | None = None) -> None:
         """Write the starting tables (version 0) unless an earlier run already did."""
+        spark = self.spark
+
         def seed_one(name, df):
             if self.tables.latest_version(name) is None:
-                self.tables.write(name, df, SEED_VERSION)
-
-        spark = self.spark
-        if blocked_users is None:
-            blocked_users = spark.createDataFrame([], "user_id bigint")
-        seed_one("blacklist", blocked_users.select("user_id").distinct().select(
-            "user_id", F.lit(None).cast("timestamp").alias("since_hour")))
-        if user_click_store is None:
-            user_click_store = spark.createDataFrame(
-                [], "date string, user_id bigint, ad_id bigint, click_count bigint")
-        seed_one("user_click_store", user_click_store.withColumn(
-            "click_count", F.col("click_count").cast("bigint")))
-        if top3_store is None:
-            top3_store = spark.createDataFrame(
-                [], "date string, province string, ad_id bigint, click_count bigint")
-        seed_one("top3_store", top3_store.withColumn("click_count",
-                                                     F.col("click_count").cast("bigint")))
-        seed_one("user_totals", spark.createDataFrame(
-            [], "day date, user_id bigint, ad_id bigint, click_count bigint"))
-        seed_one("geo_totals", spark.createDataFrame(
-            [], "day date, province string, city string, ad_id bigint, click_count bigint"))
-        seed_one("minute_totals", spark.createDataFrame(
-            [], "minute_start timestamp, ad_id bigint, click_count bigint"))
-        seed_one("sliding_totals", spark.createDataFrame(
-            [], "window_start timestamp, minute_start timestamp, ad_id bigint, "
-                "click_count bigint"))
+                self.tables.write(name, df.select(*TABLE_SCHEMAS[name].fieldNames()),
+                                  SEED_VERSION)
+
+        def empty(name):
+            return spark.createDataFrame([], TABLE_SCHEMAS[name])
+
+        seed_one("blacklist", empty("blacklist") if blocked_users is None else
+                 blocked_users.select("user_id").distinct().select(
+                     "user_id", F.lit(None).cast("timestamp").alias("since_hour")))
+        seed_one("user_click_store", empty("user_click_store") if user_click_store is None else
+                 user_click_store.withColumns({
+                     "click_count": F.col("click_count").cast("bigint"),
+                     DAY: _text_day("date", "yyyy-MM-dd")}))
+        seed_one("top3_store", empty("top3_store") if top3_store is None else
+                 top3_store.withColumns({
+                     "click_count": F.col("click_count").cast("bigint"),
+                     DAY: _text_day("date", "yyyyMMdd")}))
+        for name in ("user_totals", "geo_totals", "minute_totals", "sliding_totals"):
+            seed_one(name, empty(name))
+
+    def _read(self, name: str, at_most: int | None = None, days: list | None = None
+              ) -> DataFrame:
+        return self.tables.read(name, TABLE_SCHEMAS[name], at_most, days)
 
     # --- the per-batch step ---------------------------------------------------------------
 
@@ -134,45 +173,49 @@ class ClickJob:
         ensure_utc(self.spark)
         if batch.isEmpty():
             return
-        cfg, tables = self.config, self.tables
+        cfg = self.config
         prev, new = batch_id, batch_id + 1
         parsed = parse_click_records(batch)
         sinks.overwrite_parquet(parsed.rejects,
                                 os.path.join(cfg.store_root, "rejects", f"batch={batch_id}"))
-        clicks = parsed.clicks.withColumn("hour", hour_start(F.col("arrival_ts"))).persist()
+        clicks = parsed.clicks.withColumns({"hour": hour_start(F.col("arrival_ts")),
+                                            DAY: F.col("day")}).persist()
         try:
-            blacklist = self._update_blacklist(clicks, prev, new)
+            # The click days of one batch: a handful of dates (late clicks included).
+            days = [r[0] for r in clicks.select("day").distinct().collect()]
+            blacklist = self._update_blacklist(clicks, days, prev, new)
             kept = self._kept(clicks, blacklist)
             if cfg.keep_clicks:
-                sinks.overwrite_parquet(kept.drop("hour"), os.path.join(
+                sinks.overwrite_parquet(kept.drop("hour", DAY), os.path.join(
                     cfg.store_root, "kept_clicks", f"batch={batch_id}"))
-            batch_user = ck.user_ad_daily_clicks(clicks)
+            batch_user = ck.user_ad_daily_clicks(clicks).withColumn(DAY, F.col("day"))
             user_totals = self._add("user_totals", batch_user, USER_KEY, prev, new)
-            self._upsert_user_store(user_totals, batch_user, prev, new)
-            geo = self._add("geo_totals", ck.geo_ad_daily_clicks(kept), GEO_KEY, prev, new)
-            self._refresh_top3(geo, kept, prev, new)
-            self._add("minute_totals", ck.minute_click_counts(kept), MINUTE_KEY, prev, new)
+            self._upsert_user_store(user_totals, batch_user, days, prev, new)
+            geo = self._add("geo_totals", ck.geo_ad_daily_clicks(kept).withColumn(
+                DAY, F.col("day")), GEO_KEY, prev, new)
+            self._refresh_top3(geo, kept, days, prev, new)
+            self._add("minute_totals", ck.minute_click_counts(kept).withColumn(
+                DAY, F.to_date("minute_start")), MINUTE_KEY, prev, new)
             self._add("sliding_totals", self._sliding_counts(kept), SLIDING_KEY, prev, new)
         finally:
             clicks.unpersist()
 
-    def _update_blacklist(self, clicks: DataFrame, prev: int, new: int) -> DataFrame:
+    def _update_blacklist(self, clicks: DataFrame, days: list, prev: int, new: int) -> DataFrame:
         """Blacklist after this batch: users first over the threshold get their arrival hour."""
-        cfg, tables = self.config, self.tables
         hourly = clicks.groupBy(*USER_KEY, "hour").agg(F.count(F.lit(1)).alias("n"))
-        before = tables.read("user_totals", prev).withColumnRenamed("click_count", "_base")
+        before = self._read("user_totals", prev, days).select(
+            *USER_KEY, F.col("click_count").alias("_base"))
         running = hourly.join(before, USER_KEY, "left").withColumn(
             "_total",
             F.coalesce(F.col("_base"), F.lit(0)) + F.sum("n").over(
                 Window.partitionBy(*USER_KEY).orderBy("hour").rowsBetween(
                     Window.unboundedPreceding, Window.currentRow)))
-        crossed = running.where(F.col("_total") > cfg.threshold).groupBy("user_id").agg(
-            F.min("hour").alias("since_hour"))
-        stored = tables.read("blacklist", prev)
+        crossed = running.where(F.col("_total") > self.config.threshold).groupBy(
+            "user_id").agg(F.min("hour").alias("since_hour"))
+        stored = self._read("blacklist", prev)
         fresh = crossed.join(stored.select("user_id"), "user_id", "left_anti")
-        merged = stored.unionByName(fresh)
-        tables.write("blacklist", merged, new)
-        return tables.read("blacklist", new)
+        self.tables.write("blacklist", stored.unionByName(fresh), new)
+        return self._read("blacklist", new)
 
     @staticmethod
     def _kept(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
@@ -184,30 +227,39 @@ class ClickJob:
         return marked.where(~F.coalesce(banned, F.lit(False))).drop("_since", "_listed")
 
     def _add(self, name: str, delta: DataFrame, key: list[str], prev: int, new: int) -> DataFrame:
-        """Add batch counts to a running-total table; returns the new version."""
-        before = self.tables.read(name, prev)
-        total = before.unionByName(delta.select(*before.columns)).groupBy(*key).agg(
-            F.sum("click_count").cast("bigint").alias("click_count"))
-        self.tables.write(name, total.select(*before.columns), new)
-        return self.tables.read(name, new)
-
-    def _upsert_user_store(self, user_totals: DataFrame, batch_user: DataFrame,
+        """Add batch counts to a running-total table; returns the new totals of touched days."""
+        columns = TABLE_SCHEMAS[name].fieldNames()
+        delta = delta.select(*columns).persist()
+        try:
+            touched = [r[0] for r in delta.select(DAY).distinct().collect()]
+            before = self._read(name, prev, touched)
+            total = before.unionByName(delta).groupBy(*key, DAY).agg(
+                F.sum("click_count").cast("bigint").alias("click_count"))
+            self.tables.write(name, total.select(*columns), new)
+        finally:
+            delta.unpersist()
+        return self._read(name, new, touched)
+
+    def _upsert_user_store(self, user_totals: DataFrame, batch_user: DataFrame, days: list,
                            prev: int, new: int) -> None:
         """Stream totals of the keys this batch touched replace the stored counts."""
         touched = user_totals.join(batch_user.select(*USER_KEY), USER_KEY, "left_semi").select(
-            F.date_format("day", "yyyy-MM-dd").alias("date"), "user_id", "ad_id", "click_count")
-        merged = sinks.upsert(self.tables.read("user_click_store", prev), touched,
+            F.date_format("day", "yyyy-MM-dd").alias("date"), "user_id", "ad_id", "click_count",
+            F.col("day").alias(DAY))
+        merged = sinks.upsert(self._read("user_click_store", prev, days), touched,
                               ["date", "user_id", "ad_id"])
         self.tables.write("user_click_store", merged, new)
 
-    def _refresh_top3(self, geo: DataFrame, kept: DataFrame, prev: int, new: int) -> None:
+    def _refresh_top3(self, geo: DataFrame, kept: DataFrame, days: list, prev: int,
+                      new: int) -> None:
         """Re-rank every (day, province) group with a kept click in this batch."""
         touched = kept.select("day", "province").distinct()
         province = ck.province_ad_daily_clicks(geo.join(touched, ["day", "province"],
                                                         "left_semi"))
         top = ck.province_top_ads(province, self.config.top_n).select(
-            F.date_format("day", "yyyyMMdd").alias("date"), "province", "ad_id", "click_count")
-        merged = sinks.replace_groups(self.tables.read("top3_store", prev), top,
+            F.date_format("day", "yyyyMMdd").alias("date"), "province", "ad_id", "click_count",
+            F.col("day").alias(DAY))
+        merged = sinks.replace_groups(self._read("top3_store", prev, days), top,
                                       ["date", "province"])
         self.tables.write("top3_store", merged, new)
 
@@ -216,7 +268,8 @@ class ClickJob:
         w = F.window("click_ts", self.config.sliding_span, self.config.sliding_slide)
         return kept.groupBy(w.alias("w"), utc_minute(F.col("epoch_ms")).alias("minute_start"),
                             "ad_id").agg(F.count(F.lit(1)).alias("click_count")).select(
-            F.col("w.start").alias("window_start"), "minute_start", "ad_id", "click_count")
+            F.col("w.start").alias("window_start"), "minute_start", "ad_id", "click_count",
+            F.to_date(F.col("w.start")).alias(DAY))
 
     # --- running ----------------------------------------------------------------------------
 
@@ -243,7 +296,9 @@ class ClickJob:
     # --- results ------------------------------------------------------------------------------
 
     def table(self, name: str) -> DataFrame:
-        return self.tables.read(name)
+        """The newest version of a table (without its partition column)."""
+        df = self._read(name)
+        return df.drop(DAY) if DAY in df.columns else df
 
     def kept_clicks(self) -> DataFrame:
         return self.spark.read.parquet(os.path.join(self.config.store_root, "kept_clicks"))

@@ -1,12 +1,17 @@
 """Versioned Parquet tables for the click job's running totals and result tables.
 
-Each table lives in ``<root>/<name>/v=<version>/``. Micro-batch ``b`` reads the
+A table lives in ``<root>/<name>/v=<version>/``. Micro-batch ``b`` reads the
 newest version at most ``b`` and writes version ``b + 1``, so a retried batch
-recomputes exactly the same version from the same inputs and overwrites it;
-a half-written version is never read, because the next batch only starts
-after Spark has committed this one. Listing versions touches only folder
-names on the file system (through Hadoop's API, so any shared file system
-works).
+recomputes exactly the same version from the same inputs and overwrites it; a
+half-written version is never read, because only versions with Spark's
+success marker count and the next batch starts only after this one commits.
+
+Day-partitioned tables write only the days a batch touched: version ``b + 1``
+then holds just those ``_day=<date>`` folders, and a read takes every day from
+the newest version at most ``b`` that holds it. Superseded day folders written
+by this process are removed once no retry can need them, so the number of live
+folders stays proportional to the number of days. Listing goes through
+Hadoop's file system API, so any shared file system works.
 """
 
 from __future__ import annotations
@@ -14,63 +19,135 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SEED_VERSION = 0
+DAY = "_day"
 
 
 class VersionedTables:
     """Named tables with immutable numbered versions below ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, keep: int = 2):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.keep = keep
-        self._written: dict[str, list[int]] = {}
+        self._written: dict[str, set[int]] = {}
+
+    # --- file system --------------------------------------------------------------
 
-    def _fs_path(self, path: str):
+    def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def versions(self, name: str) -> list[int]:
-        """Complete versions of ``name`` (those with Spark's success marker), ascending."""
-        path, fs = self._fs_path(os.path.join(self.root, name))
-        if not fs.exists(path):
+    def _list_dirs(self, path: str, prefix: str) -> list[str]:
+        p, fs = self._fs(path)
+        if not fs.exists(p):
             return []
-        out = []
-        for status in fs.listStatus(path):
-            base = status.getPath().getName()
-            if status.isDirectory() and base.startswith("v="):
-                marker, _ = self._fs_path(os.path.join(status.getPath().toString(), "_SUCCESS"))
-                if fs.exists(marker):
-                    out.append(int(base[2:]))
-        return sorted(out)
+        return [s.getPath().getName() for s in fs.listStatus(p)
+                if s.isDirectory() and s.getPath().getName().startswith(prefix)]
+
+    def _exists(self, path: str) -> bool:
+        p, fs = self._fs(path)
+        return fs.exists(p)
+
+    def _delete(self, path: str) -> None:
+        p, fs = self._fs(path)
+        fs.delete(p, True)
+
+    # --- versions -----------------------------------------------------------------------
+
+    def path(self, name: str, version: int) -> str:
+        return os.path.join(self.root, name, f"v={version}")
+
+    def versions(self, name: str) -> list[int]:
+        """Complete versions of ``name``, ascending."""
+        found = []
+        for d in self._list_dirs(os.path.join(self.root, name), "v="):
+            version = int(d[2:])
+            if self._exists(os.path.join(self.path(name, version), "_SUCCESS")):
+                found.append(version)
+        return sorted(found)
 
     def latest_version(self, name: str, at_most: int | None = None) -> int | None:
         found = [v for v in self.versions(name) if at_most is None or v <= at_most]
         return found[-1] if found else None
 
-    def path(self, name: str, version: int) -> str:
-        return os.path.join(self.root, name, f"v={version}")
+    def day_folders(self, name: str, at_most: int | None = None) -> dict[str, int]:
+        """Day folder name -> newest complete version at most ``at_most`` holding it."""
+        newest: dict[str, int] = {}
+        for version in self.versions(name):
+            if at_most is not None and version > at_most:
+                continue
+            for d in self._list_dirs(self.path(name, version), f"{DAY}="):
+                newest[d] = max(version, newest.get(d, -1))
+        return newest
 
-    def read(self, name: str, at_most: int | None = None) -> DataFrame | None:
-        version = self.latest_version(name, at_most)
-        if version is None:
-            return None
-        return self.spark.read.parquet(self.path(name, version))
+    # --- reading ---------------------------------------------------------------------------
+
+    def read(self, name: str, schema: T.StructType, at_most: int | None = None,
+             days: list | None = None) -> DataFrame:
+        """The table as of ``at_most``; for day-partitioned tables optionally only ``days``."""
+        spark = self.spark
+        if DAY not in schema.fieldNames():
+            version = self.latest_version(name, at_most)
+            if version is None:
+                return spark.createDataFrame([], schema)
+            return spark.read.schema(schema).parquet(self.path(name, version))
+        folders = self.day_folders(name, at_most)
+        if days is not None:
+            wanted = {f"{DAY}={d}" for d in days}
+            folders = {f: v for f, v in folders.items() if f in wanted}
+        if not folders:
+            return spark.createDataFrame([], schema)
+        data_schema = T.StructType([f for f in schema.fields if f.name != DAY])
+        paths = [os.path.join(self.path(name, v), f) for f, v in sorted(folders.items())]
+        day_text = F.regexp_extract(F.input_file_name(), f"{DAY}=([^/]*)", 1)
+        day = F.when(day_text.rlike(r"^\d{4}-\d{2}-\d{2}$"), day_text).cast("date")
+        return spark.read.schema(data_schema).parquet(*paths).withColumn(DAY, day).select(
+            *schema.fieldNames())
+
+    # --- writing ---------------------------------------------------------------------------
 
     def write(self, name: str, df: DataFrame, version: int) -> None:
-        """Write ``version`` of ``name`` (replacing an earlier attempt of the same version)."""
-        df.write.mode("overwrite").parquet(self.path(name, version))
-        written = self._written.setdefault(name, [])
-        if version not in written:
-            written.append(version)
-        self._prune(name)
-
-    def _prune(self, name: str) -> None:
-        """Drop versions this object wrote that are older than the newest ``keep``."""
-        written = sorted(self._written.get(name, []))
-        for old in written[:-self.keep]:
-            path, fs = self._fs_path(self.path(name, old))
-            fs.delete(path, True)
-            self._written[name].remove(old)
+        """Write ``version`` of ``name``; a day-partitioned frame writes only its days."""
+        path = self.path(name, version)
+        written = self._written.setdefault(name, set())
+        written.add(version)
+        if DAY in df.columns:
+            df.write.mode("overwrite").partitionBy(DAY).parquet(path)
+        else:
+            df.write.mode("overwrite").parquet(path)
+        self._prune(name, version, by_day=DAY in df.columns)
+
+    def _prune(self, name: str, version: int, by_day: bool) -> None:
+        """Remove what this process wrote that no read at ``version - 1`` or later needs.
+
+        A retry of the batch that wrote ``version`` reads as of ``version - 1``
+        and the next batch reads as of ``version``; everything else that this
+        process wrote in older versions is superseded.
+        """
+        old = sorted(v for v in self._written.get(name, set()) if v < version - 1)
+        if not old:
+            return
+        if not by_day:
+            keep = self.latest_version(name, version - 1)
+            for v in old:
+                if v != keep:
+                    self._delete(self.path(name, v))
+                    self._written[name].discard(v)
+            return
+        needed = set()
+        for at_most in (version - 1, version):
+            needed.update((v, f) for f, v in self.day_folders(name, at_most).items())
+        for v in old:
+            remaining = 0
+            for folder in self._list_dirs(self.path(name, v), f"{DAY}="):
+                if (v, folder) in needed:
+                    remaining += 1
+                else:
+                    self._delete(os.path.join(self.path(name, v), folder))
+            if remaining == 0:
+                self._delete(self.path(name, v))
+                self._written[name].discard(v)
