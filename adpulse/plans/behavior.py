@@ -471,3 +471,59 @@ FILTER_USERS_BY_PARAM_SQL = r"""
 SELECT user_id FROM site_users
 WHERE regexp_replace(professional, '^\s+|\s+$', '', 'g') = 'teacher'
 """
+
+NORMALIZE_TASK_TIMES_SQL = """
+SELECT task_id,
+  try_strptime(create_time, '%Y-%m-%d %H:%M:%S') AS create_time,
+  try_strptime(start_time, '%Y-%m-%d %H:%M:%S') AS start_time,
+  try_strptime(finish_time, '%Y-%m-%d %H:%M:%S') AS finish_time
+FROM analysis_tasks
+"""
+
+PRODUCT_ATTRIBUTES_SQL = """
+WITH p AS (
+  SELECT product_id,
+    list_filter(list_transform(regexp_split_to_array(extend_info, '[|;]'),
+                               lambda e: string_split(e, '=')),
+                lambda kv: len(kv) = 2 AND kv[2] <> '') AS pairs
+  FROM products
+)
+SELECT product_id,
+  list_filter(pairs, lambda kv: kv[1] = 'product_status')[1][2] AS product_status,
+  list_filter(pairs, lambda kv: kv[1] = 'weight_g')[1][2] AS weight_g,
+  list_filter(pairs, lambda kv: kv[1] = 'color')[1][2] AS color
+FROM p
+"""
+
+SET_PRODUCT_ATTRIBUTE_SQL = """
+WITH p AS (
+  SELECT product_id, extend_info, regexp_split_to_array(extend_info, '[|;]') AS parts
+  FROM products
+), q AS (
+  SELECT *, list_position(list_transform(parts, lambda e: split_part(e, '=', 1)),
+                          'product_status') AS pos
+  FROM p
+)
+SELECT product_id,
+  CASE WHEN extend_info IS NULL THEN NULL
+       ELSE array_to_string(list_transform(parts, lambda e, i:
+              CASE WHEN i = pos THEN 'product_status=1' ELSE e END), '|') END AS extend_info
+FROM q
+"""
+
+# The hot-products task: the first task of type hot_goods, its time bounds from
+# task_param (an absent bound does not filter), then the area ranking.
+TASK_HOT_PRODUCTS_SQL = AREA_TOP_PRODUCTS_SQL.replace(
+    "WITH actions AS (SELECT DISTINCT ON (action_id) * FROM user_actions),",
+    """WITH task AS (
+  SELECT task_id,
+    try_strptime(json_extract_string(task_param, '$.start_time'), '%Y-%m-%d %H:%M:%S') AS lo,
+    try_strptime(json_extract_string(task_param, '$.end_time'), '%Y-%m-%d %H:%M:%S') AS hi
+  FROM analysis_tasks WHERE task_type = 'hot_goods' ORDER BY task_id LIMIT 1
+), actions AS (
+  SELECT DISTINCT ON (action_id) u.* FROM user_actions u, task
+  WHERE (lo IS NULL OR u.action_time >= lo::TIMESTAMPTZ)
+    AND (hi IS NULL OR u.action_time <= hi::TIMESTAMPTZ)
+),""").replace(
+    "SELECT t.area, l.area_level,",
+    "SELECT (SELECT task_id FROM task) AS task_id, t.area, l.area_level,")

@@ -31,6 +31,10 @@ CASES = [
     (b.split_incomplete_users_report, b.SPLIT_INCOMPLETE_USERS_SQL, False),
     (b.grouped_top_scores_report, b.GROUPED_TOP_SCORES_SQL, False),
     (b.filter_users_by_param_report, b.FILTER_USERS_BY_PARAM_SQL, False),
+    (b.normalize_task_times_report, b.NORMALIZE_TASK_TIMES_SQL, False),
+    (b.product_attributes_report, b.PRODUCT_ATTRIBUTES_SQL, False),
+    (b.set_product_attribute_report, b.SET_PRODUCT_ATTRIBUTE_SQL, False),
+    (b.task_hot_products_report, b.TASK_HOT_PRODUCTS_SQL, False),
 ]
 
 
