@@ -88,20 +88,20 @@ def parse_click_records(messages: DataFrame, dedupe: bool = True) -> ParsedClick
     copied into its condition.
     """
     base = messages.dropDuplicates(RECORD_KEY) if dedupe else messages
-    typed = base.select(F.struct("kafka_partition", "kafka_offset", "arrival_ts", "value",
-                                 _typed_record(F.col("value")).alias("t")).alias("_r"))
+    passthrough = ["kafka_partition", "kafka_offset", "arrival_ts", "value"]
+    typed = base.select(*passthrough, _typed_record(F.col("value")).alias("_r"))
 
     def rows(keep):
-        return typed.select(F.inline(F.filter(F.array("_r"), keep))).select(
-            "kafka_partition", "kafka_offset", "arrival_ts", "value", "t.*")
+        # Columns beside the generator stay prunable when a report does not use them.
+        return typed.select(*passthrough, F.inline(F.filter(F.array("_r"), keep)))
 
-    clicks = rows(lambda r: r["t"]["_reason"].isNull()).select(
+    clicks = rows(lambda r: r["_reason"].isNull()).select(
         "kafka_partition", "kafka_offset",
         F.timestamp_millis("epoch_ms").alias("click_ts"),
         "province", "city", "user_id", "ad_id", "arrival_ts", "epoch_ms",
         utc_day(F.col("epoch_ms")).alias("day"),
     )
-    rejects = rows(lambda r: r["t"]["_reason"].isNotNull()).select(
+    rejects = rows(lambda r: r["_reason"].isNotNull()).select(
         "kafka_partition", "kafka_offset", "value", F.col("_reason").alias("reason"))
     return ParsedClicks(clicks=clicks, rejects=rejects)
 
