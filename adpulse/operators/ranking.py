@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adpulse.operators.joins import bounded_broadcast
 from adpulse.session import checkpoint_root
 
 
@@ -33,11 +32,13 @@ def distributed_row_number(df: DataFrame, group_cols: list[str], order_cols: lis
     """Number the rows of each group 1, 2, ... by ``order_cols``, without a one-task group.
 
     A plain window puts a whole group into one task. Here the rows are range
-    partitioned on (group, order) instead, so a hot group is split across many
-    tasks. Each task numbers its slice of a group locally, a small table of
-    per-task group counts gives every slice its offset, and the offset plus the
-    local number is the group-wide row number. ``order_cols`` must order each
-    group totally (end with a unique column).
+    partitioned on (group, order) into slices, so a hot group is spread over
+    many tasks. Each slice numbers its part of a group locally; a group only
+    continues from an earlier slice when it is the first group of its slice,
+    so offsets are needed just for the first and last group of each slice.
+    That offset table has at most a few rows per slice whatever the data, and
+    is broadcast. ``order_cols`` must order each group totally (end with a
+    unique column).
 
     The slice assignment is checkpointed (to the shared checkpoint folder)
     before it is used twice: range bounds come from sampling, so two separate
@@ -51,16 +52,30 @@ def distributed_row_number(df: DataFrame, group_cols: list[str], order_cols: lis
     parted = parted.checkpoint(eager=True)
     local_w = Window.partitionBy("_pid", *group_cols).orderBy(*order_cols)
     local = parted.withColumn("_local", F.row_number().over(local_w))
-    counts = parted.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_cnt"))
+
+    # First and last group of every slice: at most 2 rows per slice.
+    key = F.struct(*[F.col(g) for g in group_cols])
+    ends = parted.groupBy("_pid").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+    boundary = ends.select(F.explode(F.array("_first", "_last")).alias("_g")).distinct() \
+        .select(*[F.col(f"_g.{g}").alias(g) for g in group_cols])
+    on = None
+    for g in group_cols:
+        part = parted[g].eqNullSafe(F.broadcast(boundary)[g])
+        on = part if on is None else on & part
+    spanning = parted.join(F.broadcast(boundary), on, "left_semi")
+    counts = spanning.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = counts.select(
         F.col("_pid").alias("_opid"), *[F.col(g).alias(f"_o_{g}") for g in group_cols],
         F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
-    offsets = bounded_broadcast(offsets)
+    # A boundary group spans consecutive slices, so this table has at most
+    # (slices + boundary groups) rows.
+    offsets = F.broadcast(offsets)
     cond = local["_pid"] == offsets["_opid"]
     for g in group_cols:
         cond = cond & local[g].eqNullSafe(offsets[f"_o_{g}"])
-    joined = local.join(offsets, cond, "inner")
-    return joined.withColumn(out, (F.col("_off") + F.col("_local")).cast("bigint")).drop(
+    joined = local.join(offsets, cond, "left")
+    return joined.withColumn(
+        out, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local")).cast("bigint")).drop(
         "_pid", "_local", "_opid", "_off", *[f"_o_{g}" for g in group_cols])
