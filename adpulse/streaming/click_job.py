@@ -24,6 +24,7 @@ watermarked streaming dedupe on arrival time before the step.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from dataclasses import dataclass
 
@@ -189,14 +190,17 @@ class ClickJob:
                 sinks.overwrite_parquet(kept.drop("hour", DAY), os.path.join(
                     cfg.store_root, "kept_clicks", f"batch={batch_id}"))
             batch_user = ck.user_ad_daily_clicks(clicks).withColumn(DAY, F.col("day"))
-            user_totals = self._add("user_totals", batch_user, USER_KEY, prev, new)
+            user_totals = self._add("user_totals", batch_user, USER_KEY, days, prev, new)
             self._upsert_user_store(user_totals, batch_user, days, prev, new)
             geo = self._add("geo_totals", ck.geo_ad_daily_clicks(kept).withColumn(
-                DAY, F.col("day")), GEO_KEY, prev, new)
+                DAY, F.col("day")), GEO_KEY, days, prev, new)
             self._refresh_top3(geo, kept, days, prev, new)
             self._add("minute_totals", ck.minute_click_counts(kept).withColumn(
-                DAY, F.to_date("minute_start")), MINUTE_KEY, prev, new)
-            self._add("sliding_totals", self._sliding_counts(kept), SLIDING_KEY, prev, new)
+                DAY, F.to_date("minute_start")), MINUTE_KEY, days, prev, new)
+            # A sliding window may start on the day before its click.
+            window_days = sorted(set(days) | {d - dt.timedelta(days=1) for d in days})
+            self._add("sliding_totals", self._sliding_counts(kept), SLIDING_KEY, window_days,
+                      prev, new)
         finally:
             clicks.unpersist()
 
@@ -226,19 +230,18 @@ class ClickJob:
         banned = F.col("_listed") & (F.col("_since").isNull() | (F.col("_since") < F.col("hour")))
         return marked.where(~F.coalesce(banned, F.lit(False))).drop("_since", "_listed")
 
-    def _add(self, name: str, delta: DataFrame, key: list[str], prev: int, new: int) -> DataFrame:
-        """Add batch counts to a running-total table; returns the new totals of touched days."""
+    def _add(self, name: str, delta: DataFrame, key: list[str], days: list, prev: int,
+             new: int) -> DataFrame:
+        """Add batch counts (all within ``days``) to a running-total table.
+
+        Only the partitions of ``days`` are read and rewritten; returns their new totals.
+        """
         columns = TABLE_SCHEMAS[name].fieldNames()
-        delta = delta.select(*columns).persist()
-        try:
-            touched = [r[0] for r in delta.select(DAY).distinct().collect()]
-            before = self._read(name, prev, touched)
-            total = before.unionByName(delta).groupBy(*key, DAY).agg(
-                F.sum("click_count").cast("bigint").alias("click_count"))
-            self.tables.write(name, total.select(*columns), new)
-        finally:
-            delta.unpersist()
-        return self._read(name, new, touched)
+        before = self._read(name, prev, days)
+        total = before.unionByName(delta.select(*columns)).groupBy(*key, DAY).agg(
+            F.sum("click_count").cast("bigint").alias("click_count"))
+        self.tables.write(name, total.select(*columns), new)
+        return self._read(name, new, days)
 
     def _upsert_user_store(self, user_totals: DataFrame, batch_user: DataFrame, days: list,
                            prev: int, new: int) -> None:
