@@ -115,10 +115,12 @@ class VersionedTables:
         path = self.path(name, version)
         written = self._written.setdefault(name, set())
         written.add(version)
+        # Rebalancing lets adaptive execution size the write tasks: a small
+        # batch writes a few files, a very large day is split over many tasks.
         if DAY in df.columns:
-            df.write.mode("overwrite").partitionBy(DAY).parquet(path)
+            df.hint("rebalance", DAY).write.mode("overwrite").partitionBy(DAY).parquet(path)
         else:
-            df.write.mode("overwrite").parquet(path)
+            df.hint("rebalance").write.mode("overwrite").parquet(path)
         self._prune(name, version, by_day=DAY in df.columns)
 
     def _prune(self, name: str, version: int, by_day: bool) -> None:
