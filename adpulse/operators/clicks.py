@@ -70,6 +70,23 @@ def minute_click_counts(clicks: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("click_count"))
 
 
+def trend_store_rows(minute_counts: DataFrame) -> DataFrame:
+    """Minute counts in the trend table's layout: hour key, minute of hour, ad, count.
+
+    ``date`` is the UTC hour as ``yyyyMMddHH`` text and ``minute`` the minute
+    within it as ``mm`` text.
+    """
+    return minute_counts.select(
+        F.date_format("minute_start", "yyyyMMddHH").alias("date"), "ad_id",
+        F.date_format("minute_start", "mm").alias("minute"), "click_count")
+
+
+def geo_store_rows(geo: DataFrame) -> DataFrame:
+    """Daily geo counts in the geo table's layout, with the day as ``yyyyMMdd`` text."""
+    return geo.select(F.date_format("day", "yyyyMMdd").alias("date"), "province", "city",
+                      "ad_id", "click_count")
+
+
 def ad_click_trend(clicks: DataFrame, as_of: dt.datetime, span: str = "60 minutes") -> DataFrame:
     """Per-minute ad clicks with ``as_of - span <= click_ts < as_of``."""
     end = F.lit(as_of).cast("timestamp")

@@ -92,6 +92,16 @@ def minute_click_counts_report(spark: SparkSession, root: str) -> DataFrame:
     return ck.minute_click_counts(kept_clicks(spark, root))
 
 
+def ad_click_trend_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per-ad minute counts of kept clicks as the trend table stores them."""
+    return ck.trend_store_rows(ck.minute_click_counts(kept_clicks(spark, root)))
+
+
+def ad_stat_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily geo counts of kept clicks as the geo table stores them."""
+    return ck.geo_store_rows(ck.geo_ad_daily_clicks(kept_clicks(spark, root)))
+
+
 def latest_click_minute_end(clicks_df: DataFrame) -> dt.datetime:
     """End of the minute holding the latest click: the table's "now"."""
     last_ms = clicks_df.agg(F.max("epoch_ms")).first()[0]
@@ -374,3 +384,14 @@ FROM top3_store s ANTI JOIN (SELECT DISTINCT date, province FROM fresh) f
 UNION ALL
 SELECT date, province, ad_id, click_count FROM fresh
 """
+
+AD_CLICK_TREND_ROWS_SQL = CLICKS_SQL_CTE + """
+SELECT strftime(click_ts, '%Y%m%d%H') AS date, ad_id, strftime(click_ts, '%M') AS minute,
+       count(*) AS click_count
+FROM kept GROUP BY ALL
+"""
+
+AD_STAT_ROWS_SQL = CLICKS_SQL_CTE + """
+SELECT strftime(day, '%Y%m%d') AS date, province, city, ad_id, count(*) AS click_count
+FROM kept GROUP BY ALL
+"""

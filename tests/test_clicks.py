@@ -31,6 +31,8 @@ CASES = [
     (c.merge_blacklist_report, c.MERGE_BLACKLIST_SQL),
     (c.upsert_user_click_totals_report, c.UPSERT_USER_CLICK_TOTALS_SQL),
     (c.refresh_province_top3_store_report, c.REFRESH_PROVINCE_TOP3_STORE_SQL),
+    (c.ad_click_trend_rows_report, c.AD_CLICK_TREND_ROWS_SQL),
+    (c.ad_stat_rows_report, c.AD_STAT_ROWS_SQL),
 ]
 
 
