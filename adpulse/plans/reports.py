@@ -73,6 +73,18 @@ def ad_log_etl_report(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(dst).select(*AD_LOG_COLUMNS)
 
 
+def staged_all_funnels_report(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the raw log, then build the funnel suite from the typed staged table.
+
+    This is the read path of the batch job: the staged Parquet is typed, so the
+    suite's scan reads only the seven dimension and ten measure columns.
+    """
+    out = work_dir(spark, "staged_funnels")
+    dst = os.path.join(out, "ad_log")
+    stage_ad_log(read_table(spark, root, AD_LOG_TABLE), dst)
+    return fn.all_funnels(read_staged_log(spark, dst))
+
+
 def ad_log_rejects_report(spark: SparkSession, root: str) -> DataFrame:
     """Raw lines that cannot be parsed, with the field count and the reason."""
     ensure_utc(spark)

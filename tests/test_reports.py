@@ -16,6 +16,7 @@ CASES = [
     (r.os_funnel_report, r.OS_FUNNEL_SQL),
     (r.media_funnel_report, r.MEDIA_FUNNEL_SQL),
     (r.all_funnels_report, r.ALL_FUNNELS_SQL),
+    (r.staged_all_funnels_report, r.ALL_FUNNELS_SQL),
     (r.city_counts_report, r.CITY_COUNTS_SQL),
     (r.rounded_region_funnel_report, r.ROUNDED_REGION_FUNNEL_SQL),
     (r.ad_log_etl_report, r.AD_LOG_ETL_SQL),
