@@ -130,3 +130,23 @@ SELECT day, ad_id, count(*) AS click_count FROM clicks GROUP BY ALL
 def test_watermarked_totals_in_one_batch(spark, sf):
     # A single batch has no watermark yet, so every parsed click counts.
     assert_matches_sql(st.stream_clicks_watermarked_report(spark, sf), sf, WATERMARKED_SQL)
+
+
+def test_late_click_and_ad_leaving_top3(spark):
+    base = tempfile.mkdtemp(prefix="clickjob-")
+    src = os.path.join(base, "topic")
+    os.makedirs(src)
+    previous_day = DAY_MS - 86_400_000
+    first = _clicks(5, 1, 3) + _clicks(6, 2, 2) + _clicks(7, 3, 1) + _clicks(8, 4, 1)
+    # Hour 1: ad 4 overtakes ad 3; one click of the previous day arrives late.
+    second = _clicks(9, 4, 2, minute=30) + [f"{previous_day + 5} P C 10 9"]
+    offset = _write_hour_file(src, 0, first, 0, 1_000_000)
+    _write_hour_file(src, 1, second, offset, 1_000_001)
+    job = _job(spark, base)
+    job.run_available(file_click_source(spark, src, max_files_per_trigger=1),
+                      os.path.join(base, "checkpoint"))
+    top = {(r.date, r.ad_id): r.click_count for r in job.table("top3_store").collect()}
+    assert top == {("20260303", 1): 3, ("20260303", 4): 3, ("20260303", 2): 2,
+                   ("20260302", 9): 1}
+    geo = {(r.day.isoformat(), r.ad_id): r.click_count for r in job.table("geo_totals").collect()}
+    assert geo[("2026-03-02", 9)] == 1 and geo[("2026-03-03", 4)] == 3
