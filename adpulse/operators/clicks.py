@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adpulse.functions.dates import utc_literal
 from adpulse.operators.joins import anti_join_users
 from adpulse.operators.ranking import top_n_per_group
 from adpulse.sources.clicks import MS_PER_DAY, utc_minute
@@ -88,8 +89,8 @@ def geo_store_rows(geo: DataFrame) -> DataFrame:
 
 
 def ad_click_trend(clicks: DataFrame, as_of: dt.datetime, span: str = "60 minutes") -> DataFrame:
-    """Per-minute ad clicks with ``as_of - span <= click_ts < as_of``."""
-    end = F.lit(as_of).cast("timestamp")
+    """Per-minute ad clicks with ``as_of - span <= click_ts < as_of`` (naive ``as_of`` is UTC)."""
+    end = utc_literal(as_of)
     start = end - F.expr(f"INTERVAL {span}")
     window = clicks.where((F.col("click_ts") >= start) & (F.col("click_ts") < end))
     return minute_click_counts(window)
@@ -103,9 +104,8 @@ def time_bucket_counts(clicks: DataFrame, grain: str = "day", ts: str = "click_t
 
 
 def filter_time_range(df: DataFrame, ts: str, start, end) -> DataFrame:
-    """Rows strictly after ``start`` and strictly before ``end``."""
-    return df.where((F.col(ts) > F.lit(start).cast("timestamp"))
-                    & (F.col(ts) < F.lit(end).cast("timestamp")))
+    """Rows strictly after ``start`` and strictly before ``end`` (naive times are UTC)."""
+    return df.where((F.col(ts) > utc_literal(start)) & (F.col(ts) < utc_literal(end)))
 
 
 def filter_relative_day(df: DataFrame, day_col: str, days_ago: int,

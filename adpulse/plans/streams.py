@@ -42,7 +42,10 @@ def run_click_job(spark: SparkSession, root: str, source_dir: str | None = None,
              read_table(spark, root, "top3_store"))
     source = file_click_source(spark, source_dir or root, glob=glob,
                                max_files_per_trigger=max_files_per_trigger)
-    job.run_available(source, os.path.join(job_dir, "checkpoint"))
+    # One state partition per core: these runs replay a stored table on one
+    # cluster session; a long-running job sets its own count.
+    job.run_available(source, os.path.join(job_dir, "checkpoint"),
+                      state_partitions=spark.sparkContext.defaultParallelism)
     return job
 
 

@@ -277,8 +277,15 @@ class ClickJob:
     # --- running ----------------------------------------------------------------------------
 
     def start(self, source: DataFrame, checkpoint: str, available_now: bool = True,
-              processing_time: str | None = None, dedupe_delay: str = "1 hour"):
-        """Start the streaming query; copies of a record are dropped within ``dedupe_delay``."""
+              processing_time: str | None = None, dedupe_delay: str = "1 hour",
+              state_partitions: int | None = None):
+        """Start the streaming query; copies of a record are dropped within ``dedupe_delay``.
+
+        ``state_partitions`` sets the number of state-store partitions of the
+        dedupe for this query only (Spark fixes it when a query first starts,
+        from a copy of the session's settings); by default the session's
+        shuffle partition count is used.
+        """
         stream = source.withWatermark("arrival_ts", dedupe_delay) \
             .dropDuplicatesWithinWatermark(RECORD_KEY)
         writer = stream.writeStream.foreachBatch(self.process_batch).option(
@@ -287,11 +294,21 @@ class ClickJob:
             writer = writer.trigger(availableNow=True)
         elif processing_time:
             writer = writer.trigger(processingTime=processing_time)
-        return writer.start()
+        if not state_partitions:
+            return writer.start()
+        key = "spark.sql.shuffle.partitions"
+        before = self.spark.conf.get(key)
+        self.spark.conf.set(key, str(state_partitions))
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(key, before)
 
-    def run_available(self, source: DataFrame, checkpoint: str) -> None:
+    def run_available(self, source: DataFrame, checkpoint: str,
+                      state_partitions: int | None = None) -> None:
         """Process everything the source holds now, then stop."""
-        query = self.start(source, checkpoint, available_now=True)
+        query = self.start(source, checkpoint, available_now=True,
+                           state_partitions=state_partitions)
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()

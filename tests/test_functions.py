@@ -89,3 +89,20 @@ def test_stage_text_log_round_trip(spark, data_root):
     raw_parquet = os.path.join(base, "untyped")
     lines.write.parquet(raw_parquet)
     assert r.read_staged_log(spark, raw_parquet).count() == staged.count()
+
+
+def test_naive_times_are_utc_whatever_the_local_zone(spark):
+    import time
+
+    from adpulse.functions.dates import utc_literal
+
+    before = os.environ.get("TZ")
+    os.environ["TZ"] = "America/New_York"
+    time.tzset()
+    try:
+        col = utc_literal(dt.datetime(2026, 3, 3, 0, 0)).alias("t")
+    finally:
+        os.environ["TZ"] = before or "UTC"
+        time.tzset()
+    micros = spark.range(1).select(F.unix_micros(col).alias("m")).first().m
+    assert micros == 1772496000 * 1_000_000
