@@ -139,7 +139,7 @@ class ClickJob:
 
     def seed(self, blocked_users: DataFrame | None = None, user_click_store: DataFrame | None = None,
              top3_store: DataFrame | None = None) -> None:
-        """Write the starting tables (version 0) unless an earlier run already did."""
+        """Write the stored starting tables (version 0) unless an earlier run already did."""
         spark = self.spark
 
         def seed_one(name, df):
@@ -161,8 +161,7 @@ class ClickJob:
                  top3_store.withColumns({
                      "click_count": F.col("click_count").cast("bigint"),
                      DAY: _text_day("date", "yyyyMMdd")}))
-        for name in ("user_totals", "geo_totals", "minute_totals", "sliding_totals"):
-            seed_one(name, empty(name))
+        # The running totals start empty; a table without versions reads as empty.
 
     def _read(self, name: str, at_most: int | None = None, days: list | None = None
               ) -> DataFrame:
