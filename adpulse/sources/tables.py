@@ -31,7 +31,10 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     always split into more tasks than cores and are returned unchanged, so no
     extra shuffle is ever added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        tasks = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as planned.
+        return df
+    return df.repartition(cores) if tasks < cores else df
