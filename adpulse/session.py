@@ -14,7 +14,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -75,8 +75,27 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
-    """A folder below the checkpoint root; ``fresh`` appends a unique run id."""
+    """A folder below the checkpoint root; ``fresh`` appends a unique run id.
+
+    A fresh folder belongs to this run alone, so it is deleted when the session's
+    JVM ends.
+    """
     path = os.path.join(checkpoint_root(spark), "adpulse", *parts)
     if fresh:
         path = os.path.join(path, uuid.uuid4().hex)
+        jvm = spark.sparkContext._jvm
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
     return path
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to the shared folder and read it back.
+
+    Cuts the lineage: what follows neither recomputes ``df`` nor depends on the
+    executors that computed it.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
