@@ -93,9 +93,11 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table to the shared folder and read it back.
 
     Cuts the lineage: what follows neither recomputes ``df`` nor depends on the
-    executors that computed it.
+    executors that computed it. Shuffle files of earlier steps go once the JVM
+    collects their handles, which is asked for here so that they don't pile up.
     """
     spark = df.sparkSession
+    spark.sparkContext._jvm.System.gc()
     path = work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
