@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adpulse.llm.language_model import language_model_scores
 from adpulse.llm.near_duplicates import near_duplicates
+from adpulse.llm.repeated_spans import without_repeats
 from adpulse.llm.sharding import sharded
 from adpulse.sources.tables import read_table
 
@@ -31,3 +32,8 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def document_log_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """Language-model scores of all documents, learned from six of seven folds."""
     return language_model_scores(read_table(spark, root, "documents"), _fold(7) != 2)
+
+
+def repeated_text_removed(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the byte strings of 200 and more that also occur elsewhere."""
+    return without_repeats(read_table(spark, root, "documents")).drop("kept_text")

@@ -83,14 +83,22 @@ class _Powers:
         return cls.up, cls.down
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
-                codes: np.ndarray = _BYTE_CODES) -> np.ndarray:
+def byte_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums of weighted bytes, and factors that free a difference of them from its place.
+
+    ``(sums[end] - sums[start]) * factors[start]`` depends on the bytes between only.
+    """
+    up, down = _Powers.upto(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * up[:len(data)], out=sums[1:])
+    return sums, down
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of ``data[starts:ends]``; equal contents have equal hashes anywhere."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    up, down = _Powers.upto(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(codes[data] * up[:len(data)], out=sums[1:])
+    sums, down = byte_sums(data)
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
