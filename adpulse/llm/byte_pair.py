@@ -17,7 +17,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from adpulse.llm.pretokens import remembering, take_ragged, token_ids
 
@@ -149,6 +149,6 @@ def encoded(docs: DataFrame, vocabulary: str) -> DataFrame:
                                                              pa.array(ids.view(np.int32))),
                      pa.array(digests, pa.string()), pa.array(decoded, pa.string())], [*others, *added])
 
-    schema = docs.select(others).schema.add("token_ids", "array<int>").add("ids_sha256", "string") \
+    schema = docs.select(others).schema.add("token_ids", ArrayType(IntegerType())).add("ids_sha256", "string") \
         .add("decoded", "string")
     return docs.mapInArrow(run, schema)

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.llm.byte_pair import encoded
+from adpulse.llm.fingerprints import compared_with_edits
 from adpulse.llm.language_model import language_model_scores
 from adpulse.llm.near_duplicates import near_duplicates
 from adpulse.llm.repeated_spans import without_repeats
 from adpulse.llm.sharding import sharded
+from adpulse.llm.token_counts import token_counts
+from adpulse.llm.token_files import read_tokens, write_tokens
+from adpulse.session import work_dir
 from adpulse.sources.tables import read_table
 
 
@@ -17,6 +24,12 @@ def _fold(folds: int):
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """Content of a vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
     """Components of documents whose 3-word shingle sets have a Jaccard similarity of 0.85 or more."""
     return near_duplicates(read_table(spark, root, "documents"), shingle=3, threshold=0.85)
@@ -37,3 +50,27 @@ def document_log_probabilities(spark: SparkSession, root: str) -> DataFrame:
 def repeated_text_removed(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the byte strings of 200 and more that also occur elsewhere."""
     return without_repeats(read_table(spark, root, "documents")).drop("kept_text")
+
+
+def document_token_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Byte-pair encoding of all documents: token counts, digests of the ids and of the decoded text."""
+    tokens = encoded(read_table(spark, root, "documents").select("doc_id", "text"),
+                     tokenizer_file("byte_bpe_50k.json").decode())
+    return tokens.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "ids_sha256",
+                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Token counts of all documents under a sentencepiece model, with a cache that starts empty."""
+    return token_counts(read_table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def stored_document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Write the token ids of all documents to flat files and read them back."""
+    return read_tokens(write_tokens(read_table(spark, root, "documents"),
+                                    tokenizer_file("byte_bpe_50k.json").decode(), work_dir(spark, "tokens")))
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of all documents, held against an edited text and the next document."""
+    return compared_with_edits(read_table(spark, root, "documents"))
