@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm.byte_pair import encoded
+from adpulse.llm.decontamination import benchmark_passages
 from adpulse.llm.fingerprints import compared_with_edits
 from adpulse.llm.language_model import language_model_scores
 from adpulse.llm.near_duplicates import near_duplicates
-from adpulse.llm.repeated_spans import without_repeats
+from adpulse.llm.quality import quality_scores
+from adpulse.llm.repeated_spans import cut_repeats
 from adpulse.llm.sharding import sharded
 from adpulse.llm.token_counts import token_counts
 from adpulse.llm.token_files import read_tokens, write_tokens
@@ -49,7 +51,8 @@ def document_log_probabilities(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_text_removed(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the byte strings of 200 and more that also occur elsewhere."""
-    return without_repeats(read_table(spark, root, "documents")).drop("kept_text")
+    cut = cut_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
+    return cut.select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
 
 
 def document_token_digests(spark: SparkSession, root: str) -> DataFrame:
@@ -74,3 +77,17 @@ def stored_document_tokens(spark: SparkSession, root: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of all documents, held against an edited text and the next document."""
     return compared_with_edits(read_table(spark, root, "documents"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality scores of all documents, learned from three of four folds."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_fold(4) == 2, F.lit(False))
+    scored = quality_scores(docs, read_table(spark, root, "labels"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def documents_with_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items found in the documents, with place and similarity."""
+    return benchmark_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

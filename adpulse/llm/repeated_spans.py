@@ -160,40 +160,49 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
-            data, removed, runs = text.encode(), 0, 0
-            if spans:
-                kept, at = [], 0
-                for start, end in sorted((s["start"], s["end"]) for s in spans):
-                    if start > at or not runs:
-                        kept.append(data[at:start])
-                        runs += 1
-                        at = start
-                    removed += max(0, end - at)
-                    at = max(at, end)
-                kept.append(data[at:])
-                data = b"".join(kept)
-            rows.append((len(text.encode()), removed, runs, hashlib.sha256(data).hexdigest(),
-                         data.decode("utf-8", "ignore")))
-        columns = list(zip(*rows, strict=True)) or [[]] * 5
-        kept = [c for c in batch.schema.names if c not in ("text", "spans", "id", "text_hash")]
+            data = text.encode()
+            size, kept, removed, runs, at = len(data), [], 0, 0, 0
+            for start, end in sorted((s["start"], s["end"]) for s in spans or ()):
+                if start > at or not runs:
+                    kept.append(data[at:start])
+                    runs, at = runs + 1, start
+                removed += max(0, end - at)
+                at = max(at, end)
+            data = b"".join([*kept, data[at:]])
+            rows.append((size, removed, runs, hashlib.sha256(data).hexdigest(), data.decode("utf-8", "ignore")))
+        columns = list(zip(*rows, strict=True)) or [()] * 5
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in kept), *(pa.array(c, t) for c, t in zip(columns, (
-                pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()), strict=True))],
-            [*kept, "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
+            [batch.column("row"), *(pa.array(c, t) for c, t in zip(columns, kinds, strict=True))],
+            ["row", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def cut_repeats(docs: DataFrame) -> DataFrame:
     """Remove every byte covered by a ``SPAN``-byte string that also starts elsewhere in ``docs``.
 
     All occurrences go, the first too. Strings are compared on the UTF-8 bytes of the
-    input, never across documents; overlapping occurrences count. Returns doc_id,
-    n_bytes, n_removed, n_spans (maximal removed runs), kept_sha256 (of the remaining
-    bytes) and kept_text (the same as text; characters cut in two are dropped).
+    input, never across documents; overlapping occurrences count. Returns row (the
+    other columns of ``docs`` as a struct), n_bytes, n_removed, n_spans (maximal removed
+    runs), kept_sha256 (of the remaining bytes) and kept_text (the same as text;
+    characters cut in two are dropped).
 
     Null texts count as empty. Texts shorter than ``SPAN`` bytes stay whole. Repeated
     rows are occurrences of one another, so their longer texts go.
     """
-    rows = _keyed(docs.select("doc_id", "text")).join(repeated_spans(docs), ["id", "text_hash"], "left")
-    return rows.select("doc_id", "text", "spans").mapInArrow(
-        _cut, f"doc_id {dict(docs.dtypes)['doc_id']}, n_bytes long, n_removed long, n_spans long, "
-        "kept_sha256 string, kept_text string")
+    row = F.struct(*(c for c in docs.columns if c != "text")).alias("row")
+    rows = _keyed(docs.select(row, "doc_id", "text")).join(repeated_spans(docs), ["id", "text_hash"], "left") \
+        .select("row", "text", "spans")
+    schema = rows.select("row").schema
+    for name in ("n_bytes", "n_removed", "n_spans"):
+        schema = schema.add(name, "long")
+    return rows.mapInArrow(_cut, schema.add("kept_sha256", "string").add("kept_text", "string"))
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated strings cut from text, and n_chars brought up to date where it is a column.
+
+    Documents of which nothing is left are dropped, unless they were empty before.
+    """
+    cut = cut_repeats(docs).where("n_removed = 0 or trim(kept_text) != ''")
+    fresh = {"text": F.col("kept_text"), "n_chars": F.char_length("kept_text").cast("long")}
+    return cut.select(*(fresh[c].alias(c) if c in fresh else F.col("row").getField(c).alias(c) for c in docs.columns))

@@ -19,6 +19,8 @@ BLOCK_BYTES = 1 << 20
 #: Space and the control characters 0x09 to 0x0D separate words.
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Every ASCII character that is no letter or digit separates plain words.
+NOT_PLAIN = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
 #: A-Z to a-z, all other bytes as they are.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
@@ -102,10 +104,13 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and for each text the index of its first word (plus the total)."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and for each text the index of its first word (plus the total).
+
+    ``between`` says for each byte value whether it separates words.
+    """
     inside = np.zeros(len(data) + 1, bool)
-    np.logical_not(IS_SPACE[data], out=inside[:-1])
+    np.logical_not(between[data], out=inside[:-1])
     first = inside[:-1].copy()
     first[1:] &= ~inside[:-2]
     cuts = offsets[1:-1]
@@ -117,18 +122,23 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = IS_SPACE) \
+        -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the lower-cased words of every text, and each text's range in them."""
-    starts, ends, ranges = word_spans(data, offsets)
+    starts, ends, ranges = word_spans(data, offsets, between)
     return span_hashes(LOWER[data], starts, ends), ranges
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Sorted distinct hashes of ``size`` consecutive words; fewer words make one shingle."""
-    if not len(words):
-        return words
-    size = min(size, len(words))
+    return np.unique(shingles_in_order(words, min(size, len(words))))
+
+
+def shingles_in_order(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` words from each place on, as far as there are so many."""
+    if not size or len(words) < size:
+        return np.zeros(0, np.uint64)
     total = words[:len(words) - size + 1].copy()
     for k in range(1, size):
         total = mix(total) + words[k:len(words) - size + 1 + k]
-    return np.unique(mix(total + np.uint64(size)))
+    return mix(total + np.uint64(size))
