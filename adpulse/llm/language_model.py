@@ -24,7 +24,7 @@ from adpulse.llm.batches import key_ranges, whole_keys
 from adpulse.llm.textarrays import mix, text_blocks, word_hashes
 from adpulse.session import staged
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 6 << 20
 #: Text bytes whose n-grams one hash range receives, about.
 RANGE_BYTES = 8 << 20
 #: Token after each text; it is also the context of the next text's first word.
