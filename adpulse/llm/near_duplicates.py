@@ -103,6 +103,14 @@ def _differing_bits(left: str, right: str):
                F.lit(0))
 
 
+def _alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sets have at least this Jaccard similarity."""
+    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+        return False
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * common >= percent * (len(x) + len(y) - common)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose full sets reach the threshold."""
     percent = round(threshold * 100)
@@ -111,18 +119,28 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
         for batch in batches:
             keep = np.zeros(batch.num_rows, bool)
             for i, (a, b) in enumerate(zip(batch.column("set_a"), batch.column("set_b"), strict=True)):
-                x, y = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                if 100 * min(len(x), len(y)) >= percent * max(len(x), len(y)):
-                    common = len(np.intersect1d(x, y, assume_unique=True))
-                    keep[i] = 100 * common >= percent * (len(x) + len(y) - common)
+                keep[i] = _alike(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64),
+                                 percent)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     side = lambda s: sets.select(F.col("node").alias(s), F.col("shingles").alias(f"set_{s}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a long, b long")
 
 
-def _open_pairs(members: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """Pairs across components in buckets that still hold several, compared in square cells."""
+def _linked(links: dict[int, int], node: int) -> int:
+    while links.get(node, node) != node:
+        links[node] = node = links.get(links[node], links[node])
+    return node
+
+
+def _open_links(members: DataFrame, labels: DataFrame, nodes: DataFrame, sets: DataFrame, limit: int,
+                threshold: float) -> DataFrame:
+    """Links across components in buckets that still hold several, compared in square cells.
+
+    A cell has the full sets of its rows and confirms pairs itself, the most similar
+    first. It skips pairs that its links already join, and pairs that share an earlier
+    band, which another cell compares. So it returns fewer links than it has rows.
+    """
     named = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = named.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("low"),
                                       F.max("component").alias("high")).where("low < high")
@@ -131,15 +149,19 @@ def _open_pairs(members: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
         .withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int")) \
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))) \
         .withColumn("cell", F.xxhash64("band", F.least("part", "with"), F.greatest("part", "with"))) \
-        .select("cell", "part", F.greatest("part", "with").alias("far"), "node", "component", "odd") \
+        .join(nodes.select("node", "bands"), "node").join(sets, "node") \
+        .select("cell", "part", F.greatest("part", "with").alias("far"), "node", "component", "odd", "bands",
+                (F.array_position("bands", F.col("band")) - 1).alias("at"), "shingles") \
         .repartition("cell").sortWithinPartitions("cell", "part")
+    percent = round(threshold * 100)
 
     def run(batches):
         for table in whole_keys(batches, "cell"):
-            cell, part, far, node, component = (
-                table.column(c).to_numpy() for c in ("cell", "part", "far", "node", "component"))
-            odd = table.column("odd").combine_chunks().flatten().to_numpy().view(np.uint64)
-            odd = odd.reshape(-1, SKETCH_WORDS)
+            cell, part, far, node, component, at = (
+                table.column(c).to_numpy() for c in ("cell", "part", "far", "node", "component", "at"))
+            odd, bands = (table.column(c).combine_chunks().flatten().to_numpy().reshape(len(cell), -1)
+                          for c in ("odd", "bands"))
+            full = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("shingles")]
             ranges = key_ranges(cell)
             found = []
             for lo, hi in zip(ranges[:-1], ranges[1:], strict=True):
@@ -149,11 +171,19 @@ def _open_pairs(members: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
                            for k in range(SKETCH_WORDS))
                 close = (bits <= limit) & (component[left, None] != component[None, right])
                 x, y = np.nonzero(np.triu(close) if mid == lo else close)
-                found.append(np.stack([node[left][x], node[right][y]]))
-            a, b = np.concatenate(found, axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
+                order = np.argsort(bits[x, y], kind="stable")
+                x, y = x[order] + left.start, y[order] + right.start
+                new = ~(bands[x, :at[lo]] == bands[y, :at[lo]]).any(1)
+                joined: dict[int, int] = {}
+                for i, j in zip(x[new].tolist(), y[new].tolist(), strict=True):
+                    a, b = _linked(joined, int(component[i])), _linked(joined, int(component[j]))
+                    if a != b and _alike(full[i], full[j], percent):
+                        joined[max(a, b)] = min(a, b)
+                        found.append((int(node[i]), int(node[j])))
+            a, b = np.array(found, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    return cells.mapInArrow(run, "a long, b long").distinct()
+    return cells.mapInArrow(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -192,9 +222,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -
     nearest = pairs.groupBy("a").agg(F.min("b").alias("b"))
     links = staged(_confirmed(nearest, sets, threshold), "confirmed")
     labels = connected_components(links)
-    for others in (lambda: _across(pairs.distinct(), labels),
-                   lambda: _open_pairs(members.select("band", "node", "odd"), labels, limit)):
-        more = staged(_confirmed(others(), sets, threshold), "confirmed")
+    for others in (lambda: _confirmed(_across(pairs.distinct(), labels), sets, threshold),
+                   lambda: _open_links(members.select("band", "node", "odd"), labels, nodes, sets, limit, threshold)):
+        more = staged(others(), "confirmed")
         if not more.isEmpty():
             links = links.union(more)
             labels = connected_components(links)
