@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from adpulse.functions.dates import parse_time
 from adpulse.functions.numbers import safe_ratio
 from adpulse.functions.text import packed_value, trim_ws
-from adpulse.operators.joins import bounded_broadcast
 from adpulse.operators.ranking import distributed_row_number, top_n_per_group
 
 DEFAULT_FLOW = [1, 2, 3, 4, 5, 6, 7]
@@ -112,7 +111,7 @@ def product_status_label(extend_info: Column) -> Column:
 def area_top_products(actions: DataFrame, cities: DataFrame, products: DataFrame,
                       n: int = 3) -> DataFrame:
     """Top ``n`` clicked products per area with level, clicking cities, name and status."""
-    city_dim = bounded_broadcast(cities.select("city_id", "city_name", "area"))
+    city_dim = cities.select("city_id", "city_name", "area")
     clicks = actions.where(is_click()).select("city_id", "click_product_id").join(
         city_dim, "city_id")
     counts = clicks.groupBy("area", F.col("click_product_id").alias("product_id")).agg(
@@ -123,7 +122,7 @@ def area_top_products(actions: DataFrame, cities: DataFrame, products: DataFrame
                                              F.col("product_id").asc()], n)
     prod = products.select("product_id", "product_name",
                            product_status_label(F.col("extend_info")).alias("product_status"))
-    out = top.join(bounded_broadcast(area_levels(cities)), "area", "left").join(
+    out = top.join(area_levels(cities), "area", "left").join(
         prod, "product_id", "left")
     return out.select("area", "area_level", "product_id", "click_count", "city_names",
                       "product_name", "product_status")

@@ -140,28 +140,15 @@ def flagged_click_share(clicks: DataFrame, blacklist: DataFrame,
     ).withColumn("share", F.col("flagged_clicks") / F.col("clicks"))
 
 
-# Groups whose estimated distinct count is below this are counted exactly.
-EXACT_DISTINCT_BELOW = 1000
+def approx_unique_clickers(clicks: DataFrame, log_registers: int = 12) -> DataFrame:
+    """Approximate distinct users per (day, ad) from one pass.
 
-
-def approx_unique_clickers(clicks: DataFrame, rsd: float = 0.01,
-                           exact_below: int = EXACT_DISTINCT_BELOW) -> DataFrame:
-    """Approximate distinct users per (day, ad), exact for small groups.
-
-    HyperLogLog++ sketches (``approx_count_distinct``) estimate every group in
-    one partial-aggregate pass. Groups whose estimate is under ``exact_below``
-    are recounted exactly: their (day, ad, user) triples are deduplicated
-    map-side, so even a group with a huge click volume ships at most one row
-    per distinct user and task.
+    The sketch keeps small groups' users as they are, so groups of up to a few hundred
+    are exact; larger ones are off by about 1.6 percent at 2**12 registers. Only
+    sketches are shuffled.
     """
-    est = clicks.groupBy("day", "ad_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("estimate"))
-    small = est.where(F.col("estimate") < exact_below).select("day", "ad_id")
-    exact = clicks.join(small, on=["day", "ad_id"], how="left_semi") \
-        .groupBy("day", "ad_id").agg(F.count_distinct("user_id").alias("unique_users"))
-    large = est.where(F.col("estimate") >= exact_below).select(
-        "day", "ad_id", F.col("estimate").alias("unique_users"))
-    return exact.unionByName(large)
+    return clicks.groupBy("day", "ad_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_registers)).alias("unique_users"))
 
 
 def approx_delay_quantiles(clicks: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -1,28 +1,13 @@
-"""Join helpers with an explicit size check before broadcasting."""
+"""Joins against lists of users."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest side (in rows) we hint for broadcast; beyond it Spark's own planner
-# (sort-merge join, or AQE's runtime conversion) takes over.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
+def anti_join_users(clicks: DataFrame, users: DataFrame, key: str = "user_id") -> DataFrame:
+    """Drop every row of ``clicks`` whose ``key`` appears in ``users``.
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Return ``df`` marked for broadcast only when it has at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so it stops early on a big
-    side. Use it on sides whose size is not fixed by construction (blacklists,
-    selected groups); above the bound the plain DataFrame goes to a shuffle join.
+    Adaptive execution broadcasts the users if their measured size allows it.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def anti_join_users(clicks: DataFrame, users: DataFrame, key: str = "user_id",
-                    max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Drop every row of ``clicks`` whose ``key`` appears in ``users``."""
-    blocked = bounded_broadcast(users.select(key).distinct(), max_rows)
-    return clicks.join(blocked, on=key, how="left_anti")
+    return clicks.join(users.select(key).distinct(), on=key, how="left_anti")

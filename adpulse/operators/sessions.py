@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.numbers import safe_ratio
-from adpulse.operators.joins import bounded_broadcast
 from adpulse.operators.ranking import distributed_row_number
 from adpulse.sources.clicks import hour_start
 
@@ -88,7 +87,7 @@ def session_sample(sessions: DataFrame, fraction: float, seed: int) -> DataFrame
     quota = keyed.groupBy("_hour").agg(
         F.ceil(F.lit(fraction).cast("decimal(20,10)") * F.count(F.lit(1))).alias("_take"))
     ranked = distributed_row_number(keyed, ["_hour"], ["_h", "session_id"], "_rank")
-    chosen = ranked.join(bounded_broadcast(quota), "_hour").where(F.col("_rank") <= F.col("_take"))
+    chosen = ranked.join(quota, "_hour").where(F.col("_rank") <= F.col("_take"))
     return chosen.select("session_id", "start_time", "end_time",
                          F.array_join("keywords", ",").alias("search_keywords"))
 

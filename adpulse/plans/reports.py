@@ -41,13 +41,17 @@ def stage_ad_log(lines: DataFrame, dst: str, quarantine: str | None = None,
                  strict: bool = False) -> None:
     """Write the typed log to ``dst`` (replacing it) and bad lines to ``quarantine``.
 
-    With ``strict`` the job fails on the first bad line and writes nothing.
+    With ``strict`` the job fails on the first bad line and leaves ``dst`` as it was.
     The quarantine pass re-reads the lines rather than caching the parsed log,
     which keeps executor memory flat at any input size.
     """
     parsed = parse_ad_log(lines, strict=strict)
+    if strict:
+        # A bad line must not cost the table that is there.
+        sinks.replace_parquet(lines.sparkSession, parsed.valid, dst)
+        return
     sinks.overwrite_parquet(parsed.valid, dst)
-    if quarantine and not strict:
+    if quarantine:
         sinks.overwrite_parquet(parsed.rejects, quarantine)
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,10 +43,7 @@ def run_click_job(spark: SparkSession, root: str, source_dir: str | None = None,
              read_table(spark, root, "top3_store"))
     source = file_click_source(spark, source_dir or root, glob=glob,
                                max_files_per_trigger=max_files_per_trigger)
-    # One state partition per core: these runs replay a stored table on one
-    # cluster session; a long-running job sets its own count.
-    job.run_available(source, os.path.join(job_dir, "checkpoint"),
-                      state_partitions=spark.sparkContext.defaultParallelism)
+    job.run_available(source, os.path.join(job_dir, "checkpoint"))
     return job
 
 
@@ -112,7 +110,9 @@ def watermarked_daily_clicks(source: DataFrame, out_dir: str, checkpoint: str,
                                "click_count")
         try:
             stored = spark.read.parquet(out_dir)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             stored = spark.createDataFrame([], "day date, ad_id bigint, click_count bigint")
         sinks.replace_parquet(spark, sinks.upsert(stored, changed, ["day", "ad_id"]), out_dir)
 
@@ -143,14 +143,12 @@ BAN_SQL_CTE = CLICKS_SQL_CTE + """
 ), crossed AS (
   SELECT user_id, min(hour) AS since_hour FROM running WHERE total > 100 GROUP BY user_id
 ), bans AS (
-  SELECT DISTINCT user_id, CAST(NULL AS TIMESTAMPTZ) AS since_hour FROM blocked_users
-  UNION ALL
-  SELECT user_id, since_hour FROM crossed
-  WHERE user_id NOT IN (SELECT user_id FROM blocked_users)
+  SELECT user_id, since_hour, b.user_id IS NOT NULL AS stored
+  FROM (SELECT DISTINCT user_id FROM blocked_users) b FULL JOIN crossed USING (user_id)
 ), kept_stream AS (
   SELECT c.* FROM clicks c LEFT JOIN bans b USING (user_id)
   WHERE b.user_id IS NULL
-     OR (b.since_hour IS NOT NULL AND date_trunc('hour', c.arrival_ts) <= b.since_hour)
+     OR (NOT b.stored AND date_trunc('hour', c.arrival_ts) <= b.since_hour)
 )
 """
 

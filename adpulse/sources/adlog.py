@@ -18,7 +18,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.sources.tables import spread_small_scan
 
 # Zero-based positions of the known integer fields of a log line.
 INT_FIELDS = {
@@ -91,7 +90,7 @@ def parsed_rows(lines: DataFrame, keep, value_col: str = "value") -> DataFrame:
     or one-element array instead of a row filter: a filter would be pushed
     below the projection with the whole parse copied into its condition.
     """
-    typed = spread_small_scan(lines).select(_typed_line(F.col(value_col)).alias("_r"))
+    typed = lines.select(_typed_line(F.col(value_col)).alias("_r"))
     return typed.select(F.inline(F.filter(F.array("_r"), keep)))
 
 

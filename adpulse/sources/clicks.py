@@ -20,6 +20,8 @@ RECORD_KEY = ["kafka_partition", "kafka_offset"]
 CLICK_COLUMNS = ["kafka_partition", "kafka_offset", "click_ts", "province", "city",
                  "user_id", "ad_id", "arrival_ts"]
 
+#: First and last epoch millisecond of the years 1 to 9999, which dates can hold.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
 MS_PER_MINUTE = 60_000
@@ -37,7 +39,7 @@ def floor_ms(epoch_ms: Column, unit_ms: int) -> Column:
 
 def utc_day(epoch_ms: Column) -> Column:
     """UTC calendar day of an epoch-millisecond value."""
-    return F.date_from_unix_date((floor_ms(epoch_ms, MS_PER_DAY) / F.lit(MS_PER_DAY)).cast("int"))
+    return F.to_date(F.timestamp_millis(epoch_ms))
 
 
 def utc_minute(epoch_ms: Column) -> Column:
@@ -50,17 +52,21 @@ def hour_start(ts: Column) -> Column:
     return F.timestamp_millis(floor_ms(F.unix_millis(ts), MS_PER_HOUR))
 
 
+def _integer(token: Column) -> Column:
+    """The token as a 64-bit integer; null when it has other characters than sign and digits."""
+    return F.when(token.rlike(r"^[+-]?[0-9]+$"), token).try_cast("bigint")
+
+
 def parse_columns(value: Column) -> list[Column]:
     """Expressions that split and type one record value."""
     trimmed = F.regexp_replace(value, r"^\s+|\s+$", "")
     tokens = F.split(trimmed, r"\s+", -1)
     n_tokens = F.when(value.isNull() | (trimmed == ""), F.lit(0)).otherwise(F.size(tokens))
-    epoch_ms = F.get(tokens, 0).try_cast("bigint")
-    user_id = F.get(tokens, 3).try_cast("bigint")
-    ad_id = F.get(tokens, 4).try_cast("bigint")
+    epoch_ms, user_id, ad_id = (_integer(F.get(tokens, k)) for k in (0, 3, 4))
     reason = (
         F.when(n_tokens != 5, F.lit("tokens"))
         .when(epoch_ms.isNull() | user_id.isNull() | ad_id.isNull(), F.lit("integer"))
+        .when(~epoch_ms.between(FIRST_MS, LAST_MS), F.lit("time"))
     )
     return [
         epoch_ms.alias("epoch_ms"),
@@ -80,6 +86,8 @@ def _typed_record(value: Column) -> Column:
 def parse_click_records(messages: DataFrame, dedupe: bool = True) -> ParsedClicks:
     """Type click records; unparseable ones go to ``rejects`` with a reason.
 
+    Reasons: ``tokens`` (not five), ``integer`` (a time, user or ad that is none) and
+    ``time`` (outside the years 1 to 9999, such as microseconds given as milliseconds).
     ``dedupe`` keeps one row per (partition, offset). Copies are identical rows,
     so the key is evenly spread and the partial (map-side) dedupe removes most
     copies before the shuffle. Each value is parsed once in a generated

@@ -21,20 +21,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one stored table below ``root``."""
     ensure_utc(spark)
     return spark.read.parquet(table_path(root, name))
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer tasks than there are cores.
-
-    A small table stored as one file of one or two row groups scans in one or
-    two tasks, which leaves CPU-heavy parsing on one or two cores. Large inputs
-    always split into more tasks than cores and are returned unchanged, so no
-    extra shuffle is ever added at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        tasks = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as planned.
-        return df
-    return df.repartition(cores) if tasks < cores else df

@@ -33,7 +33,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adpulse.operators import clicks as ck
-from adpulse.operators.joins import bounded_broadcast
 from adpulse.session import ensure_utc
 from adpulse.sources import sinks
 from adpulse.sources.clicks import RECORD_KEY, hour_start, parse_click_records, utc_minute
@@ -55,7 +54,8 @@ SLIDING_KEY = ["window_start", "minute_start", "ad_id"]
 # batch reads and rewrites only the days it touches.
 TABLE_SCHEMAS = {
     "blacklist": T.StructType([T.StructField("user_id", T.LongType()),
-                               T.StructField("since_hour", T.TimestampType())]),
+                               T.StructField("since_hour", T.TimestampType()),
+                               T.StructField("stored", T.BooleanType())]),
     "user_totals": T.StructType([T.StructField("day", T.DateType()),
                                  T.StructField("user_id", T.LongType()),
                                  T.StructField("ad_id", T.LongType()),
@@ -96,7 +96,17 @@ def _text_day(text_col: str, pattern: str):
 def file_click_source(spark: SparkSession, path: str, fmt: str = "parquet",
                       glob: str | None = None, max_files_per_trigger: int | None = None
                       ) -> DataFrame:
-    """Click records from files arriving in ``path`` (a replayed or mirrored topic)."""
+    """Click records from files arriving in ``path`` (a replayed or mirrored topic).
+
+    ``glob`` picks files by name. If it is the name of a table stored as a folder, the
+    files in that folder are read.
+    """
+    if glob:
+        jvm = spark.sparkContext._jvm
+        table = jvm.org.apache.hadoop.fs.Path(f"{path}/{glob}")
+        fs = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not any(c in glob for c in "*?[{") and fs.exists(table) and fs.getFileStatus(table).isDirectory():
+            path, glob = f"{path}/{glob}", None
     reader = spark.readStream.format(fmt).schema(CLICK_TOPIC_SCHEMA)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -152,7 +162,8 @@ class ClickJob:
 
         seed_one("blacklist", empty("blacklist") if blocked_users is None else
                  blocked_users.select("user_id").distinct().select(
-                     "user_id", F.lit(None).cast("timestamp").alias("since_hour")))
+                     "user_id", F.lit(None).cast("timestamp").alias("since_hour"),
+                     F.lit(True).alias("stored")))
         seed_one("user_click_store", empty("user_click_store") if user_click_store is None else
                  user_click_store.withColumns({
                      "click_count": F.col("click_count").cast("bigint"),
@@ -175,7 +186,7 @@ class ClickJob:
             return
         cfg = self.config
         prev, new = batch_id, batch_id + 1
-        parsed = parse_click_records(batch)
+        parsed = parse_click_records(self._unseen(batch, batch_id))
         sinks.overwrite_parquet(parsed.rejects,
                                 os.path.join(cfg.store_root, "rejects", f"batch={batch_id}"))
         clicks = parsed.clicks.withColumns({"hour": hour_start(F.col("arrival_ts")),
@@ -203,6 +214,23 @@ class ClickJob:
         finally:
             clicks.unpersist()
 
+    def _unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Records of the batch that no earlier batch had.
+
+        Copies of a record are equal, so they share their arrival hour: only the keys of
+        the hours in this batch are read. A retried batch ignores what it wrote itself.
+        """
+        path = os.path.join(self.config.store_root, "record_keys")
+        records = batch.withColumn("_hour", F.date_format(hour_start(F.col("arrival_ts")), "yyyyMMddHH"))
+        if batch_id and self.tables.exists(path):
+            hours = [r[0] for r in records.select("_hour").distinct().collect()]
+            seen = self.spark.read.schema("kafka_partition int, kafka_offset bigint, _batch bigint, _hour string") \
+                .parquet(path).where(F.col("_batch") < batch_id).where(F.col("_hour").isin(hours))
+            records = records.join(seen, RECORD_KEY, "left_anti")
+        records.select(*RECORD_KEY, "_hour").distinct().write.mode("overwrite").partitionBy("_hour") \
+            .parquet(os.path.join(path, f"_batch={batch_id}"))
+        return records.drop("_hour")
+
     def _update_blacklist(self, clicks: DataFrame, days: list, prev: int, new: int) -> DataFrame:
         """Blacklist after this batch: users first over the threshold get their arrival hour."""
         hourly = clicks.groupBy(*USER_KEY, "hour").agg(F.count(F.lit(1)).alias("n"))
@@ -216,18 +244,19 @@ class ClickJob:
         crossed = running.where(F.col("_total") > self.config.threshold).groupBy(
             "user_id").agg(F.min("hour").alias("since_hour"))
         stored = self._read("blacklist", prev)
-        fresh = crossed.join(stored.select("user_id"), "user_id", "left_anti")
-        self.tables.write("blacklist", stored.unionByName(fresh), new)
+        merged = stored.unionByName(crossed.withColumn("stored", F.lit(False))).groupBy("user_id").agg(
+            F.min("since_hour").alias("since_hour"), F.max("stored").alias("stored"))
+        self.tables.write("blacklist", merged, new)
         return self._read("blacklist", new)
 
     @staticmethod
     def _kept(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
         """Clicks of users not banned at their arrival hour."""
-        bans = bounded_broadcast(blacklist.select("user_id", F.col("since_hour").alias("_since"),
-                                                  F.lit(True).alias("_listed")))
+        bans = blacklist.select("user_id", F.col("since_hour").alias("_since"),
+                                                  F.col("stored").alias("_stored"))
         marked = clicks.join(bans, "user_id", "left")
-        banned = F.col("_listed") & (F.col("_since").isNull() | (F.col("_since") < F.col("hour")))
-        return marked.where(~F.coalesce(banned, F.lit(False))).drop("_since", "_listed")
+        banned = F.coalesce("_stored", F.lit(False)) | F.coalesce(F.col("_since") < F.col("hour"), F.lit(False))
+        return marked.where(~banned).drop("_since", "_stored")
 
     def _add(self, name: str, delta: DataFrame, key: list[str], days: list, prev: int,
              new: int) -> DataFrame:
@@ -276,38 +305,19 @@ class ClickJob:
     # --- running ----------------------------------------------------------------------------
 
     def start(self, source: DataFrame, checkpoint: str, available_now: bool = True,
-              processing_time: str | None = None, dedupe_delay: str = "1 hour",
-              state_partitions: int | None = None):
-        """Start the streaming query; copies of a record are dropped within ``dedupe_delay``.
-
-        ``state_partitions`` sets the number of state-store partitions of the
-        dedupe for this query only (Spark fixes it when a query first starts,
-        from a copy of the session's settings); by default the session's
-        shuffle partition count is used.
-        """
-        stream = source.withWatermark("arrival_ts", dedupe_delay) \
-            .dropDuplicatesWithinWatermark(RECORD_KEY)
-        writer = stream.writeStream.foreachBatch(self.process_batch).option(
+              processing_time: str | None = None):
+        """Start the streaming query. Records count whenever they arrive, and once."""
+        writer = source.writeStream.foreachBatch(self.process_batch).option(
             "checkpointLocation", checkpoint)
         if available_now:
             writer = writer.trigger(availableNow=True)
         elif processing_time:
             writer = writer.trigger(processingTime=processing_time)
-        if not state_partitions:
-            return writer.start()
-        key = "spark.sql.shuffle.partitions"
-        before = self.spark.conf.get(key)
-        self.spark.conf.set(key, str(state_partitions))
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.set(key, before)
+        return writer.start()
 
-    def run_available(self, source: DataFrame, checkpoint: str,
-                      state_partitions: int | None = None) -> None:
+    def run_available(self, source: DataFrame, checkpoint: str) -> None:
         """Process everything the source holds now, then stop."""
-        query = self.start(source, checkpoint, available_now=True,
-                           state_partitions=state_partitions)
+        query = self.start(source, checkpoint, available_now=True)
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()

@@ -48,7 +48,7 @@ class VersionedTables:
         return [s.getPath().getName() for s in fs.listStatus(p)
                 if s.isDirectory() and s.getPath().getName().startswith(prefix)]
 
-    def _exists(self, path: str) -> bool:
+    def exists(self, path: str) -> bool:
         p, fs = self._fs(path)
         return fs.exists(p)
 
@@ -66,7 +66,7 @@ class VersionedTables:
         found = []
         for d in self._list_dirs(os.path.join(self.root, name), "v="):
             version = int(d[2:])
-            if self._exists(os.path.join(self.path(name, version), "_SUCCESS")):
+            if self.exists(os.path.join(self.path(name, version), "_SUCCESS")):
                 found.append(version)
         return sorted(found)
 

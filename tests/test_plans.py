@@ -37,16 +37,6 @@ def test_no_python_evaluation(spark, sf, query):
     assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
 
 
-def test_broadcast_only_within_the_row_bound(spark):
-    from adpulse.operators.joins import bounded_broadcast
-
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        big = spark.range(100).withColumnRenamed("id", "k")
-        small = spark.range(3).withColumnRenamed("id", "k")
-        within = _plan(big.join(bounded_broadcast(small, max_rows=3), "k"))
-        beyond = _plan(big.join(bounded_broadcast(small, max_rows=2), "k"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" in within
-    assert "BroadcastHashJoin" not in beyond
+def test_log_reports_shuffle_counts_only(spark, sf):
+    plan = _plan(reports.region_funnel_report(spark, sf))
+    assert plan.count("Exchange") == 1 and "partial_" in plan[plan.index("Exchange"):]

@@ -109,3 +109,14 @@ def test_all_funnels_agree_with_single_reports(spark, sf):
         F.col("dim1").alias("province"), F.col("dim2").alias("city"),
         *fn.FUNNEL_MEASURES, *fn.RATE_COLUMNS)
     assert_same_rows(spark_rows(region), spark_rows(single))
+
+
+def test_failed_strict_staging_keeps_the_previous_table(spark, tmp_path):
+    from adpulse.plans.reports import stage_ad_log
+
+    out = str(tmp_path / "staged")
+    spark.range(3).write.parquet(out)
+    # A made-up line with too few fields.
+    with pytest.raises(Exception, match="."):
+        stage_ad_log(spark.createDataFrame([("a,b",)], "value string"), out, strict=True)
+    assert spark.read.parquet(out).count() == 3

@@ -150,3 +150,52 @@ def test_late_click_and_ad_leaving_top3(spark):
                    ("20260302", 9): 1}
     geo = {(r.day.isoformat(), r.ad_id): r.click_count for r in job.table("geo_totals").collect()}
     assert geo[("2026-03-02", 9)] == 1 and geo[("2026-03-03", 4)] == 3
+
+
+def test_table_stored_as_a_folder_streams_like_one_file(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    folder = tempfile.mkdtemp(prefix="clickjob-")
+    for name in ("blocked_users", "user_click_store", "top3_store"):
+        spark.read.parquet(f"{root}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    spark.read.parquet(f"{root}/click_messages.parquet").repartition(3).write.parquet(
+        f"{folder}/click_messages.parquet")
+    expected, got = (sorted(st.stream_geo_ad_clicks_report(spark, r).collect()) for r in (root, folder))
+    assert got == expected and got
+
+
+def test_lagging_records_and_later_copies_count_once(spark):
+    base = tempfile.mkdtemp(prefix="clickjob-")
+    src = os.path.join(base, "topic")
+    os.makedirs(src)
+    # Hour 9 comes first, hour 2 only later, then a copy of hour 2 (same offsets).
+    end = _write_hour_file(src, 9, _clicks(1, 1, 4), 0, 1_000_000)
+    _write_hour_file(src, 2, _clicks(2, 1, 5), end, 1_000_001)
+    _write_hour_file(os.path.join(base), 2, _clicks(2, 1, 5), end, 1_000_002)
+    os.rename(os.path.join(base, "hour-02.parquet"), os.path.join(src, "again.parquet"))
+    job = _job(spark, base)
+    job.run_available(file_click_source(spark, src, max_files_per_trigger=1), os.path.join(base, "checkpoint"))
+    assert _geo(job) == {1: 9}
+
+
+def test_ban_hours_of_stored_and_new_offenders(spark):
+    base = tempfile.mkdtemp(prefix="clickjob-")
+    job = ClickJob(spark, ClickJobConfig(store_root=os.path.join(base, "tables"), threshold=2))
+    job.seed(blocked_users=spark.createDataFrame([(1,), (3,)], "user_id long"))
+    _write_hour_file(base, 4, _clicks(2, 1, 3) + _clicks(3, 1, 3), 0, 1_000_000)
+    job.process_batch(spark.read.parquet(os.path.join(base, "hour-04.parquet")), 0)
+    hours = {r.user_id: r.since_hour and r.since_hour.astimezone(dt.timezone.utc).hour
+             for r in job.table("blacklist").collect()}
+    assert hours == {1: None, 2: 4, 3: 4}
+    assert _geo(job) == {1: 3}
+
+
+def test_clicks_with_impossible_times_are_set_aside(spark):
+    base = tempfile.mkdtemp(prefix="clickjob-")
+    # Made-up times in microseconds, nanoseconds and at the end of 64 bits.
+    bad = [f"{t} P C 7 1" for t in (DAY_MS * 1000, DAY_MS * 1_000_000, 2**63 - 1)]
+    _write_hour_file(base, 1, _clicks(7, 1, 2) + bad, 0, 1_000_000)
+    job = _job(spark, base)
+    job.process_batch(spark.read.parquet(os.path.join(base, "hour-01.parquet")), 0)
+    assert _geo(job) == {1: 2}
+    rejects = spark.read.parquet(os.path.join(base, "tables", "rejects", "batch=0")).collect()
+    assert [r.reason for r in rejects] == ["time"] * 3
