@@ -210,7 +210,7 @@ def mixture_weights(held_out: DataFrame, uniform: float, rounds: int = 60) -> np
     for _ in range(rounds):
         share = weights[bucket].T * p
         share *= n / share.sum(0)
-        weights = 1 + np.stack([np.bincount(bucket, x, 65) for x in share], axis=1)
+        weights = 1.0 + np.stack([np.bincount(bucket, x, 65) for x in share], axis=1)
         weights /= weights.sum(1, keepdims=True)
     for k in range(1, 65):
         if not (bucket == k).any():
