@@ -9,22 +9,26 @@ from __future__ import annotations
 
 import os
 import tempfile
+from typing import BinaryIO
 
 import numpy as np
 
 
 class _Columns:
-    """The two arrays of the index as files; ``store`` replaces both."""
+    """The two arrays of the index as open files; ``store`` writes both over, as they only grow."""
 
-    def __init__(self, folder: str):
-        self.names = [os.path.join(folder, name) for name in ("transform", "prefixes")]
+    def __init__(self, transform: BinaryIO, prefixes: BinaryIO):
+        self.files = transform, prefixes
+        self.size = 0
 
     def load(self) -> list[np.ndarray]:
-        return [np.fromfile(name, np.uint8) for name in self.names]
+        return [np.frombuffer(os.pread(f.fileno(), self.size, 0), np.uint8) for f in self.files]
 
     def store(self, *columns: np.ndarray) -> None:
-        for name, column in zip(self.names, columns, strict=True):
-            column.tofile(name)
+        self.size = len(columns[0])
+        for file, column in zip(self.files, columns, strict=True):
+            file.seek(0)
+            file.write(column)
 
 
 def _least_between(values: np.ndarray, after: np.ndarray, upto: np.ndarray) -> np.ndarray:
@@ -60,8 +64,8 @@ def shared_starts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, dep
     if not count:
         return marked
     symbol = lambda at, live: np.where(live, data[np.maximum(at, 0)].astype(np.int16) + 1, 0).astype(np.uint8)
-    with tempfile.TemporaryDirectory() as folder:
-        columns = _Columns(folder)
+    with tempfile.TemporaryFile(buffering=0) as transform, tempfile.TemporaryFile(buffering=0) as prefixes:
+        columns = _Columns(transform, prefixes)
         columns.store(symbol(last - 1, lengths > 0), np.zeros(count, np.uint8))
         row, strings = np.arange(count), np.arange(count)
         for done in range(1, int(lengths.max()) + 1):

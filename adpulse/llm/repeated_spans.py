@@ -104,7 +104,7 @@ def _segment_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of shared windows in the segments whose whole content occurs once."""
-    for table in whole_keys(batches, "anchor", nbytes=1 << 20):
+    for table in whole_keys(batches, "anchor", nbytes=1 << 18):
         strings = table.column("bytes").combine_chunks()
         offsets = np.frombuffer(strings.buffers()[1], np.int32)[strings.offset:strings.offset + len(strings) + 1]
         data = np.frombuffer(strings.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
