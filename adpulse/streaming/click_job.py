@@ -224,10 +224,11 @@ class ClickJob:
         records = batch.withColumn("_hour", F.date_format(hour_start(F.col("arrival_ts")), "yyyyMMddHH"))
         if batch_id and self.tables.exists(path):
             hours = [r[0] for r in records.select("_hour").distinct().collect()]
-            seen = self.spark.read.schema("kafka_partition int, kafka_offset bigint, _batch bigint, _hour string") \
+            seen = self.spark.read.schema("kafka_partition int, kafka_offset bigint, _hour string, _batch bigint") \
                 .parquet(path).where(F.col("_batch") < batch_id).where(F.col("_hour").isin(hours))
             records = records.join(seen, RECORD_KEY, "left_anti")
-        records.select(*RECORD_KEY, "_hour").distinct().write.mode("overwrite").partitionBy("_hour") \
+        # Sorted by hour, so that a later read skips the row groups of other hours.
+        records.select(*RECORD_KEY, "_hour").distinct().sortWithinPartitions("_hour").write.mode("overwrite") \
             .parquet(os.path.join(path, f"_batch={batch_id}"))
         return records.drop("_hour")
 
