@@ -2,8 +2,9 @@
 
 Every window of ``SPAN`` bytes is filed under its smallest 24-byte hash, so equal
 windows meet wherever they stand. Neighbouring windows with one such anchor travel
-as one segment. Segments that occur as a whole elsewhere need no comparison; the
-others of an anchor are compared through a collection index of all their suffixes.
+as one segment. Segments that occur as a whole elsewhere need no comparison, nor do
+those whose bytes around the anchor occur once; the others of an anchor are compared
+through a collection index of all their suffixes.
 """
 
 from __future__ import annotations
@@ -26,6 +27,17 @@ SPAN = 200
 GRAM = 24
 #: Most windows in a segment; only text that repeats itself reaches it.
 LONGEST = SPAN
+#: Places of the anchor in a window that are told apart together.
+PLACES = 16
+
+
+def _grams(data: np.ndarray) -> np.ndarray:
+    """Hash of the ``GRAM`` bytes from every place on."""
+    sums, down = byte_sums(data)
+    grams = (sums[GRAM:] - sums[:-GRAM]) * down[:len(data) - GRAM + 1]
+    grams ^= grams >> np.uint64(31)
+    grams *= np.uint64(0x9FB21C651E98DF25)
+    return grams
 
 
 def _segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -36,10 +48,7 @@ def _segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """
     if len(data) < SPAN:
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64), np.zeros(0, bool))
-    sums, down = byte_sums(data)
-    grams = (sums[GRAM:] - sums[:-GRAM]) * down[:len(data) - GRAM + 1]
-    grams ^= grams >> np.uint64(31)
-    grams *= np.uint64(0x9FB21C651E98DF25)
+    grams = _grams(data)
     every, width, reach = grams, SPAN - GRAM + 1, 1
     while 2 * reach <= width:
         grams = np.minimum(grams[:-reach], grams[reach:])
@@ -102,13 +111,48 @@ def _segment_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
              pa.array(cut, pa.binary())], ["anchor", "id", "text_hash", "start", "once", "bytes"])
 
 
+def _bytes_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """All segments' bytes, and where each begins in them."""
+    strings = table.column("bytes").combine_chunks()
+    offsets = np.frombuffer(strings.buffers()[1], np.int32)[strings.offset:strings.offset + len(strings) + 1]
+    return np.frombuffer(strings.buffers()[2], np.uint8)[offsets[0]:offsets[-1]], (offsets - offsets[0]).astype(np.int64)
+
+
+def _may_share(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, anchors: np.ndarray,
+               once: np.ndarray) -> np.ndarray:
+    """Segments that may have a window in common with one marked ``once``, or hold it twice.
+
+    Equal windows have their anchor at the same place. Windows with the anchor at one of
+    ``PLACES`` neighbouring places all hold the same bytes around it, so these bytes
+    occur twice if such a window does.
+    """
+    grams, segment = _grams(data), np.repeat(np.arange(len(starts)), lengths)
+    at = np.flatnonzero(grams == anchors[segment[:len(grams)]])
+    at = at[at + GRAM <= (starts + lengths)[segment[at]]]
+    segment = segment[at]
+    most = np.minimum(at - starts[segment], SPAN - GRAM)
+    least = np.maximum(at - starts[segment] - lengths[segment] + SPAN, 0)
+    first = np.arange(0, SPAN - GRAM + 1, PLACES)[:, None]
+    last = np.minimum(first + PLACES - 1, SPAN - GRAM)
+    k, i = np.nonzero((least <= last) & (most >= first))
+    around = span_hashes(data, at[i] - first[k, 0], at[i] - last[k, 0] + SPAN)
+    _, group, count = np.unique(around, return_inverse=True, return_counts=True)
+    wanted = (count > 1) & (np.bincount(group, once[segment[i]], len(count)) > 0)
+    found = np.zeros(len(starts), bool)
+    found[segment[i[wanted[group]]]] = True
+    return found
+
+
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of shared windows in the segments whose whole content occurs once."""
-    for table in whole_keys(batches, "anchor", nbytes=1 << 18):
-        strings = table.column("bytes").combine_chunks()
-        offsets = np.frombuffer(strings.buffers()[1], np.int32)[strings.offset:strings.offset + len(strings) + 1]
-        data = np.frombuffer(strings.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
-        starts, lengths = (offsets[:-1] - offsets[0]).astype(np.int64), np.diff(offsets).astype(np.int64)
+    for table in whole_keys(batches, "anchor", nbytes=4 << 20):
+        data, offsets = _bytes_of(table)
+        anchors, once = table.column("anchor").to_numpy().view(np.uint64), table.column("once").to_numpy()
+        table = table.filter(pa.array(_may_share(data, offsets[:-1], np.diff(offsets), anchors, once)))
+        if not len(table):
+            continue
+        data, offsets = _bytes_of(table)
+        starts, lengths = offsets[:-1], np.diff(offsets)
         edges = np.diff(shared_starts(data, starts, lengths, SPAN).astype(np.int8), prepend=0, append=0)
         begin, end = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
         row = np.searchsorted(starts, begin, "right") - 1
