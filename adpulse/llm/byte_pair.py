@@ -106,7 +106,7 @@ class PairEncoder:
 
     def encode(self, words: list[bytes]) -> list[bytes]:
         """Ids of every word as unsigned 32-bit integers."""
-        if len(self.together) > 2_000_000:
+        if len(self.together) > 500_000:
             self.together.clear()
         return [self.added.get(w) or np.array(self.encode_word(w), np.uint32).tobytes() for w in words]
 

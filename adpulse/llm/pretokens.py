@@ -15,7 +15,7 @@ import regex
 
 from adpulse.llm.textarrays import span_hashes, text_blocks
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 LETTER, NUMBER, OTHER, SPACE = range(4)
 #: Endings that are split off after an apostrophe.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
