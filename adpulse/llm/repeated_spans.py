@@ -5,6 +5,9 @@ windows meet wherever they stand. Neighbouring windows with one such anchor trav
 as one segment. Segments that occur as a whole elsewhere need no comparison, nor do
 those whose bytes around the anchor occur once; the others of an anchor are compared
 through a collection index of all their suffixes.
+
+A common line can be the anchor of any number of segments. Those are not brought
+together: each travels with one other segment for every window that it shares.
 """
 
 from __future__ import annotations
@@ -29,6 +32,10 @@ GRAM = 24
 LONGEST = SPAN
 #: Places of the anchor in a window that are told apart together.
 PLACES = 16
+#: Most segments of different content that are brought together for their anchor.
+CROWD = 300
+#: Pairs of segments that one index holds.
+PAIRS = 5000
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
@@ -107,8 +114,9 @@ def _segment_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         cut = [bytes(data[a:b]) for a, b in zip(at.tolist(), (at + windows + SPAN - 1).tolist(), strict=True)]
         rows = batch.select(["id", "text_hash"]).take(pa.array(text))
         yield pa.RecordBatch.from_arrays(
-            [fields.field("anchor"), *rows.columns, fields.field("start"), fields.field("once"),
-             pa.array(cut, pa.binary())], ["anchor", "id", "text_hash", "start", "once", "bytes"])
+            [*(fields.field(k) for k in ("anchor", "content", "crowded")), *rows.columns, fields.field("start"),
+             fields.field("once"), pa.array(cut, pa.binary())],
+            ["anchor", "content", "crowded", "id", "text_hash", "start", "once", "bytes"])
 
 
 def _bytes_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -143,26 +151,79 @@ def _may_share(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, anchor
     return found
 
 
+def _shared_runs(table: pa.Table) -> pa.RecordBatch:
+    """Runs of shared windows in the segments marked ``once``."""
+    data, offsets = _bytes_of(table)
+    starts, lengths = offsets[:-1], np.diff(offsets)
+    edges = np.diff(shared_starts(data, starts, lengths, SPAN).astype(np.int8), prepend=0, append=0)
+    begin, end = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    row = np.searchsorted(starts, begin, "right") - 1
+    once = table.column("once").to_numpy()[row]
+    begin, end, row = begin[once], end[once], row[once]
+    place = table.column("start").to_numpy()[row] - starts[row]
+    found = table.select(["id", "text_hash"]).take(pa.array(row)).combine_chunks()
+    return pa.RecordBatch.from_arrays(
+        [*(c.combine_chunks() for c in found.columns), pa.array((begin + place).astype(np.int32)),
+         pa.array((end + place + SPAN - 1).astype(np.int32))], ["id", "text_hash", "start", "end"])
+
+
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of shared windows in the segments whose whole content occurs once."""
     for table in whole_keys(batches, "anchor", nbytes=4 << 20):
         data, offsets = _bytes_of(table)
         anchors, once = table.column("anchor").to_numpy().view(np.uint64), table.column("once").to_numpy()
         table = table.filter(pa.array(_may_share(data, offsets[:-1], np.diff(offsets), anchors, once)))
-        if not len(table):
-            continue
-        data, offsets = _bytes_of(table)
-        starts, lengths = offsets[:-1], np.diff(offsets)
-        edges = np.diff(shared_starts(data, starts, lengths, SPAN).astype(np.int8), prepend=0, append=0)
-        begin, end = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-        row = np.searchsorted(starts, begin, "right") - 1
-        once = table.column("once").to_numpy()[row]
-        begin, end, row = begin[once], end[once], row[once]
-        place = table.column("start").to_numpy()[row] - starts[row]
-        found = table.select(["id", "text_hash"]).take(pa.array(row)).combine_chunks()
-        yield pa.RecordBatch.from_arrays(
-            [*(c.combine_chunks() for c in found.columns), pa.array((begin + place).astype(np.int32)),
-             pa.array((end + place + SPAN - 1).astype(np.int32))], ["id", "text_hash", "start", "end"])
+        if len(table):
+            yield _shared_runs(table)
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash of every window of every segment."""
+    for batch in batches:
+        for k in range(0, len(batch), PAIRS):
+            part = pa.Table.from_batches([batch.slice(k, PAIRS)])
+            data, offsets = _bytes_of(part)
+            counts = np.diff(offsets) - SPAN + 1
+            segment = np.repeat(np.arange(len(counts)), counts)
+            first = np.arange(len(segment)) + (offsets[:-1] - np.cumsum(counts) + counts)[segment]
+            rows = part.select(["content", "once"]).take(pa.array(segment)).combine_chunks()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(span_hashes(data, first, first + SPAN).view(np.int64)),
+                 *(c.combine_chunks() for c in rows.columns)], ["window", "content", "once"])
+
+
+def _compared_in_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of windows that segments share with the segment beside them or with others of the batch."""
+    for batch in batches:
+        for k in range(0, len(batch), PAIRS):
+            part = pa.Table.from_batches([batch.slice(k, PAIRS)])
+            own = part.select(["content", "id", "text_hash", "start", "once", "bytes"])
+            other = own.set_column(0, "content", part.column("other")) \
+                .set_column(4, "once", pa.array(np.zeros(len(part), bool))) \
+                .set_column(5, "bytes", part.column("other_bytes"))
+            both = pa.concat_tables([own, other])
+            # A segment in several pairs must not count as its own repetition.
+            _, first = np.unique(both.column("content").to_numpy(), return_index=True)
+            yield _shared_runs(both.take(pa.array(first)))
+
+
+def _crowd_spans(crowd: DataFrame) -> DataFrame:
+    """Spans that segments of common anchors share, without a group of all segments of an anchor.
+
+    Any two segments with one window prove it repeated, so every segment is compared
+    with the first that has the window, and the first with the last.
+    """
+    windows = crowd.mapInArrow(_windows, "window long, content long, once boolean")
+    seen = staged(windows.groupBy("window").agg(
+        F.count("*").alias("n"), F.min("content").alias("first"), F.max("content").alias("last"))
+        .where("n > 1").drop("n"), "windows")
+    pairs = windows.where("once").join(seen, "window").select(
+        "content", F.expr("if(content = first, last, first)").alias("other")).distinct()
+    others = crowd.select(F.col("content").alias("other"), F.col("bytes").alias("other_bytes"))
+    # Sorted by content, so that a segment's pairs are compared in one index.
+    return pairs.join(others, "other").join(crowd, "content").select(
+        "content", "id", "text_hash", "start", "once", "bytes", "other", "other_bytes") \
+        .mapInArrow(_compared_in_pairs, "id long, text_hash long, start int, end int")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -190,13 +251,18 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         shared.where("not alike").join(contents.where("n > 1").select("anchor", "content"), ["anchor", "content"])
         .select(*span))
 
-    wanted = contents.groupBy("at.id", "at.text_hash").agg(F.collect_list(F.struct(
-        "at.start", "at.windows", "anchor", (F.col("n") == 1).alias("once"))).alias("wanted"))
-    compared = texts.join(wanted, ["id", "text_hash"]).select("id", "text_hash", "text", "wanted").mapInArrow(
-        _segment_bytes, "anchor long, id long, text_hash long, start int, once boolean, bytes binary")
-    part = compared.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    crowds = contents.groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor", F.lit(True).alias("crowded"))
+    wanted = contents.join(crowds, "anchor", "left").groupBy("at.id", "at.text_hash").agg(F.collect_list(F.struct(
+        "at.start", "at.windows", "anchor", "content", F.coalesce("crowded", F.lit(False)).alias("crowded"),
+        (F.col("n") == 1).alias("once"))).alias("wanted"))
+    cut = staged(texts.join(wanted, ["id", "text_hash"]).select("id", "text_hash", "text", "wanted").mapInArrow(
+        _segment_bytes, "anchor long, content long, crowded boolean, id long, text_hash long, start int, "
+        "once boolean, bytes binary"), "cut")
+    part = cut.where("not crowded").select("anchor", "id", "text_hash", "start", "once", "bytes") \
+        .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _compared, "id long, text_hash long, start int, end int")
-    return staged(whole.union(part), "spans").groupBy("id", "text_hash").agg(
+    crowded = _crowd_spans(cut.where("crowded"))
+    return staged(whole.union(part).union(crowded), "spans").groupBy("id", "text_hash").agg(
         F.collect_list(F.struct("start", "end")).alias("spans"))
 
 

@@ -118,7 +118,8 @@ def test_shared_starts_match_a_count_of_all_strings():
         assert got.tolist() == want
 
 
-def test_repeats_match_a_count_of_all_strings(docs, none, rows):
+def _without_repeats(rows):
+    """What is left of every text when all strings of 200 bytes are counted."""
     texts = [(t or "").encode() for _, t in rows]
     count = collections.Counter(t[i:i + 200] for t in texts for i in range(len(t) - 199))
     want = collections.Counter()
@@ -130,12 +131,37 @@ def test_repeats_match_a_count_of_all_strings(docs, none, rows):
         kept = bytes(np.frombuffer(text, np.uint8)[~gone])
         runs = int(np.count_nonzero(np.diff(gone.astype(int), prepend=0) == 1))
         want[(doc_id, len(text), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest())] += 1
+    return want
+
+
+def _cut_rows(docs):
     got = cut_repeats(docs).select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
-    assert collections.Counter(map(tuple, got.collect())) == want
+    return collections.Counter(map(tuple, got.collect()))
+
+
+def test_repeats_match_a_count_of_all_strings(docs, none, rows):
+    assert _cut_rows(docs) == _without_repeats(rows)
     assert without_repeats(docs).columns == docs.columns
     assert without_repeats(none).count() == 0
 
 
+@pytest.mark.parametrize("size", [190, 230])
+def test_a_common_line_makes_no_large_group(spark, monkeypatch, size):
+    """Made-up texts around one line; every third text shares what follows the line with another one."""
+    line = _prose(60, 80)[:size]
+    rows = [(k, f"{_prose(1000 + k, 30)}\n{line}\n{_prose(5000 + (k - k % 3 // 2), 30)}") for k in range(900)]
+    largest, repartition = [], type(spark.range(0)).repartition
+
+    def counted(df, *keys):
+        largest.append(df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0)
+        return repartition(df, *keys)
+
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(type(docs), "repartition", counted)
+    assert _cut_rows(docs) == _without_repeats(rows)
+    assert largest and max(largest) <= 300
+
+
 def test_quality_on_held_out_documents(spark, sf, docs, none):
     labels = spark.read.parquet(f"{sf}/labels.parquet").where("quality is not null")
     scored = q.document_quality(spark, sf).where("held_out").join(labels, "doc_id")
