@@ -3,9 +3,13 @@
 Windows of a document as long as a benchmark item are compared with it by SimHash: a
 64-bit fingerprint cut into four blocks. If two fingerprints differ in at most
 ``RADIUS`` bits, some block of theirs differs in at most a fourth of that, so a table
-of such near blocks finds every one of them. An exact similarity of weighted shingles
-decides. Only windows that share a shingle with an item are fingerprinted: without one
-the similarity is 0.
+of such near blocks finds every one of them. An exact similarity of shingles decides. Only
+windows that share a shingle with an item are fingerprinted: without one the similarity
+is 0.
+
+A shingle that several items share says less about each, so it weighs less. An edit
+there would then cost more than it replaces; so similarity is also taken without
+weights, and the larger of the two counts.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.textarrays import NOT_PLAIN, shingles_in_order, text_blocks, word_hashes
+from adpulse.llm.textarrays import NOT_PLAIN, shingle_hashes, shingles_in_order, text_blocks, word_hashes
 
 RADIUS = 19
 BLOCKS, BLOCK_BITS = 4, 16
@@ -39,8 +43,9 @@ def _fingerprints(sums: np.ndarray) -> np.ndarray:
 class PassageIndex:
     """Benchmark items by shingle, and their fingerprints by near block."""
 
-    def __init__(self, items: list[tuple[int, str]], shingle: int, threshold: float):
-        self.threshold, self.items = threshold, []
+    def __init__(self, items: list[tuple[int, str]], shared: tuple[np.ndarray, np.ndarray], shingle: int,
+                 threshold: float):
+        self.threshold, self.shared, self.items = threshold, shared, []
         seen: dict[int, list[int]] = {}
         for item_id, text in items:
             for block in text_blocks(pa.array([text], pa.string())):
@@ -54,12 +59,15 @@ class PassageIndex:
                 self.items.append((item_id, size, len(found), found))
         self.sizes = sorted({size for _, size, _, _ in self.items})
         self.holders = {x: np.unique(i) for x, i in seen.items()}
-        # A shingle that many items share says less about each.
-        self.weight = {x: 1 / len(i) for x, i in self.holders.items()}
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[(np.array(list(seen), np.uint64) >> np.uint64(44)).astype(np.int64)] = True
 
-        self.prints = _fingerprints(np.array([self._weighted(f).sum(0) for *_, f in self.items]).reshape(-1, 64))
+        sums = [(_bits(f) * self._weights(f)[:, None]).sum(0) for *_, f in self.items]
+        plain = [_bits(f).sum(0, dtype=np.int64) for *_, f in self.items]
+        weighted, plain = (_fingerprints(np.array(x).reshape(-1, 64)) for x in (sums, plain))
+        differ = np.flatnonzero(weighted != plain)
+        self.prints = np.concatenate([weighted, plain[differ]])
+        self.owner = np.concatenate([np.arange(len(self.items)), differ])
         near = [sum(1 << b for b in c) for k in range(RADIUS // BLOCKS + 1) for c in combinations(range(BLOCK_BITS), k)]
         self.near = []
         for values in self.prints.view(np.uint16).reshape(-1, BLOCKS).T:
@@ -68,14 +76,19 @@ class PassageIndex:
             self.near.append((np.searchsorted(places[order], np.arange((1 << BLOCK_BITS) + 1)),
                               order // len(near)))
 
-    def _weighted(self, hashes: np.ndarray) -> np.ndarray:
-        return _bits(hashes) * np.array([self.weight.get(x, 1.0) for x in hashes.tolist()])[:, None]
+    def _weights(self, hashes: np.ndarray) -> np.ndarray:
+        """One by the number of items that hold a shingle; 1 if none does."""
+        keys, holders = self.shared
+        if not len(keys):
+            return np.ones(len(hashes))
+        at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+        return np.where(keys[at] == hashes, 1 / holders[at], 1.0)
 
     def _similarity(self, a: np.ndarray, b: np.ndarray) -> float:
         keys, place = np.unique(np.concatenate([a, b]), return_inverse=True)
-        weight = np.array([self.weight.get(x, 1.0) for x in keys.tolist()])
         x, y = (np.bincount(p, minlength=len(keys)) for p in (place[:len(a)], place[len(a):]))
-        return float((weight * np.minimum(x, y)).sum() / (weight * np.maximum(x, y)).sum())
+        both, either, weight = np.minimum(x, y), np.maximum(x, y), self._weights(keys)
+        return float(max(both.sum() / either.sum(), (weight * both).sum() / (weight * either).sum()))
 
     def passages(self, words: np.ndarray) -> dict[int, tuple[int, float]]:
         """First word and similarity of the best window for every item found in a text."""
@@ -93,35 +106,55 @@ class PassageIndex:
                 first = np.array(sorted(places))
                 last = np.minimum(first + length, len(shingles))
                 low = first[0]
-                sums = np.zeros((last[-1] - low + 1, 64))
-                np.cumsum(self._weighted(shingles[low:last[-1]]), axis=0, out=sums[1:])
-                prints = _fingerprints(sums[last - low] - sums[first - low])
-                for window, k in self._near(prints, length, size):
+                bits, weights = _bits(shingles[low:last[-1]]), self._weights(shingles[low:last[-1]])
+                near = set()
+                for values in (bits, bits * weights[:, None]) if (weights < 1).any() else (bits,):
+                    sums = np.zeros((last[-1] - low + 1, 64))
+                    np.cumsum(values, axis=0, out=sums[1:])
+                    near |= self._near(_fingerprints(sums[last - low] - sums[first - low]), length, size)
+                for window, k in sorted(near):
                     found = self._similarity(self.items[k][3], shingles[first[window]:last[window]])
                     item = self.items[k][0]
                     if found >= self.threshold and found > best.get(item, (0, 0.0))[1]:
                         best[item] = int(first[window]), found
         return best
 
-    def _near(self, prints: np.ndarray, length: int, size: int) -> list[tuple[int, int]]:
+    def _near(self, prints: np.ndarray, length: int, size: int) -> set[tuple[int, int]]:
         """Windows and items of one length whose fingerprints are within the radius."""
         pairs = set()
         for block, (starts, items) in zip(prints.view(np.uint16).reshape(-1, BLOCKS).T, self.near, strict=True):
             for window, value in enumerate(block.tolist()):
-                for k in items[starts[value]:starts[value + 1]].tolist():
+                for entry in items[starts[value]:starts[value + 1]].tolist():
+                    k = int(self.owner[entry])
                     if self.items[k][1:3] == (size, length) and \
-                            int(prints[window] ^ self.prints[k]).bit_count() <= RADIUS:
+                            int(prints[window] ^ self.prints[entry]).bit_count() <= RADIUS:
                         pairs.add((window, k))
-        return sorted(pairs)
+        return pairs
+
+
+def _shared_shingles(items: DataFrame, shingle: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted shingles that several items hold, and how many do."""
+    def run(batches):
+        for batch in batches:
+            for words in _texts(batch):
+                yield pa.RecordBatch.from_arrays([pa.array(shingle_hashes(words, shingle).view(np.int64))], ["shingle"])
+
+    found = items.select("text").mapInArrow(run, "shingle long").groupBy("shingle").count().where("count > 1").toArrow()
+    keys, holders = (found.column(c).to_numpy() for c in ("shingle", "count"))
+    keys = keys.astype(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], holders[order]
 
 
-def _passes(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
-    """Items in portions of bounded number; equal rows count once."""
+def _indexes(benchmark: DataFrame, shingle: int, threshold: float) -> Iterator[PassageIndex]:
+    """Indexes of a bounded number of items each; equal rows count once."""
     rows = benchmark.where("item_id is not null and text is not null") \
         .select(F.col("item_id").cast("long"), "text").distinct()
     portions = max(1, -(-rows.count() // ITEMS_PER_PASS))
+    shared = _shared_shingles(rows, shingle)
     for k in range(portions):
-        yield [tuple(r) for r in rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(portions)) == k).collect()]
+        items = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(portions)) == k).collect()
+        yield PassageIndex([tuple(r) for r in items], shared, shingle, threshold)
 
 
 def _texts(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -140,8 +173,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, shingle: int = 5,
     not searched for. Rows with one id are searched one by one.
     """
     spark, found = docs.sparkSession, None
-    for items in _passes(benchmark):
-        index = spark.sparkContext.broadcast(PassageIndex(items, shingle, threshold))
+    for items in _indexes(benchmark, shingle, threshold):
+        index = spark.sparkContext.broadcast(items)
 
         def run(batches, index=index):
             for batch in batches:
@@ -160,8 +193,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, shingle: int = 5,
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, threshold: float = 0.8) -> DataFrame:
     """``docs`` without the rows that contain a benchmark item; columns stay as they are."""
-    for items in _passes(benchmark):
-        index = docs.sparkSession.sparkContext.broadcast(PassageIndex(items, shingle, threshold))
+    for items in _indexes(benchmark, shingle, threshold):
+        index = docs.sparkSession.sparkContext.broadcast(items)
 
         def run(batches, index=index):
             for batch in batches:

@@ -197,6 +197,18 @@ def test_benchmark_passages_are_found_whole(spark, docs, none):
     assert benchmark_passages(none, bench).count() == 0 and benchmark_passages(both, bench.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("per_pass", [2000, 2])
+def test_edited_copies_of_items_with_several_ids_are_found(spark, monkeypatch, per_pass):
+    monkeypatch.setattr("adpulse.llm.decontamination.ITEMS_PER_PASS", per_pass)
+    words = _prose(70, 60).split()
+    bench = spark.createDataFrame([(k, " ".join(words)) for k in range(5)], "item_id long, text string")
+    words[30] = "changed"
+    docs = spark.createDataFrame([(1, f"{_prose(71, 40)} {' '.join(words)} {_prose(72, 40)}")], "doc_id long, text string")
+    found = benchmark_passages(docs, bench).collect()
+    assert sorted((r.item_id, r.first_word, round(r.similarity, 3)) for r in found) == [(k, 40, 0.836) for k in range(5)]
+    assert without_benchmark(docs, bench).count() == 0
+
+
 def test_encoding_equals_the_library(docs, none, rows):
     vocabulary = _file("byte_bpe_50k.json").decode()
     library = Tokenizer.from_str(vocabulary)
