@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from difflib import SequenceMatcher
 
 import numpy as np
 import pyarrow as pa
@@ -93,11 +94,31 @@ def _phrases(fingerprint: str) -> np.ndarray:
     return np.unique(wide.view(np.uint32))
 
 
+def _branches(fingerprint: str) -> tuple[list[str], list[str], list[int]]:
+    """Digests of sections and of paragraphs, and the first paragraph of every section (plus the total)."""
+    sections, paragraphs = ([part[i:i + PARAGRAPH_DIGITS] for i in range(0, len(part), PARAGRAPH_DIGITS)]
+                            for part in fingerprint.split("/")[1:3])
+    closing = [i + 1 for i, p in enumerate(paragraphs[:-1])
+               if int.from_bytes(bytes.fromhex(p), "little") % SECTION_PARAGRAPHS == 0]
+    return sections, paragraphs, [0, *closing, len(paragraphs)]
+
+
+def _differences(a: list[str], b: list[str]) -> list[tuple[int, int, int, int]]:
+    """Ranges of ``a`` and ``b`` that differ when both are aligned in order."""
+    return [places for kind, *places in SequenceMatcher(None, a, b, autojunk=False).get_opcodes() if kind != "equal"]
+
+
 def changed_paragraphs(a: str, b: str) -> list[int]:
-    """Places of the paragraphs of ``a`` that ``b`` doesn't have."""
-    cut = lambda f: [f.split("/")[2][i:i + PARAGRAPH_DIGITS] for i in range(0, len(f.split("/")[2]), PARAGRAPH_DIGITS)]
-    there = set(cut(b))
-    return [] if a[:32] == b[:32] else [i for i, p in enumerate(cut(a)) if p not in there]
+    """Places in ``a`` where ``b`` has other paragraphs, none, or more before that place."""
+    if a[:32] == b[:32]:
+        return []
+    (top_a, low_a, first_a), (top_b, low_b, first_b) = _branches(a), _branches(b)
+    places = set()
+    for i, i_end, j, j_end in _differences(top_a, top_b):
+        start = first_a[i]
+        for k, k_end, _, _ in _differences(low_a[start:first_a[i_end]], low_b[first_b[j]:first_b[j_end]]):
+            places.update(range(start + k, start + max(k_end, k + 1)))
+    return sorted(places)
 
 
 def _with_next(docs: DataFrame) -> DataFrame:

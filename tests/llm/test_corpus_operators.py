@@ -186,6 +186,19 @@ def test_fingerprints_locate_edits(docs, none, rows):
     assert compared_with_edits(docs).count() == 15 and compared_with_edits(none).count() == 0
 
 
+@pytest.mark.parametrize(("before", "after", "places"), [
+    ("x\nx\ny", "x\nz\ny", [1]), ("x\ny\n", "x\nz\ny\n", [1]), ("", "x", [0])])
+def test_edits_among_repeated_lines_are_located(before, after, places):
+    assert changed_paragraphs(*fingerprints(pa.array([before, after]))) == places
+
+
+def test_edits_are_located_in_their_section():
+    lines = [f"line {k % 7}\n" for k in range(200)] + [f"{_prose(k, 5)}\n" for k in range(200)]
+    swapped = [*lines[:300], lines[301], lines[300], *lines[302:]]
+    found = changed_paragraphs(*fingerprints(pa.array(["".join(lines), "".join(swapped)])))
+    assert found and set(found) <= {300, 301, 302}
+
+
 def test_benchmark_passages_are_found_whole(spark, docs, none):
     item = _prose(50, 25)
     bench = spark.createDataFrame([(1, item), (2, _prose(51, 30)), (3, None), (4, ""), (None, "x")],
