@@ -41,3 +41,25 @@ def key_ranges(keys: np.ndarray) -> np.ndarray:
     if not len(keys):
         return np.zeros(1, np.int64)
     return np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
+
+
+def rows_of(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[tuple]:
+    """All rows as tuples, of which few are held as Python values at a time."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield from zip(*(column.to_pylist() for column in batch.slice(first, rows).columns), strict=True)
+
+
+def as_batches(rows: Iterable[tuple], schema: pa.Schema, weight, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Record batches of ``rows``, each closed when the weights of its rows reach ``limit``."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += 64 + weight(row)
+        if size >= limit:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema, strict=True)],
+                                             schema=schema)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema, strict=True)],
+                                         schema=schema)
