@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from adpulse.llm.batches import as_batches, rows_of
+from adpulse.llm.pretokens import WordEncoder, remembering, token_ids
 
 #: Tokens after which a conversation goes on in a further row; one turn is never split.
 PIECE_TOKENS = 1 << 20
@@ -79,6 +80,15 @@ def _tokenizer(vocabulary: str) -> Tokenizer:
     return tokenizer
 
 
+@cache
+def _word_encoder(vocabulary: str) -> WordEncoder:
+    def encode(words: list[bytes]) -> list[bytes]:
+        found = _tokenizer(vocabulary).encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        return [np.array(x.ids, np.uint32).tobytes() for x in found]
+
+    return remembering(encode)
+
+
 def _marks(tokenizer: Tokenizer) -> np.ndarray:
     """The four reserved ids: the first that the vocabulary leaves free."""
     return tokenizer.get_vocab_size(with_added_tokens=True) + np.arange(4)
@@ -87,7 +97,7 @@ def _marks(tokenizer: Tokenizer) -> np.ndarray:
 def formatted_chats(turns: DataFrame, vocabulary: str, template: ChatTemplate | None = None) -> DataFrame:
     """Token ids and loss mask of every conversation of ``turns`` (conv_id, turn, role, text).
 
-    ``vocabulary`` is the content of a tokenizers JSON file that decodes what it encodes.
+    ``vocabulary`` is the content of a tokenizers JSON file with a byte-level vocabulary.
     One row per conversation (conv_id, piece, token_ids, loss_mask). Very long ones go on
     in further rows, numbered by ``piece``, that follow in the same partition. The mask is
     1 on the tokens of learned texts alone.
@@ -104,12 +114,12 @@ def formatted_chats(turns: DataFrame, vocabulary: str, template: ChatTemplate |
 
     def encoded(rows):
         """Ids of each turn, and the length of its text's part before the closing mark."""
-        tokenizer = _tokenizer(shared.value)
-        _, turn, body, end = _marks(tokenizer)
-        parts = tokenizer.encode_batch_fast([template.escaped(s) for _, *both in rows for s in both],
-                                            add_special_tokens=False)
+        _, turn, body, end = _marks(_tokenizer(shared.value)).tolist()
+        segments = pa.array([template.escaped(s) for _, *both in rows for s in both])
+        parts = [ids[a:b].tolist() for _, ids, bounds in token_ids(segments, _word_encoder(shared.value))
+                 for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         for k, (conv, role, _) in enumerate(rows):
-            name, content = parts[2 * k].ids, parts[2 * k + 1].ids
+            name, content = parts[2 * k:2 * k + 2]
             yield conv, role in template.learned, len(content), [turn, *name, body, *content, end]
 
     def in_groups(rows):

@@ -72,7 +72,8 @@ def fingerprints(texts: pa.Array) -> list[str]:
         cuts = [np.searchsorted(x, offsets).tolist() for x in (at[top], at, phrases)]
         for i in range(len(offsets) - 1):
             s, p, w = (slice(c[i], c[i + 1]) for c in cuts)
-            root = hashlib.blake2b(sections[s].tobytes(), digest_size=16).hexdigest()
+            # The text itself goes in too, so that equal roots prove equal texts.
+            root = hashlib.blake2b(sections[s].tobytes() + data[offsets[i]:offsets[i + 1]].tobytes(), digest_size=16).hexdigest()
             found.append("/".join((root, _digits(sections[s], PARAGRAPH_DIGITS),
                                    _digits(paragraphs[p], PARAGRAPH_DIGITS), _digits(leaves[w], PHRASE_DIGITS))))
     return found

@@ -8,6 +8,7 @@ block of its own. Null texts count as empty.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -96,12 +97,43 @@ def byte_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return sums, down
 
 
+#: Primes below 2**31: products of two residues fit in 64 bits.
+PRIMES = (2**31 - 1, 2**31 - 19)
+
+
+def _modulo(x: np.ndarray, prime: int) -> np.ndarray:
+    return x - x // np.uint64(prime) * np.uint64(prime)
+
+
+@cache
+def _residue_powers(prime: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``size`` (a power of two) powers of the hash base and of its inverse."""
+    base = _BASE % prime
+    tables = []
+    for step in (base, pow(base, -1, prime)):
+        powers = np.ones(1, np.uint64)
+        while len(powers) < size:
+            powers = np.concatenate([powers, _modulo(powers * np.uint64(pow(step, len(powers), prime)), prime)])
+        tables.append(powers)
+    return tuple(tables)
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of ``data[starts:ends]``; equal contents have equal hashes anywhere."""
+    """64-bit hashes of ``data[starts:ends]``; equal contents have equal hashes anywhere.
+
+    Polynomials modulo two primes: modulo a power of two, some simple patterns of two
+    letters would collide whatever the base.
+    """
     if not len(starts):
         return np.zeros(0, np.uint64)
-    sums, down = byte_sums(data)
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    both = (ends - starts).astype(np.uint64)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    for prime in PRIMES:
+        up, down = _residue_powers(prime, 1 << max(16, len(data).bit_length()))
+        codes = _BYTE_CODES % np.uint64(prime)
+        np.cumsum(_modulo(codes[data] * up[:len(data)], prime), out=sums[1:])
+        both = mix(both) + _modulo(_modulo(sums[ends] - sums[starts], prime) * down[starts], prime)
+    return mix(both)
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -276,3 +276,15 @@ def test_pipeline_keeps_clean_documents(spark, sf):
     assert got.join(labels, "doc_id").where("quality = 0").count() <= 2
     assert got.count() > 700 and "ids_sha256" in got.columns
     assert os.path.basename(corpus_pipeline.__file__) == "corpus_pipeline.py"
+
+
+def test_patterns_that_collide_modulo_powers_of_two_stay_apart(spark):
+    a, b = "a", "b"
+    for _ in range(11):
+        a, b = a + b, b + a
+    texts = spark.createDataFrame([(1, a), (2, b)], "doc_id long, text string")
+    tokenizer = Tokenizer.from_str(_file("byte_bpe_50k.json").decode())
+    got = {r.doc_id: r.token_ids for r in encoded(texts, _file("byte_bpe_50k.json").decode()).collect()}
+    assert got == {i: tokenizer.encode(t, add_special_tokens=False).ids for i, t in ((1, a), (2, b))}
+    assert {r.component_id for r in near_duplicates(texts).collect()} == {1, 2}
+    assert len(set(fingerprints(pa.array([a, b])))) == 2
