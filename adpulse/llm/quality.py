@@ -20,6 +20,8 @@ from adpulse.llm.textarrays import span_hashes, text_blocks, word_spans
 BLOCK_BYTES = 4 << 20
 #: Labelled documents that the model is fitted on, at most.
 SAMPLE = 4000
+#: Bytes of their texts, at most.
+SAMPLE_BYTES = 16 << 20
 #: Lines of a training chain; longer documents make several.
 CHAIN = 64
 
@@ -132,8 +134,11 @@ def _calibrated(share: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 def fit_lines(texts: list[str], labels: np.ndarray, rounds: int = 200, penalty: float = 1e-3) -> LineModel:
     """Fit the field by gradient ascent; every line takes its document's label."""
-    blocks = [line_features(b.data, b.offsets) for b in text_blocks(pa.array(texts, pa.string()), 1 << 62)]
-    lines = blocks[0] if blocks else Lines(np.zeros((0, 0)), np.zeros(0), np.zeros(1, np.int64))
+    blocks = [line_features(b.data, b.offsets) for b in text_blocks(pa.array(texts, pa.string()))]
+    before = np.cumsum([0, *(len(b.lengths) for b in blocks)])
+    lines = Lines(np.concatenate([b.features for b in blocks if len(b.lengths)]) if before[-1] else np.zeros((0, 0)),
+                  np.concatenate([np.zeros(0), *(b.lengths for b in blocks)]),
+                  np.concatenate([*(b.ranges[:-1] + n for b, n in zip(blocks, before[:-1], strict=True)), before[-1:]]))
     if not len(lines.lengths) or labels.min() == labels.max():
         known = float(labels.mean()) if len(labels) else 0.5
         odds = np.log((known + 0.01) / (1.01 - known))
@@ -163,12 +168,23 @@ def fit_lines(texts: list[str], labels: np.ndarray, rounds: int = 200, penalty:
     return model._replace(slope=slope, offset=offset)
 
 
-def fitted(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> LineModel:
-    """Fit on at most ``sample`` documents with a quality label, chosen by hash of their id."""
+def fitted(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, sample_bytes: int = SAMPLE_BYTES) -> LineModel:
+    """Fit on documents with a quality label, chosen by hash of their id.
+
+    At most ``sample`` of them are used, with ``sample_bytes`` bytes of text in all. Of
+    several rows with one id, the least text and label count.
+    """
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    rows = docs.where("text is not null").select("doc_id", "text").join(
-        known.orderBy(F.xxhash64("doc_id")).limit(sample), "doc_id").limit(2 * sample).collect()
-    rows.sort(key=lambda r: (r.doc_id, r.text))
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    texts = docs.where("text is not null").select("doc_id", "text")
+    sizes = texts.select("doc_id", F.octet_length("text").alias("size")).join(F.broadcast(chosen), "doc_id") \
+        .groupBy("doc_id", "quality").agg(F.max("size").alias("size")).orderBy(F.xxhash64("doc_id"), "doc_id").collect()
+    room = int(np.searchsorted(np.cumsum([r["size"] for r in sizes]), sample_bytes, "right"))
+    if not room:
+        return fit_lines([], np.zeros(0))
+    used = docs.sparkSession.createDataFrame([(r.doc_id, r.quality) for r in sizes[:room]], "doc_id long, quality long")
+    rows = texts.join(F.broadcast(used), "doc_id").groupBy("doc_id", "quality").agg(F.min("text").alias("text")).collect()
+    rows.sort(key=lambda r: r.doc_id)
     return fit_lines([r.text for r in rows], np.array([r.quality for r in rows], float))
 
 
