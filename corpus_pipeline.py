@@ -1,6 +1,8 @@
 """Cleaning pipeline for a text corpus: quality, near copies, repeats, benchmarks, tokens.
 
 Each stage takes (spark, docs, folder of the tables) and returns the rows it keeps.
+Null and empty texts are judged like half good text and resemble no other; repeated rows are near copies of each other, so one of them stays. An empty table gives
+an empty result, and further columns go through unchanged.
 """
 
 from __future__ import annotations
@@ -21,10 +23,19 @@ from adpulse.sources.tables import read_table
 LEAST_QUALITY = 0.5
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column is called so."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Reject documents that the quality model finds bad rather than good."""
-    scored = quality_scores(docs, read_table(spark, root, "labels"), F.lit(True), "quality_score")
-    return scored.where(F.col("quality_score") >= LEAST_QUALITY).select(docs.columns)
+    score = _unused(docs, "quality_score")
+    scored = quality_scores(docs, read_table(spark, root, "labels"), F.lit(True), score)
+    return scored.where(F.col(score) >= LEAST_QUALITY).select(docs.columns)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -43,8 +54,10 @@ def no_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Add the token ids of every text."""
-    return encoded(docs, tokenizer_file("byte_bpe_50k.json").decode()).drop("decoded")
+    """Add the token ids of every text as ``token_ids``, with their digest ``ids_sha256``."""
+    kept = _unused(docs, "own_decoded")
+    tokens = encoded(docs.withColumnRenamed("decoded", kept), tokenizer_file("byte_bpe_50k.json").decode())
+    return tokens.drop("decoded").withColumnRenamed(kept, "decoded")
 
 
 STAGES = [
