@@ -6,13 +6,17 @@ user profiles, the city dimension and the product dimension.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.dates import parse_time
 from adpulse.functions.numbers import safe_ratio
 from adpulse.functions.text import packed_value, trim_ws
-from adpulse.operators.ranking import distributed_row_number, top_n_per_group
+from adpulse.operators.ranking import top_n_per_group
+from adpulse.operators.sequences import carried
 
 DEFAULT_FLOW = [1, 2, 3, 4, 5, 6, 7]
 # Seller status code (product_status in the packed product info) -> label:
@@ -70,30 +74,85 @@ def page_pair_rates(actions: DataFrame, flow: list[int] | None = None) -> DataFr
     """Single-step conversion rate of each adjacent page pair of ``flow``, in flow order.
 
     Actions of a session are ordered by time, then action id; a move a->b is an
-    action on page a directly followed by one on page b. Each action is joined
-    to its successor by (session, row number + 1), with row numbers computed
-    without sending a whole session to one task.
+    action on page a directly followed by one on page b. One aggregate counts the pages
+    by the page before them: it holds both the moves and the visits.
     """
     flow = list(flow or DEFAULT_FLOW)
-    spark = actions.sparkSession
     pages = actions.select("session_id", "action_time", "action_id", "page_id")
-    numbered = distributed_row_number(pages, ["session_id"], ["action_time", "action_id"], "_rn")
-    nxt = numbered.select("session_id", (F.col("_rn") - 1).alias("_rn"),
-                          F.col("page_id").alias("next_page"))
-    pairs = [(i, a, b) for i, (a, b) in enumerate(zip(flow, flow[1:]))]
-    pair_df = spark.createDataFrame(pairs, "pair_order int, from_page int, to_page int")
-    flow_pages = F.col("page_id").isin(flow)
-    moves = numbered.where(flow_pages).join(nxt, ["session_id", "_rn"]).groupBy(
-        F.col("page_id").alias("from_page"), F.col("next_page").alias("to_page")).agg(
-        F.count(F.lit(1)).alias("moves"))
-    visits = pages.where(flow_pages).groupBy(F.col("page_id").alias("from_page")).agg(
-        F.count(F.lit(1)).alias("visits"))
-    out = pair_df.join(moves, ["from_page", "to_page"], "left").join(visits, "from_page", "left")
+    steps = carried(pages, "session_id", F.unix_micros("action_time"), [F.col("action_id")], F.col("page_id"), "before",
+                    inclusive=False)
+    counts = steps.where(F.col("page_id").isin(flow)).groupBy("before", "page_id").agg(F.count(F.lit(1)).alias("n"))
+    visits = counts.groupBy(F.col("page_id").alias("from_page")).agg(F.sum("n").alias("visits"))
+    moves = counts.select(F.col("before").alias("from_page"), F.col("page_id").alias("to_page"), F.col("n").alias("moves"))
+    pairs = actions.sparkSession.createDataFrame(
+        [(i, a, b) for i, (a, b) in enumerate(zip(flow, flow[1:]))], "pair_order int, from_page int, to_page int")
+    out = pairs.join(moves, ["from_page", "to_page"], "left").join(visits, "from_page", "left")
     return out.select(
         "pair_order", "from_page", "to_page",
         safe_ratio(F.coalesce(F.col("moves"), F.lit(0)), F.col("visits")).alias("rate"))
 
 
+def search_outcomes(actions: DataFrame) -> DataFrame:
+    """Searches per keyword, and the clicks, orders and payments that follow them in their session.
+
+    Keywords are trimmed and lower-cased. An action that is no search is credited to the
+    last search before it in its session.
+    """
+    keyword = F.nullif(F.lower(trim_ws(F.col("search_keyword"))), F.lit(""))
+    has_ids = {c: F.coalesce(F.col(c).rlike(r"[^,\s]"), F.lit(False)).alias(c) for c in ("order_product_ids", "pay_product_ids")}
+    rows = actions.select("session_id", "action_time", "action_id", keyword.alias("own"),
+                          is_click().alias("clicked"), *has_ids.values())
+    credited = carried(rows, "session_id", F.unix_micros("action_time"), [F.col("action_id")], F.col("own"), "keyword")
+    search = F.col("own").isNotNull()
+    return credited.where("keyword is not null").groupBy("keyword").agg(
+        F.count_if(search).alias("searches"), F.count_if(~search & F.col("clicked")).alias("clicks"),
+        F.count_if(~search & F.col("order_product_ids")).alias("orders"),
+        F.count_if(~search & F.col("pay_product_ids")).alias("payments"))
+
+
+def active_days(actions: DataFrame) -> DataFrame:
+    """Each user's active UTC days as a sorted list, from one aggregate.
+
+    A day's actions of a user are merged before they are sent on, so a very busy user
+    contributes at most one entry per task and day.
+    """
+    return actions.groupBy("user_id").agg(F.array_sort(F.collect_set(F.to_date("action_time"))).alias("days"))
+
+
+def visit_flags(days: DataFrame) -> DataFrame:
+    """One row per user and active day: flag 0 on the first, 1 on later ones."""
+    return days.select(F.col("user_id").cast("string").alias("uid"), F.posexplode("days").alias("_nth", "day")).select(
+        "day", "uid", F.when(F.col("_nth") == 0, 0).otherwise(1).alias("flag"))
+
+
+def retention(days: DataFrame, max_offset: int = 3) -> DataFrame:
+    """Per first day and offset of 1 to ``max_offset`` days: how many of its new users were active again then."""
+    first = F.element_at("days", 1)
+    offsets = [F.struct(F.lit(n).alias("offset"), F.array_contains("days", F.date_add(first, n)).alias("again"))
+               for n in range(1, max_offset + 1)]
+    return days.select(first.alias("first_day"), F.inline(F.array(*offsets))).groupBy("first_day", "offset").agg(
+        F.count_if("again").alias("returned"))
+
+
+def unpaid_orders(actions: DataFrame, products: DataFrame) -> DataFrame:
+    """Products that a user has ordered and not paid for since, with the latest open order.
+
+    A payment settles all orders of the product up to and including its own action, so per
+    user and product only the latest payment and the orders after it matter.
+    """
+    place = F.struct("action_time", "action_id")
+    ordered, settled = (F.coalesce(id_list(c), F.array().cast("array<bigint>")) for c in ("order_product_ids", "pay_product_ids"))
+    events = actions.select("user_id", place.alias("at"), F.inline(F.concat(
+        F.transform(ordered, lambda i: F.struct(i.alias("product_id"), F.lit(False).alias("paid"))),
+        F.transform(settled, lambda i: F.struct(i.alias("product_id"), F.lit(True).alias("paid"))))))
+    key = ["user_id", "product_id"]
+    paid = events.where("paid").groupBy(*key).agg(F.max("at").alias("settled"))
+    open_orders = events.where("not paid").join(paid, key, "left").where("settled is null or at > settled")
+    found = open_orders.groupBy(*key).agg(F.count(F.lit(1)).alias("open_orders"), F.max("at.action_time").alias("last_order_time"))
+    return found.join(products.select("product_id", "product_name"), "product_id", "left").select(
+        *key, "open_orders", "last_order_time", "product_name")
+
+
 def area_levels(cities: DataFrame) -> DataFrame:
     """One level per area: the largest non-null level among its cities."""
     return cities.groupBy("area").agg(F.max("area_level").alias("area_level"))
@@ -157,40 +216,57 @@ def daily_new_returning(activity: DataFrame) -> DataFrame:
         F.count_if(F.col("flag") == 1).alias("returning_users"))
 
 
-def filter_audience(actions: DataFrame, users: DataFrame, params: dict) -> DataFrame:
-    """Actions of users matching a task's audience and time parameters.
+def audience_condition(params: dict) -> Column | None:
+    """Condition on a user's profile from a task's parameters; None when they don't filter users.
 
-    ``params`` may hold ``ages`` [min, max], ``genders``, ``professionals``,
-    ``cities`` and ``start_time``/``end_time``; absent fields do not filter. A
-    null user field, or a user without a profile, fails any present user filter.
+    ``params`` may hold ``ages`` [min, max], ``genders``, ``professionals`` and
+    ``cities``. A null field fails any filter on it.
     """
-    user_cond = None
-
-    def add(cond):
-        nonlocal user_cond
-        user_cond = cond if user_cond is None else user_cond & cond
-
+    conditions = []
     ages = params.get("ages")
     if ages:
-        add(F.col("age").between(int(ages[0]), int(ages[1])))
-    for key, column in (("genders", "sex"), ("professionals", "professional"),
-                        ("cities", "city")):
+        conditions.append(F.col("age").between(int(ages[0]), int(ages[1])))
+    for key, column in (("genders", "sex"), ("professionals", "professional"), ("cities", "city")):
         values = params.get(key)
         if values is not None:
-            add(trim_ws(F.col(column)).isin([str(v).strip() for v in values]))
-    kept = actions
-    if user_cond is not None:
-        kept = kept.join(users.where(user_cond).select("user_id"), "user_id", "left_semi")
-    return filter_time_bounds(kept, params.get("start_time"), params.get("end_time"))
-
-
-def filter_time_bounds(actions: DataFrame, start: str | None, end: str | None) -> DataFrame:
-    """Actions with start <= action_time <= end; an absent bound does not filter."""
-    if start:
-        actions = actions.where(F.col("action_time") >= parse_time(F.lit(start)))
-    if end:
-        actions = actions.where(F.col("action_time") <= parse_time(F.lit(end)))
-    return actions
+            conditions.append(trim_ws(F.col(column)).isin([str(v).strip() for v in values]))
+    return reduce(and_, conditions) if conditions else None
+
+
+def time_condition(params: dict) -> Column:
+    """start_time <= action_time <= end_time; an absent bound does not filter."""
+    condition = F.lit(True)
+    if params.get("start_time"):
+        condition &= F.col("action_time") >= parse_time(F.lit(params["start_time"]))
+    if params.get("end_time"):
+        condition &= F.col("action_time") <= parse_time(F.lit(params["end_time"]))
+    return condition
+
+
+def filter_audience(actions: DataFrame, users: DataFrame, params: dict) -> DataFrame:
+    """Actions of users matching a task's audience and time parameters.
+
+    A user without a profile fails any filter on users.
+    """
+    of_users = audience_condition(params)
+    kept = actions if of_users is None else actions.join(users.where(of_users).select("user_id"), "user_id", "left_semi")
+    return kept.where(time_condition(params))
+
+
+def matching_tasks(actions: DataFrame, users: DataFrame, tasks: dict[int, dict]) -> DataFrame:
+    """``actions`` once per task (``task_id``) whose parameters they match.
+
+    Each user gets the list of tasks that want them, so one join serves all tasks.
+    """
+    wanted = {i: audience_condition(params) for i, params in tasks.items()}
+    lists = users.select("user_id", F.array_compact(F.array(
+        F.lit(None).cast("int"), *[F.when(c, F.lit(i)) for i, c in wanted.items() if c is not None])).alias("_tasks"))
+    matches = []
+    for i, params in tasks.items():
+        of_users = F.lit(True) if wanted[i] is None else F.coalesce(F.array_contains("_tasks", i), F.lit(False))
+        matches.append(F.when(of_users & time_condition(params), F.lit(i)))
+    found = F.array_compact(F.array(F.lit(None).cast("int"), *matches))
+    return actions.join(lists, "user_id", "left").withColumn("task_id", F.explode(found)).drop("_tasks")
 
 
 def flow_rates_text(rates: DataFrame) -> DataFrame:

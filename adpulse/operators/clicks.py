@@ -2,9 +2,8 @@
 
 Every count here is a hash aggregate with a map-side partial step, so a hot
 user or ad is pre-counted inside each task and contributes one row per task to
-the shuffle. Stored blacklists are applied as anti joins whose side is
-broadcast only after a bounded size check; sides derived from the clicks are
-left to adaptive execution, which broadcasts them from their measured size.
+the shuffle. Blacklists are applied as anti joins; adaptive execution broadcasts
+their side when its measured size allows.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.dates import utc_literal
+from adpulse.functions.text import trim_ws
 from adpulse.operators.joins import anti_join_users
 from adpulse.operators.ranking import top_n_per_group
 from adpulse.sources.clicks import MS_PER_DAY, utc_minute
@@ -166,3 +166,17 @@ def approx_delay_quantiles(clicks: DataFrame, accuracy: int = 10_000) -> DataFra
         F.col("_q")[1].cast("bigint").alias("p95_ms"),
         F.col("_q")[2].cast("bigint").alias("p99_ms"),
     )
+
+
+def audience(clicks: DataFrame, users: DataFrame) -> DataFrame:
+    """Clicks and distinct users per ad and value of each user field (age, sex, professional, city).
+
+    Values are trimmed; users without one, or missing from ``users``, count under null.
+    Clicks are first counted per ad and user, so the join and the split see one row for each.
+    """
+    per_user = clicks.groupBy("ad_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    fields = ["age", "sex", "professional", "city"]
+    known = users.select("user_id", *[F.nullif(trim_ws(F.col(f).cast("string")), F.lit("")).alias(f) for f in fields])
+    values = F.array(*[F.struct(F.lit(f).alias("attribute"), F.col(f).alias("value")) for f in fields])
+    return per_user.join(known, "user_id", "left").select("ad_id", "n", F.inline(values)) \
+        .groupBy("ad_id", "attribute", "value").agg(F.sum("n").alias("clicks"), F.count(F.lit(1)).alias("users"))

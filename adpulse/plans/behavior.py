@@ -20,8 +20,9 @@ from adpulse.functions.text import (extract_attributes, fields_filled, filter_re
 from adpulse.operators import behavior as bh
 from adpulse.operators import sessions as ss
 from adpulse.operators.ranking import group_top_values
-from adpulse.session import ensure_utc, work_dir
+from adpulse.session import ensure_utc, staged, work_dir
 from adpulse.sources import sinks
+from adpulse.sources.table_set import TableSet
 from adpulse.sources.tables import read_table
 
 SAMPLE_FRACTION = 0.1
@@ -189,32 +190,50 @@ def filter_audience_report(spark: SparkSession, root: str, task_id: int | None =
         "action_id", "user_id", "session_id", "action_time")
 
 
-def run_session_task(spark: SparkSession, root: str, task_id: int, out_dir: str,
-                     fraction: float = SAMPLE_FRACTION) -> DataFrame:
-    """Session-analysis task: distribution, sample, top categories, their top sessions, details.
+def write_session_analysis(kept: DataFrame, task_id: int, out_dir: str, fraction: float = SAMPLE_FRACTION) -> DataFrame:
+    """Distribution, sample, top categories, their top sessions and details of the actions of one task.
 
-    Every output is written below ``out_dir``; the distribution row is returned.
-    The task's filtered actions are materialized once so the five outputs do
-    not re-run the audience filter.
+    Each output is written below ``out_dir`` and read back for those that build on it;
+    the distribution row is returned.
     """
-    kept = audience_actions(spark, root, task_id)
-    kept_path = os.path.join(out_dir, "_actions")
-    sinks.overwrite_parquet(kept, kept_path)
-    kept = spark.read.parquet(kept_path)
+    def written(name: str, df: DataFrame) -> DataFrame:
+        path = os.path.join(out_dir, name)
+        sinks.overwrite_parquet(df.select(F.lit(task_id).alias("task_id"), "*"), path)
+        return kept.sparkSession.read.parquet(path)
+
     summary = ss.session_summary(kept)
-    distribution = ss.session_distribution(summary).select(F.lit(task_id).alias("task_id"), "*")
-    sample = ss.session_sample(summary, fraction, task_id)
-    top_cats = bh.top_categories(kept, 10)
-    top_sessions = bh.top_category_sessions(kept, top_cats, 10)
-    chosen = sample.select("session_id").unionByName(top_sessions.select("session_id"))
-    details = ss.session_details(kept, chosen)
-    outputs = {"session_distribution": distribution, "session_sample": sample,
-               "top10_category": top_cats, "top10_session": top_sessions,
-               "session_detail": details}
-    for name, df in outputs.items():
-        sinks.overwrite_parquet(df.select(F.lit(task_id).alias("task_id"), *[
-            c for c in df.columns if c != "task_id"]), os.path.join(out_dir, name))
-    return spark.read.parquet(os.path.join(out_dir, "session_distribution"))
+    distribution = written("session_distribution", ss.session_distribution(summary))
+    sample = written("session_sample", ss.session_sample(summary, fraction, task_id))
+    categories = written("top10_category", bh.top_categories(kept, 10))
+    top = written("top10_session", bh.top_category_sessions(kept, categories, 10))
+    chosen = sample.select("session_id").unionByName(top.select("session_id"))
+    written("session_detail", ss.session_details(kept, chosen))
+    return distribution
+
+
+def write_page_conversion(kept: DataFrame, task_id: int, flow: list[int] | None, out_dir: str) -> DataFrame:
+    """Pair rates of a page flow over the actions of one task, also written as text."""
+    path = os.path.join(out_dir, "rates")
+    sinks.overwrite_parquet(bh.page_pair_rates(kept, flow or bh.DEFAULT_FLOW), path)
+    rates = kept.sparkSession.read.parquet(path)
+    bh.flow_rates_text(rates).select(F.concat(F.lit(f"{task_id}\t"), F.col("value")).alias("value")) \
+        .write.mode("overwrite").text(os.path.join(out_dir, "page_split_convert_rate"))
+    return rates.orderBy("pair_order").select(F.lit(task_id).alias("task_id"), "from_page", "to_page", "rate")
+
+
+def write_hot_products(kept: DataFrame, cities: DataFrame, products: DataFrame, task_id: int, out_dir: str) -> DataFrame:
+    """Top three products per area over the actions of one task."""
+    path = os.path.join(out_dir, "area_top3_product")
+    sinks.overwrite_parquet(bh.area_top_products(kept, cities, products).select(F.lit(task_id).alias("task_id"), "*"), path)
+    return kept.sparkSession.read.parquet(path)
+
+
+def run_session_task(spark: SparkSession, root: str, task_id: int, out_dir: str,
+                     fraction: float = SAMPLE_FRACTION) -> DataFrame:
+    """Session-analysis task; its filtered actions are written once for all outputs."""
+    kept_path = os.path.join(out_dir, "_actions")
+    sinks.overwrite_parquet(audience_actions(spark, root, task_id), kept_path)
+    return write_session_analysis(spark.read.parquet(kept_path), task_id, out_dir, fraction)
 
 
 def task_session_analysis_report(spark: SparkSession, root: str,
@@ -223,45 +242,82 @@ def task_session_analysis_report(spark: SparkSession, root: str,
     return run_session_task(spark, root, task_id, work_dir(spark, "session_task"))
 
 
-def run_page_conversion_task(spark: SparkSession, root: str, task_id: int,
-                             out_dir: str) -> DataFrame:
-    """Page-conversion task: pair rates over the task's audience, also written as text."""
-    params = task_params(spark, root, task_id)
-    kept = bh.filter_audience(actions(spark, root), read_table(spark, root, "site_users"), params)
-    rates = bh.page_pair_rates(kept, params.get("page_flow") or bh.DEFAULT_FLOW)
-    rates_path = os.path.join(out_dir, "rates")
-    sinks.overwrite_parquet(rates, rates_path)
-    rates = spark.read.parquet(rates_path)
-    text = bh.flow_rates_text(rates).select(
-        F.concat(F.lit(f"{task_id}\t"), F.col("value")).alias("value"))
-    text.write.mode("overwrite").text(os.path.join(out_dir, "page_split_convert_rate"))
-    return rates.orderBy("pair_order").select(F.lit(task_id).alias("task_id"), "from_page",
-                                              "to_page", "rate")
-
-
 def task_page_conversion_report(spark: SparkSession, root: str,
                                 task_id: int | None = None) -> DataFrame:
+    """Page-conversion task over its audience."""
     task_id = task_id if task_id is not None else first_task_of_type(spark, root, "page_flow")
-    return run_page_conversion_task(spark, root, task_id, work_dir(spark, "page_task"))
-
-
-def run_hot_products_task(spark: SparkSession, root: str, task_id: int, out_dir: str) -> DataFrame:
-    """Hot-products task: top three products per area within the task's time range."""
-    params = task_params(spark, root, task_id)
-    kept = bh.filter_time_bounds(actions(spark, root), params.get("start_time"),
-                                 params.get("end_time"))
-    top = bh.area_top_products(kept, read_table(spark, root, "city_info"),
-                               read_table(spark, root, "products"))
-    out = top.select(F.lit(task_id).alias("task_id"), "*")
-    path = os.path.join(out_dir, "area_top3_product")
-    sinks.overwrite_parquet(out, path)
-    return spark.read.parquet(path)
+    flow = task_params(spark, root, task_id).get("page_flow")
+    return write_page_conversion(audience_actions(spark, root, task_id), task_id, flow, work_dir(spark, "page_task"))
 
 
 def task_hot_products_report(spark: SparkSession, root: str,
                              task_id: int | None = None) -> DataFrame:
+    """Hot-products task within its time range; its other parameters don't filter."""
     task_id = task_id if task_id is not None else first_task_of_type(spark, root, "hot_goods")
-    return run_hot_products_task(spark, root, task_id, work_dir(spark, "hot_task"))
+    kept = actions(spark, root).where(bh.time_condition(task_params(spark, root, task_id)))
+    return write_hot_products(kept, read_table(spark, root, "city_info"), read_table(spark, root, "products"), task_id,
+                              work_dir(spark, "hot_task"))
+
+
+TASK_TYPES = ("session", "page_flow", "hot_goods")
+
+
+def run_analysis_tasks(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Run all stored analysis tasks; each writes its results to ``out_dir/task=<id>``.
+
+    The action log is read once: every action is filed under the tasks that it matches,
+    and each analysis then reads its own share. The task table is small and read on the
+    driver. Returns matching actions, sessions and users of every task.
+    """
+    rows = read_table(spark, root, "analysis_tasks").where(F.col("task_type").isin(*TASK_TYPES)).select(
+        "task_id", "task_type", "task_param").orderBy("task_id").collect()
+    params = {r.task_id: json.loads(r.task_param or "{}") for r in rows}
+    bounds = {r.task_id: {k: v for k, v in params[r.task_id].items() if r.task_type != "hot_goods" or k.endswith("_time")}
+              for r in rows}
+    filed = os.path.join(out_dir, "_actions")
+    matched = bh.matching_tasks(actions(spark, root), read_table(spark, root, "site_users"), bounds)
+    matched.write.partitionBy("task_id").parquet(filed)
+    matched = spark.read.schema(matched.schema).parquet(filed)
+    cities, products = read_table(spark, root, "city_info"), read_table(spark, root, "products")
+    for r in rows:
+        kept, folder = matched.where(F.col("task_id") == r.task_id).drop("task_id"), os.path.join(out_dir, f"task={r.task_id}")
+        if r.task_type == "session":
+            write_session_analysis(kept, r.task_id, folder)
+        elif r.task_type == "page_flow":
+            write_page_conversion(kept, r.task_id, params[r.task_id].get("page_flow"), folder)
+        else:
+            write_hot_products(kept, cities, products, r.task_id, folder)
+    counts = matched.groupBy("task_id").agg(
+        F.count(F.lit(1)).alias("actions"), F.countDistinct("session_id").alias("sessions"), F.countDistinct("user_id").alias("users"))
+    tasks = spark.createDataFrame([(r.task_id, r.task_type) for r in rows], "task_id int, task_type string")
+    return tasks.join(counts, "task_id", "left").fillna(0, ["actions", "sessions", "users"])
+
+
+def analysis_task_run_report(spark: SparkSession, root: str) -> DataFrame:
+    return run_analysis_tasks(spark, root, work_dir(spark, "analysis_tasks"))
+
+
+# --- retention, searches and orders ---------------------------------------------------------
+
+def run_retention_reports(acts: DataFrame, tables: TableSet) -> DataFrame:
+    """Write first visits and returns as ``user_activity`` and what follows from them as ``retention``."""
+    days = staged(bh.active_days(acts), "active_days")
+    tables.replace(user_activity=bh.visit_flags(days), retention=bh.retention(days))
+    return tables.read("user_activity")
+
+
+def retention_report_run_report(spark: SparkSession, root: str) -> DataFrame:
+    # Copies of an action change no day, so they need not be removed first.
+    ensure_utc(spark)
+    return run_retention_reports(read_table(spark, root, "user_actions"), TableSet(spark, work_dir(spark, "retention")))
+
+
+def search_keyword_outcomes_report(spark: SparkSession, root: str) -> DataFrame:
+    return bh.search_outcomes(actions(spark, root))
+
+
+def unpaid_orders_report(spark: SparkSession, root: str) -> DataFrame:
+    return bh.unpaid_orders(actions(spark, root), read_table(spark, root, "products"))
 
 
 # --- DuckDB statements ---------------------------------------------------------------------
@@ -527,3 +583,40 @@ TASK_HOT_PRODUCTS_SQL = AREA_TOP_PRODUCTS_SQL.replace(
 ),""").replace(
     "SELECT t.area, l.area_level,",
     "SELECT (SELECT task_id FROM task) AS task_id, t.area, l.area_level,")
+
+RETENTION_REPORT_RUN_SQL = """
+WITH days AS (SELECT DISTINCT action_time::DATE AS day, user_id FROM user_actions)
+SELECT day, user_id::VARCHAR AS uid, (day > min(day) OVER (PARTITION BY user_id))::INT AS flag FROM days
+"""
+
+SEARCH_KEYWORD_OUTCOMES_SQL = ACTIONS_SQL_CTE + r"""
+, typed AS (
+  SELECT *, nullif(lower(regexp_replace(search_keyword, '^\s+|\s+$', '', 'g')), '') AS own FROM actions
+), credited AS (
+  SELECT *, last_value(own IGNORE NULLS) OVER (PARTITION BY session_id ORDER BY action_time, action_id
+                                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS keyword
+  FROM typed
+)
+SELECT keyword, count(own) AS searches,
+       count(*) FILTER (WHERE own IS NULL AND click_product_id <> 0) AS clicks,
+       count(*) FILTER (WHERE own IS NULL AND regexp_matches(order_product_ids, '[^,\s]')) AS orders,
+       count(*) FILTER (WHERE own IS NULL AND regexp_matches(pay_product_ids, '[^,\s]')) AS payments
+FROM credited WHERE keyword IS NOT NULL GROUP BY keyword
+"""
+
+UNPAID_ORDERS_SQL = ACTIONS_SQL_CTE + """
+, listed AS (
+  SELECT user_id, action_time, action_id, unnest(string_split(order_product_ids, ',')) AS id, false AS paid FROM actions
+  UNION ALL
+  SELECT user_id, action_time, action_id, unnest(string_split(pay_product_ids, ',')), true FROM actions
+), events AS (
+  SELECT DISTINCT user_id, action_time, action_id, TRY_CAST(trim(id) AS BIGINT) AS product_id, paid FROM listed
+  WHERE TRY_CAST(trim(id) AS BIGINT) IS NOT NULL
+)
+SELECT o.user_id, o.product_id, count(*) AS open_orders, max(o.action_time) AS last_order_time, any_value(p.product_name) AS product_name
+FROM events o LEFT JOIN products p USING (product_id)
+WHERE NOT o.paid AND NOT EXISTS (
+  SELECT 1 FROM events e WHERE e.paid AND e.user_id = o.user_id AND e.product_id = o.product_id
+  AND (e.action_time, e.action_id) >= (o.action_time, o.action_id))
+GROUP BY o.user_id, o.product_id
+"""

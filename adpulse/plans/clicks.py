@@ -18,9 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.operators import clicks as ck
-from adpulse.session import ensure_utc, work_dir
+from adpulse.operators.attribution import attributed_payments
+from adpulse.session import ensure_utc, staged, work_dir
 from adpulse.sources import sinks
-from adpulse.sources.clicks import CLICK_COLUMNS, parse_click_records
+from adpulse.sources.clicks import CLICK_COLUMNS, parse_click_records, utc_minute
+from adpulse.sources.table_set import TableSet
 from adpulse.sources.tables import read_table
 
 OUT_COLUMNS = [c for c in CLICK_COLUMNS if c != "arrival_ts"]
@@ -171,24 +173,22 @@ def read_blacklist_snapshot_report(spark: SparkSession, root: str) -> DataFrame:
     return blocked_users(spark, root).distinct()
 
 
-def run_merge_blacklist(spark: SparkSession, clicks_df: DataFrame, store: str,
-                        threshold: int = ck.FRAUD_THRESHOLD) -> DataFrame:
-    """Add new click-fraud users to the blacklist store at ``store``, one row per user."""
+def run_merge_blacklist(clicks_df: DataFrame, stores: TableSet, threshold: int = ck.FRAUD_THRESHOLD) -> DataFrame:
+    """Add new click-fraud users to the store ``blacklist``, one row per user."""
     offenders = ck.fraud_users(ck.user_ad_daily_clicks(clicks_df), threshold)
-    merged = sinks.insert_absent(spark.read.parquet(store), offenders, ["user_id"])
-    return sinks.replace_parquet(spark, merged, store)
+    stores.replace(blacklist=sinks.insert_absent(stores.read("blacklist"), offenders, ["user_id"]))
+    return stores.read("blacklist")
 
 
-def _seed_store(spark: SparkSession, df: DataFrame, name: str) -> str:
-    """Copy a stored table into a fresh writable store folder."""
-    path = os.path.join(work_dir(spark, "stores"), name)
-    sinks.overwrite_parquet(df, path)
-    return path
+def _seeded(spark: SparkSession, **tables: DataFrame) -> TableSet:
+    """A fresh writable copy of stored tables."""
+    stores = TableSet(spark, work_dir(spark, "stores"))
+    stores.replace(**tables)
+    return stores
 
 
 def merge_blacklist_report(spark: SparkSession, root: str) -> DataFrame:
-    store = _seed_store(spark, blocked_users(spark, root), "blacklist")
-    return run_merge_blacklist(spark, clicks(spark, root), store)
+    return run_merge_blacklist(clicks(spark, root), _seeded(spark, blacklist=blocked_users(spark, root)))
 
 
 def daily_user_totals(clicks_df: DataFrame) -> DataFrame:
@@ -197,37 +197,91 @@ def daily_user_totals(clicks_df: DataFrame) -> DataFrame:
         F.date_format("day", "yyyy-MM-dd").alias("date"), "user_id", "ad_id", "click_count")
 
 
-def run_upsert_user_click_totals(spark: SparkSession, totals: DataFrame, store: str) -> DataFrame:
-    """Merge totals into the user click store: new counts replace stored ones per key."""
-    stored = spark.read.parquet(store).withColumn("click_count",
-                                                  F.col("click_count").cast("bigint"))
-    merged = sinks.upsert(stored, totals, ["date", "user_id", "ad_id"])
-    return sinks.replace_parquet(spark, merged, store)
+def run_upsert_user_click_totals(totals: DataFrame, stores: TableSet) -> DataFrame:
+    """Merge totals into the store ``user_click_store``: new counts replace stored ones per key."""
+    stored = stores.read("user_click_store").withColumn("click_count", F.col("click_count").cast("bigint"))
+    stores.replace(user_click_store=sinks.upsert(stored, totals, ["date", "user_id", "ad_id"]))
+    return stores.read("user_click_store")
 
 
 def upsert_user_click_totals_report(spark: SparkSession, root: str) -> DataFrame:
-    store = _seed_store(spark, read_table(spark, root, "user_click_store"), "user_click_store")
-    return run_upsert_user_click_totals(spark, daily_user_totals(clicks(spark, root)), store)
+    stores = _seeded(spark, user_click_store=read_table(spark, root, "user_click_store"))
+    return run_upsert_user_click_totals(daily_user_totals(clicks(spark, root)), stores)
 
 
-def province_top3_rows(kept: DataFrame, n: int = 3) -> DataFrame:
-    """Top ads per (day as yyyyMMdd, province), shaped like the top-3 store."""
-    counts = ck.province_ad_daily_clicks(ck.geo_ad_daily_clicks(kept))
-    return ck.province_top_ads(counts, n).select(
+def province_top3_rows(geo: DataFrame, n: int = 3) -> DataFrame:
+    """Top ads per (day as yyyyMMdd, province) of daily geo counts, shaped like the top-3 store."""
+    return ck.province_top_ads(ck.province_ad_daily_clicks(geo), n).select(
         F.date_format("day", "yyyyMMdd").alias("date"), "province", "ad_id", "click_count")
 
 
-def run_refresh_top3_store(spark: SparkSession, fresh: DataFrame, store: str) -> DataFrame:
-    """Replace each (date, province) group of the store that has a new ranking."""
-    stored = spark.read.parquet(store).withColumn("click_count",
-                                                  F.col("click_count").cast("bigint"))
-    merged = sinks.replace_groups(stored, fresh, ["date", "province"])
-    return sinks.replace_parquet(spark, merged, store)
+def run_refresh_top3_store(fresh: DataFrame, stores: TableSet) -> DataFrame:
+    """Replace each (date, province) group of the store ``top3_store`` that has a new ranking."""
+    stored = stores.read("top3_store").withColumn("click_count", F.col("click_count").cast("bigint"))
+    stores.replace(top3_store=sinks.replace_groups(stored, fresh, ["date", "province"]))
+    return stores.read("top3_store")
 
 
 def refresh_province_top3_store_report(spark: SparkSession, root: str) -> DataFrame:
-    store = _seed_store(spark, read_table(spark, root, "top3_store"), "top3_store")
-    return run_refresh_top3_store(spark, province_top3_rows(kept_clicks(spark, root)), store)
+    stores = _seeded(spark, top3_store=read_table(spark, root, "top3_store"))
+    return run_refresh_top3_store(province_top3_rows(ck.geo_ad_daily_clicks(kept_clicks(spark, root))), stores)
+
+
+def run_restate_click_reports(clicks_df: DataFrame, stores: TableSet, threshold: int = ck.FRAUD_THRESHOLD) -> DataFrame:
+    """Rebuild the click reports without any click of a fraud user, and return the geo totals.
+
+    Fraud users are those in the store ``blacklist`` and those over the threshold anywhere
+    in the log; all their clicks go, also those made before. The new blacklist, geo totals
+    (with the clicks removed), top ads and minute trend replace the old ones at once. The
+    log is read twice: to find the users, and for minute counts that all reports follow from.
+    """
+    offenders = ck.fraud_users(ck.user_ad_daily_clicks(clicks_df), threshold)
+    blacklist = staged(sinks.insert_absent(stores.read("blacklist"), offenders, ["user_id"]), "restated")
+    marked = clicks_df.join(blacklist.select("user_id", F.lit(1).alias("_fraud")), "user_id", "left")
+    counts = staged(marked.groupBy(utc_minute(F.col("epoch_ms")).alias("minute_start"), "day", "province", "city", "ad_id").agg(
+        F.count_if(F.col("_fraud").isNull()).alias("click_count"), F.count("_fraud").alias("removed_clicks")), "restated")
+    geo = counts.groupBy("day", "province", "city", "ad_id").agg(
+        F.sum("click_count").alias("click_count"), F.sum("removed_clicks").alias("removed_clicks"))
+    left = counts.where("click_count > 0")
+    stores.replace(
+        blacklist=blacklist, geo_totals=geo, top3_store=province_top3_rows(left),
+        ad_trend=left.groupBy("minute_start", "ad_id").agg(F.sum("click_count").alias("click_count")))
+    return stores.read("geo_totals")
+
+
+def restate_click_reports_report(spark: SparkSession, root: str) -> DataFrame:
+    return run_restate_click_reports(clicks(spark, root), _seeded(spark, blacklist=blocked_users(spark, root)))
+
+
+def audited_user_click_store(clicks_df: DataFrame, store: DataFrame) -> DataFrame:
+    """Keys of the user click store that are missing, surplus, repeated or hold a wrong count.
+
+    Log and store meet in one aggregate. Stored rows of days without any click in the log
+    are not judged.
+    """
+    key = ["date", "user_id", "ad_id"]
+    logged = clicks_df.select(F.date_format("day", "yyyy-MM-dd").alias("date"), "user_id", "ad_id",
+                              F.lit(0).alias("stored"), F.lit(0).cast("bigint").alias("click_count"), F.lit(1).alias("logged"))
+    both = logged.unionByName(store.select(*key, F.lit(1).alias("stored"), F.col("click_count").cast("bigint").alias("click_count"),
+                                           F.lit(0).alias("logged")))
+    totals = both.groupBy(*key).agg(F.sum("stored").alias("stored_rows"), F.sum("click_count").alias("stored_count"),
+                                    F.sum("logged").alias("log_count"))
+    wrong = totals.where("not (stored_rows = 1 and stored_count = log_count)")
+    return wrong.join(totals.where("log_count > 0").select("date").distinct(), "date", "left_semi")
+
+
+def audit_user_click_store_report(spark: SparkSession, root: str) -> DataFrame:
+    return audited_user_click_store(clicks(spark, root), read_table(spark, root, "user_click_store"))
+
+
+def ad_payment_attribution_report(spark: SparkSession, root: str) -> DataFrame:
+    """Payments credited to the ad that their user clicked last before; those without any stand under a null ad."""
+    return attributed_payments(kept_clicks(spark, root), read_table(spark, root, "user_actions"))
+
+
+def ad_audience_report(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks and users of each ad by age, sex, profession and city of the users."""
+    return ck.audience(kept_clicks(spark, root), read_table(spark, root, "site_users"))
 
 
 # --- DuckDB statements ------------------------------------------------------------------
@@ -395,3 +449,55 @@ AD_STAT_ROWS_SQL = CLICKS_SQL_CTE + """
 SELECT strftime(day, '%Y%m%d') AS date, province, city, ad_id, count(*) AS click_count
 FROM kept GROUP BY ALL
 """
+
+RESTATE_CLICK_REPORTS_SQL = CLICKS_SQL_CTE + """
+, fraud AS (
+  SELECT user_id FROM blocked_users
+  UNION SELECT user_id FROM clicks GROUP BY day, user_id, ad_id HAVING count(*) > 100
+)
+SELECT day, province, city, ad_id, count(*) FILTER (WHERE f.user_id IS NULL) AS click_count,
+       count(f.user_id) AS removed_clicks
+FROM clicks LEFT JOIN fraud f USING (user_id) GROUP BY day, province, city, ad_id
+"""
+
+AUDIT_USER_CLICK_STORE_SQL = CLICKS_SQL_CTE + """
+, logged AS (
+  SELECT strftime(day, '%Y-%m-%d') AS date, user_id, ad_id, count(*) AS log_count FROM clicks GROUP BY ALL
+), stored AS (
+  SELECT date, user_id, ad_id, count(*) AS stored_rows, sum(click_count)::BIGINT AS stored_count
+  FROM user_click_store WHERE date IN (SELECT date FROM logged) GROUP BY ALL
+)
+SELECT date, user_id, ad_id, coalesce(stored_rows, 0) AS stored_rows, coalesce(stored_count, 0) AS stored_count,
+       coalesce(log_count, 0) AS log_count
+FROM logged FULL JOIN stored USING (date, user_id, ad_id)
+WHERE stored_rows IS DISTINCT FROM 1 OR stored_count IS DISTINCT FROM log_count
+"""
+
+AD_PAYMENT_ATTRIBUTION_SQL = CLICKS_SQL_CTE + r"""
+, payments AS (
+  SELECT DISTINCT action_id, user_id, action_time FROM user_actions
+  WHERE regexp_matches(pay_product_ids, '[^,\s]')
+), choices AS (
+  SELECT user_id, click_ts, min(ad_id) AS ad_id FROM kept GROUP BY ALL
+), credited AS (
+  SELECT p.user_id, c.ad_id FROM payments p ASOF LEFT JOIN choices c
+  ON p.user_id = c.user_id AND p.action_time >= c.click_ts
+), clicked AS (SELECT ad_id, count(*) AS clicks FROM kept GROUP BY ad_id UNION ALL SELECT NULL, 0)
+SELECT k.ad_id, k.clicks, count(c.user_id) AS payments, count(DISTINCT c.user_id) AS payers
+FROM clicked k LEFT JOIN credited c ON k.ad_id IS NOT DISTINCT FROM c.ad_id GROUP BY k.ad_id, k.clicks
+"""
+
+AD_AUDIENCE_SQL = CLICKS_SQL_CTE + r"""
+, told AS (
+  SELECT k.ad_id, k.user_id, u.age::VARCHAR AS age, u.sex, u.professional, u.city AS home
+  FROM kept k LEFT JOIN site_users u USING (user_id)
+), split4 AS (
+  SELECT ad_id, user_id, 'age' AS attribute, age AS value FROM told
+  UNION ALL SELECT ad_id, user_id, 'sex', sex FROM told
+  UNION ALL SELECT ad_id, user_id, 'professional', professional FROM told
+  UNION ALL SELECT ad_id, user_id, 'city', home FROM told
+)
+SELECT ad_id, attribute, nullif(regexp_replace(value, '^\s+|\s+$', '', 'g'), '') AS value, count(*) AS clicks,
+       count(DISTINCT user_id) AS users
+FROM split4 GROUP BY ALL
+"""

@@ -24,6 +24,7 @@ from adpulse.operators import funnel as fn
 from adpulse.session import ensure_utc, work_dir
 from adpulse.sources import sinks
 from adpulse.sources.adlog import AD_LOG_COLUMNS, parse_ad_log, read_log_text
+from adpulse.sources.table_set import TableSet
 from adpulse.sources.tables import read_table
 
 AD_LOG_TABLE = "ad_log_lines"
@@ -37,28 +38,23 @@ def ad_log(spark: SparkSession, root: str, keep_line: bool = False) -> DataFrame
 
 # --- staging ---------------------------------------------------------------------
 
-def stage_ad_log(lines: DataFrame, dst: str, quarantine: str | None = None,
-                 strict: bool = False) -> None:
-    """Write the typed log to ``dst`` (replacing it) and bad lines to ``quarantine``.
+def stage_ad_log(lines: DataFrame, tables: TableSet, strict: bool = False) -> None:
+    """Write the typed log as table ``ad_log`` and bad lines as ``ad_log_rejects``.
 
-    With ``strict`` the job fails on the first bad line and leaves ``dst`` as it was.
-    The quarantine pass re-reads the lines rather than caching the parsed log,
-    which keeps executor memory flat at any input size.
+    Both replace their last versions at once, when both are written: a run that fails
+    leaves them as they were. With ``strict`` the job fails on the first bad line. The
+    rejects pass re-reads the lines rather than caching the parsed log, which keeps
+    executor memory flat at any input size.
     """
     parsed = parse_ad_log(lines, strict=strict)
-    if strict:
-        # A bad line must not cost the table that is there.
-        sinks.replace_parquet(lines.sparkSession, parsed.valid, dst)
-        return
-    sinks.overwrite_parquet(parsed.valid, dst)
-    if quarantine:
-        sinks.overwrite_parquet(parsed.rejects, quarantine)
+    tables.replace(ad_log=parsed.valid, ad_log_rejects=parsed.rejects)
 
 
-def stage_text_log(spark: SparkSession, src: str | list[str], dst: str,
-                   quarantine: str | None = None, strict: bool = False) -> None:
-    """Stage raw text log files (one record per line) as typed Parquet."""
-    stage_ad_log(read_log_text(spark, src), dst, quarantine, strict)
+def stage_text_log(spark: SparkSession, src: str | list[str], dst: str, strict: bool = False) -> TableSet:
+    """Stage raw text log files (one record per line) as typed tables below ``dst``."""
+    tables = TableSet(spark, dst)
+    stage_ad_log(read_log_text(spark, src), tables, strict)
+    return tables
 
 
 def read_staged_log(spark: SparkSession, path: str) -> DataFrame:
@@ -71,10 +67,9 @@ def read_staged_log(spark: SparkSession, path: str) -> DataFrame:
 
 def ad_log_etl_report(spark: SparkSession, root: str) -> DataFrame:
     """Stage the raw log into a fresh work folder and return the staged table."""
-    out = work_dir(spark, "ad_log_etl")
-    dst, quarantine = os.path.join(out, "ad_log"), os.path.join(out, "rejects")
-    stage_ad_log(read_table(spark, root, AD_LOG_TABLE), dst, quarantine)
-    return spark.read.parquet(dst).select(*AD_LOG_COLUMNS)
+    tables = TableSet(spark, work_dir(spark, "ad_log_etl"))
+    stage_ad_log(read_table(spark, root, AD_LOG_TABLE), tables)
+    return tables.read("ad_log").select(*AD_LOG_COLUMNS)
 
 
 def staged_all_funnels_report(spark: SparkSession, root: str) -> DataFrame:
@@ -83,10 +78,9 @@ def staged_all_funnels_report(spark: SparkSession, root: str) -> DataFrame:
     This is the read path of the batch job: the staged Parquet is typed, so the
     suite's scan reads only the seven dimension and ten measure columns.
     """
-    out = work_dir(spark, "staged_funnels")
-    dst = os.path.join(out, "ad_log")
-    stage_ad_log(read_table(spark, root, AD_LOG_TABLE), dst)
-    return fn.all_funnels(read_staged_log(spark, dst))
+    tables = TableSet(spark, work_dir(spark, "staged_funnels"))
+    stage_ad_log(read_table(spark, root, AD_LOG_TABLE), tables)
+    return fn.all_funnels(read_staged_log(spark, tables.path("ad_log")))
 
 
 def ad_log_rejects_report(spark: SparkSession, root: str) -> DataFrame:
@@ -162,6 +156,26 @@ def run_city_counts(spark: SparkSession, log: DataFrame, table: str) -> DataFram
     return counts
 
 
+def city_count_history_report(spark: SparkSession, root: str, runs: int = 2) -> DataFrame:
+    """The city count table after ``runs`` runs over the whole log, each adding its rows."""
+    table = os.path.join(work_dir(spark, "city_counts"), "city_count")
+    for _ in range(runs):
+        run_city_counts(spark, ad_log(spark, root), table)
+    return spark.read.parquet(table).select("province", "city", "ct")
+
+
+def repeated_line_audit_report(spark: SparkSession, root: str) -> DataFrame:
+    """Valid lines, charged lines and how many of each are verbatim repeats, per province and city."""
+    lines = ad_log(spark, root, keep_line=True)
+    charged = (F.col("is_effective") == 1) & (F.col("is_billing") == 1) & (F.col("is_win") == 1)
+    # Equal lines are counted before they are sent on, so a line that is repeated very often makes no large group.
+    different = lines.withColumn("_charged", charged.cast("int")).groupBy("line", "province", "city", "_charged").agg(
+        F.count(F.lit(1)).alias("n"))
+    return different.groupBy("province", "city").agg(
+        F.sum("n").alias("lines"), F.sum(F.col("n") - 1).alias("repeats"), F.sum(F.col("n") * F.col("_charged")).alias("charged"),
+        F.sum((F.col("n") - 1) * F.col("_charged")).alias("charged_repeats"))
+
+
 def city_counts_report(spark: SparkSession, root: str) -> DataFrame:
     """City counts, appended to a fresh city count table and read back."""
     table = os.path.join(work_dir(spark, "city_counts"), "city_count")
@@ -242,8 +256,9 @@ def run_batch_reports(spark: SparkSession, lines: DataFrame, out_dir: str) -> Da
     Steps run one after another; an exception in one step stops the rest.
     Returns one row per finished step with its output folder and row count.
     """
-    staged = os.path.join(out_dir, "ad_log")
-    stage_ad_log(lines, staged, os.path.join(out_dir, "ad_log_rejects"))
+    tables = TableSet(spark, out_dir)
+    stage_ad_log(lines, tables)
+    staged = tables.path("ad_log")
     log = read_staged_log(spark, staged)
     done = [("stage", staged)]
 
@@ -466,3 +481,19 @@ SELECT user_id,
             coalesce(sex, 'null')) AS line
 FROM site_users
 """
+
+CITY_COUNT_HISTORY_SQL = AD_LOG_SQL_CTE + """
+, counts AS (SELECT province, city, count(*) AS ct FROM ad_log GROUP BY ALL)
+SELECT * FROM counts UNION ALL SELECT * FROM counts
+"""
+
+REPEATED_LINE_AUDIT_SQL = AD_LOG_SQL_CTE + """
+, numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY line) > 1 AS again,
+         is_effective = 1 AND is_billing = 1 AND is_win = 1 AS paid
+  FROM ad_log
+)
+SELECT province, city, count(*) AS lines, count(*) FILTER (WHERE again) AS repeats,
+       count(*) FILTER (WHERE paid) AS charged, count(*) FILTER (WHERE paid AND again) AS charged_repeats
+FROM numbered GROUP BY province, city
+"""

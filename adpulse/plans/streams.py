@@ -24,21 +24,25 @@ from adpulse.session import ensure_utc, work_dir
 from adpulse.sources import sinks
 from adpulse.sources.clicks import parse_columns
 from adpulse.sources.tables import read_table
-from adpulse.streaming.click_job import ClickJob, ClickJobConfig, file_click_source
+from adpulse.streaming.user_totals import WatermarkedUserTotals
+from adpulse.streaming.click_job import RESULTS, ClickJob, ClickJobConfig, file_click_source
 
 KEPT_COLUMNS = ["kafka_partition", "kafka_offset", "click_ts", "province", "city", "user_id",
                 "ad_id"]
 
 
 def run_click_job(spark: SparkSession, root: str, source_dir: str | None = None,
-                  glob: str | None = "click_messages.parquet", keep_clicks: bool = False,
+                  glob: str | None = "click_messages.parquet", results: tuple[str, ...] = RESULTS,
                   job_dir: str | None = None, max_files_per_trigger: int | None = None
                   ) -> ClickJob:
-    """Run the click job over the files in ``source_dir`` (default: the table folder)."""
+    """Run the click job over the files in ``source_dir`` (default: the table folder).
+
+    Only the tables named in ``results`` are kept up to date besides the blacklist.
+    """
     ensure_utc(spark)
     job_dir = job_dir or work_dir(spark, "click_job")
     job = ClickJob(spark, ClickJobConfig(store_root=os.path.join(job_dir, "tables"),
-                                         keep_clicks=keep_clicks))
+                                         results=results))
     job.seed(read_table(spark, root, "blocked_users"), read_table(spark, root, "user_click_store"),
              read_table(spark, root, "top3_store"))
     source = file_click_source(spark, source_dir or root, glob=glob,
@@ -53,35 +57,35 @@ def click_stream_job_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_user_ad_clicks_report(spark: SparkSession, root: str) -> DataFrame:
-    return run_click_job(spark, root).table("user_click_store").select(
+    return run_click_job(spark, root, results=("user_click_store",)).table("user_click_store").select(
         "date", "user_id", "ad_id", "click_count")
 
 
 def stream_blacklist_report(spark: SparkSession, root: str) -> DataFrame:
-    return run_click_job(spark, root).table("blacklist").select("user_id")
+    return run_click_job(spark, root, results=()).table("blacklist").select("user_id")
 
 
 def stream_exclude_blacklisted_report(spark: SparkSession, root: str) -> DataFrame:
-    return run_click_job(spark, root, keep_clicks=True).kept_clicks().select(*KEPT_COLUMNS)
+    return run_click_job(spark, root, results=()).kept_clicks().select(*KEPT_COLUMNS)
 
 
 def stream_geo_ad_clicks_report(spark: SparkSession, root: str) -> DataFrame:
-    return run_click_job(spark, root).table("geo_totals").select(
+    return run_click_job(spark, root, results=("geo_totals",)).table("geo_totals").select(
         "day", "province", "city", "ad_id", "click_count")
 
 
 def stream_province_top_ads_report(spark: SparkSession, root: str) -> DataFrame:
-    return run_click_job(spark, root).table("top3_store").select(
+    return run_click_job(spark, root, results=("top3_store",)).table("top3_store").select(
         "date", "province", "ad_id", "click_count")
 
 
 def stream_click_trend_report(spark: SparkSession, root: str) -> DataFrame:
-    return run_click_job(spark, root).table("minute_totals").select(
+    return run_click_job(spark, root, results=("minute_totals",)).table("minute_totals").select(
         "minute_start", "ad_id", "click_count")
 
 
 def stream_sliding_clicks_report(spark: SparkSession, root: str) -> DataFrame:
-    return run_click_job(spark, root).table("sliding_totals").select(
+    return run_click_job(spark, root, results=("sliding_totals",)).table("sliding_totals").select(
         "window_start", "minute_start", "ad_id", "click_count")
 
 
@@ -130,6 +134,40 @@ def stream_clicks_watermarked_report(spark: SparkSession, root: str) -> DataFram
     return spark.read.parquet(out)
 
 
+def stream_user_ad_clicks_watermarked_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily user totals of the streamed click table under a watermark of one day."""
+    ensure_utc(spark)
+    job_dir = work_dir(spark, "user_totals")
+    job = WatermarkedUserTotals(spark, os.path.join(job_dir, "tables"))
+    job.start(file_click_source(spark, root, glob="click_messages.parquet"),
+              os.path.join(job_dir, "checkpoint")).awaitTermination()
+    return job.totals()
+
+
+def resume_click_stream_report(spark: SparkSession, root: str, phases: int = 4) -> DataFrame:
+    """Geo totals of a click job that is stopped and restarted from its checkpoint between phases.
+
+    The click table is released into the topic folder in ``phases`` spans of arrival time;
+    after each, the job runs to the end of what is there. The last batch is retried once.
+    """
+    ensure_utc(spark)
+    base = work_dir(spark, "resume_click_stream")
+    topic = os.path.join(base, "topic")
+    messages = read_table(spark, root, "click_messages")
+    arrival = F.unix_micros("arrival_ts")
+    first, last = messages.agg(F.min(arrival), F.max(arrival)).first()
+    if first is None:
+        return run_click_job(spark, root, results=("geo_totals",)).table("geo_totals")
+    span = (last - first) // phases + 1
+    for phase in range(phases):
+        part = messages.where(F.floor((arrival - first) / span) == phase)
+        part.write.mode("append").parquet(topic)
+        job = run_click_job(spark, root, source_dir=topic, glob=None, job_dir=base, results=("geo_totals",))
+    # Batch b writes version b + 1.
+    job.process_batch(part, job.tables.latest_version("geo_totals") - 1)
+    return job.table("geo_totals")
+
+
 # --- DuckDB statements --------------------------------------------------------------------
 
 BAN_SQL_CTE = CLICKS_SQL_CTE + """
@@ -202,3 +240,17 @@ STREAM_SLIDING_CLICKS_SQL = BAN_SQL_CTE + """
 )
 SELECT window_start, minute_start, ad_id, count(*) AS click_count FROM expanded GROUP BY ALL
 """
+
+STREAM_USER_AD_CLICKS_WATERMARKED_SQL = CLICKS_SQL_CTE + """
+, hours AS (
+  SELECT date_trunc('hour', arrival_ts) AS hour, max(epoch_ms) AS latest FROM clicks GROUP BY hour
+), marks AS (
+  SELECT hour, max(latest) OVER (ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 86400000 AS mark
+  FROM hours
+)
+SELECT day, user_id, ad_id, count(*) AS click_count,
+       epoch_ms(day + INTERVAL 1 DAY) <= (SELECT max(latest) - 86400000 FROM hours) AS closed
+FROM clicks JOIN marks ON hour = date_trunc('hour', arrival_ts)
+WHERE mark IS NULL OR epoch_ms(day + INTERVAL 1 DAY) > mark
+GROUP BY day, user_id, ad_id
+"""

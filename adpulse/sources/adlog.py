@@ -40,6 +40,8 @@ TEXT_FIELDS = {
     26: "carrier_id",
 }
 MIN_FIELDS = 43
+#: Comma-separated integers with white space around them.
+INTEGERS = r"^\s*[+-]?[0-9]+\s*(,\s*[+-]?[0-9]+\s*)*$"
 
 # Column order of the typed log.
 AD_LOG_COLUMNS = [
@@ -68,7 +70,8 @@ def _typed_line(value: Column) -> Column:
     """Struct of one raw line: 14 typed fields, field count, reject reason and the line."""
     parts = F.split(value, ",", -1)
     ints = {name: F.trim(F.get(parts, pos)).try_cast("int") for pos, name in INT_FIELDS.items()}
-    any_bad_int = F.lit(False)
+    # Casts accept control characters around a number, so the characters are tested too: once for all fields.
+    any_bad_int = ~F.concat_ws(",", *[F.get(parts, pos) for pos in INT_FIELDS]).rlike(INTEGERS)
     for expr in ints.values():
         any_bad_int = any_bad_int | expr.isNull()
     n_fields = F.size(parts)

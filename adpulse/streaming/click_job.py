@@ -3,29 +3,30 @@
 One Structured Streaming query reads the click topic and hands every
 micro-batch to :meth:`ClickJob.process_batch`, which
 
-1. parses the records (unparseable ones go to a rejects folder for the batch),
-2. groups clicks into arrival-hour batches and adds them, hour by hour, to the
-   running per-(day, user, ad) totals; a user whose total on some (day, ad)
-   exceeds the threshold is banned from the next arrival hour on,
-3. drops clicks of users banned at their arrival hour (stored blacklist
-   entries ban from the start),
-4. adds kept clicks to the daily geo totals, per-minute trend totals and
-   sliding-window totals, upserts the user totals into the user click store
-   and replaces the top ads of every touched (day, province) group.
-
-Because bans are decided per arrival hour inside the step, the results do not
-depend on how the source cuts micro-batches, as long as arrival hours do not
-go backwards between batches. All tables are versioned by batch id and
-partitioned by day (:mod:`adpulse.streaming.stores`): a batch reads and
-rewrites only the days it touches, a retried batch rewrites the same version,
-and a restart from the checkpoint neither loses nor double-counts clicks. Copies of a record (same partition and offset) are removed by a
-watermarked streaming dedupe on arrival time before the step.
+1. leaves out records that were read before, parses the others (unparseable ones
+   go to the rejects log) and adds the clicks to the click log,
+2. adds them to the totals per (day, user, ad) and arrival hour; a user whose
+   running total on some (day, ad) exceeds the threshold in an hour is banned from
+   the next arrival hour on, and stored blacklist entries ban from the start,
+3. counts the clicks of users not banned at their arrival hour and, where an older
+   hour that came in late has moved a ban forward, takes back the clicks that were
+   counted before,
+4. adds both to the daily geo totals, per-minute trend totals and sliding-window
+   totals, upserts the user click store and ranks the top ads of the touched days.
+
+Results depend on the records alone, not on how the source cuts micro-batches or in
+which order arrival hours come. More clicks can only move a ban to an earlier hour, so
+clicks are taken back but never have to be added later. Tables are versioned by batch id
+and partitioned by day (:mod:`adpulse.streaming.stores`): a batch reads and rewrites only
+the days it touches, a retried batch rewrites the same version, and a restart from the
+checkpoint neither loses nor double-counts clicks.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -35,8 +36,9 @@ from pyspark.sql import types as T
 from adpulse.operators import clicks as ck
 from adpulse.session import ensure_utc
 from adpulse.sources import sinks
-from adpulse.sources.clicks import RECORD_KEY, hour_start, parse_click_records, utc_minute
-from adpulse.streaming.stores import DAY, SEED_VERSION, VersionedTables
+from adpulse.sources.clicks import hour_start, parse_click_records, utc_minute
+from adpulse.streaming.record_runs import RUNS_SCHEMA, unseen_records, with_records
+from adpulse.streaming.stores import DAY, SEED_VERSION, BatchLog, VersionedTables
 
 CLICK_TOPIC_SCHEMA = T.StructType([
     T.StructField("kafka_partition", T.IntegerType()),
@@ -56,11 +58,13 @@ TABLE_SCHEMAS = {
     "blacklist": T.StructType([T.StructField("user_id", T.LongType()),
                                T.StructField("since_hour", T.TimestampType()),
                                T.StructField("stored", T.BooleanType())]),
-    "user_totals": T.StructType([T.StructField("day", T.DateType()),
-                                 T.StructField("user_id", T.LongType()),
-                                 T.StructField("ad_id", T.LongType()),
-                                 T.StructField("click_count", T.LongType()),
-                                 T.StructField(DAY, T.DateType())]),
+    "record_runs": RUNS_SCHEMA,
+    "hourly_totals": T.StructType([T.StructField("day", T.DateType()),
+                                   T.StructField("user_id", T.LongType()),
+                                   T.StructField("ad_id", T.LongType()),
+                                   T.StructField("hour", T.TimestampType()),
+                                   T.StructField("click_count", T.LongType()),
+                                   T.StructField(DAY, T.DateType())]),
     "geo_totals": T.StructType([T.StructField("day", T.DateType()),
                                 T.StructField("province", T.StringType()),
                                 T.StructField("city", T.StringType()),
@@ -88,6 +92,23 @@ TABLE_SCHEMAS = {
                                 T.StructField(DAY, T.DateType())]),
 }
 
+# The ranked ads before the job; groups without kept clicks stay as they are there.
+TABLE_SCHEMAS["top3_seed"] = TABLE_SCHEMAS["top3_store"]
+
+#: Tables that follow from the clicks and bans; a job may keep only some of them.
+RESULTS = ("geo_totals", "minute_totals", "sliding_totals", "top3_store", "user_click_store")
+
+CLICK_LOG_SCHEMA = T.StructType([
+    T.StructField("kafka_partition", T.IntegerType()), T.StructField("kafka_offset", T.LongType()),
+    T.StructField("click_ts", T.TimestampType()), T.StructField("province", T.StringType()),
+    T.StructField("city", T.StringType()), T.StructField("user_id", T.LongType()),
+    T.StructField("ad_id", T.LongType()), T.StructField("arrival_ts", T.TimestampType()),
+    T.StructField("epoch_ms", T.LongType()), T.StructField("day", T.DateType()),
+    T.StructField("hour", T.TimestampType())])
+REJECTS_SCHEMA = T.StructType([
+    T.StructField("kafka_partition", T.IntegerType()), T.StructField("kafka_offset", T.LongType()),
+    T.StructField("value", T.StringType()), T.StructField("reason", T.StringType())])
+
 
 def _text_day(text_col: str, pattern: str):
     return F.try_to_timestamp(F.col(text_col), F.lit(pattern)).cast("date")
@@ -127,6 +148,12 @@ def kafka_click_source(spark: SparkSession, servers: str, topic: str,
                       F.col("value").cast("string").alias("value"))
 
 
+def _at_once(*steps: Callable[[], object]) -> list:
+    """Run steps that don't depend on each other as parallel jobs; their results in order."""
+    with ThreadPoolExecutor(max(1, len(steps))) as pool:
+        return [f.result() for f in [pool.submit(step) for step in steps]]
+
+
 @dataclass
 class ClickJobConfig:
     store_root: str
@@ -134,7 +161,7 @@ class ClickJobConfig:
     top_n: int = 3
     sliding_span: str = "30 seconds"
     sliding_slide: str = "2 seconds"
-    keep_clicks: bool = False
+    results: tuple[str, ...] = RESULTS
 
 
 class ClickJob:
@@ -144,6 +171,8 @@ class ClickJob:
         self.spark = spark
         self.config = config
         self.tables = VersionedTables(spark, config.store_root)
+        self.click_log = BatchLog(self.tables, "clicks", CLICK_LOG_SCHEMA)
+        self.rejects_log = BatchLog(self.tables, "rejects", REJECTS_SCHEMA)
 
     # --- set-up -------------------------------------------------------------------------
 
@@ -168,10 +197,10 @@ class ClickJob:
                  user_click_store.withColumns({
                      "click_count": F.col("click_count").cast("bigint"),
                      DAY: _text_day("date", "yyyy-MM-dd")}))
-        seed_one("top3_store", empty("top3_store") if top3_store is None else
-                 top3_store.withColumns({
-                     "click_count": F.col("click_count").cast("bigint"),
-                     DAY: _text_day("date", "yyyyMMdd")}))
+        ranked = empty("top3_store") if top3_store is None else top3_store.withColumns({
+            "click_count": F.col("click_count").cast("bigint"), DAY: _text_day("date", "yyyyMMdd")})
+        seed_one("top3_seed", ranked)
+        seed_one("top3_store", ranked)
         # The running totals start empty; a table without versions reads as empty.
 
     def _read(self, name: str, at_most: int | None = None, days: list | None = None
@@ -184,124 +213,124 @@ class ClickJob:
         ensure_utc(self.spark)
         if batch.isEmpty():
             return
-        cfg = self.config
         prev, new = batch_id, batch_id + 1
-        parsed = parse_click_records(self._unseen(batch, batch_id))
-        sinks.overwrite_parquet(parsed.rejects,
-                                os.path.join(cfg.store_root, "rejects", f"batch={batch_id}"))
-        clicks = parsed.clicks.withColumns({"hour": hour_start(F.col("arrival_ts")),
-                                            DAY: F.col("day")}).persist()
+        runs = self._read("record_runs", prev)
+        parsed = parse_click_records(unseen_records(batch, runs), dedupe=False)
+        clicks = parsed.clicks.withColumn("hour", hour_start(F.col("arrival_ts"))).persist()
+        changes = None
         try:
             # The click days of one batch: a handful of dates (late clicks included).
             days = [r[0] for r in clicks.select("day").distinct().collect()]
-            blacklist = self._update_blacklist(clicks, days, prev, new)
-            kept = self._kept(clicks, blacklist)
-            if cfg.keep_clicks:
-                sinks.overwrite_parquet(kept.drop("hour", DAY), os.path.join(
-                    cfg.store_root, "kept_clicks", f"batch={batch_id}"))
-            batch_user = ck.user_ad_daily_clicks(clicks).withColumn(DAY, F.col("day"))
-            user_totals = self._add("user_totals", batch_user, USER_KEY, days, prev, new)
-            self._upsert_user_store(user_totals, batch_user, days, prev, new)
-            geo = self._add("geo_totals", ck.geo_ad_daily_clicks(kept).withColumn(
-                DAY, F.col("day")), GEO_KEY, days, prev, new)
-            self._refresh_top3(geo, kept, days, prev, new)
-            self._add("minute_totals", ck.minute_click_counts(kept).withColumn(
-                DAY, F.to_date("minute_start")), MINUTE_KEY, days, prev, new)
-            # A sliding window may start on the day before its click.
-            window_days = sorted(set(days) | {d - dt.timedelta(days=1) for d in days})
-            self._add("sliding_totals", self._sliding_counts(kept), SLIDING_KEY, window_days,
-                      prev, new)
+            counts = clicks.groupBy(*USER_KEY, "hour").agg(F.count(F.lit(1)).alias("click_count"))
+            hourly, *_ = _at_once(
+                lambda: self._add("hourly_totals", counts, [*USER_KEY, "hour"], days, prev, new),
+                lambda: self.rejects_log.append(parsed.rejects, batch_id),
+                lambda: self.click_log.append(clicks, batch_id, sort="hour"),
+                lambda: self.tables.write("record_runs", with_records(runs, batch), new))
+            touched = hourly.join(clicks.select(*USER_KEY).distinct(), USER_KEY, "left_semi")
+            bans, moved = self._update_blacklist(touched, prev, new)
+            changes = self._kept(clicks, bans).withColumn("n", F.lit(1))
+            if moved and batch_id:
+                changes = changes.unionByName(self._taken_back(moved, prev, new)).persist()
+            self._update_results(touched, changes, days, moved and batch_id, prev, new)
         finally:
             clicks.unpersist()
+            if changes is not None:
+                changes.unpersist()
 
-    def _unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Records of the batch that no earlier batch had.
+    def _update_blacklist(self, touched: DataFrame, prev: int, new: int) -> tuple[DataFrame, dt.datetime | None]:
+        """Blacklist after this batch, and the earliest hour of the bans that it set or moved, if any.
 
-        Copies of a record are equal, so they share their arrival hour: only the keys of
-        the hours in this batch are read. A retried batch ignores what it wrote itself.
+        ``touched`` has the totals per arrival hour of all keys with clicks in this batch.
         """
-        path = os.path.join(self.config.store_root, "record_keys")
-        records = batch.withColumn("_hour", F.date_format(hour_start(F.col("arrival_ts")), "yyyyMMddHH"))
-        if batch_id and self.tables.exists(path):
-            hours = [r[0] for r in records.select("_hour").distinct().collect()]
-            seen = self.spark.read.schema("kafka_partition int, kafka_offset bigint, _hour string, _batch bigint") \
-                .parquet(path).where(F.col("_batch") < batch_id).where(F.col("_hour").isin(hours))
-            records = records.join(seen, RECORD_KEY, "left_anti")
-        # Sorted by hour, so that a later read skips the row groups of other hours.
-        records.select(*RECORD_KEY, "_hour").distinct().sortWithinPartitions("_hour").write.mode("overwrite") \
-            .parquet(os.path.join(path, f"_batch={batch_id}"))
-        return records.drop("_hour")
-
-    def _update_blacklist(self, clicks: DataFrame, days: list, prev: int, new: int) -> DataFrame:
-        """Blacklist after this batch: users first over the threshold get their arrival hour."""
-        hourly = clicks.groupBy(*USER_KEY, "hour").agg(F.count(F.lit(1)).alias("n"))
-        before = self._read("user_totals", prev, days).select(
-            *USER_KEY, F.col("click_count").alias("_base"))
-        running = hourly.join(before, USER_KEY, "left").withColumn(
-            "_total",
-            F.coalesce(F.col("_base"), F.lit(0)) + F.sum("n").over(
-                Window.partitionBy(*USER_KEY).orderBy("hour").rowsBetween(
-                    Window.unboundedPreceding, Window.currentRow)))
-        crossed = running.where(F.col("_total") > self.config.threshold).groupBy(
-            "user_id").agg(F.min("hour").alias("since_hour"))
+        total = F.sum("click_count").over(Window.partitionBy(*USER_KEY).orderBy("hour").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow))
+        crossed = touched.withColumn("_total", total).where(F.col("_total") > self.config.threshold) \
+            .groupBy("user_id").agg(F.min("hour").alias("since_hour"))
         stored = self._read("blacklist", prev)
-        merged = stored.unionByName(crossed.withColumn("stored", F.lit(False))).groupBy("user_id").agg(
-            F.min("since_hour").alias("since_hour"), F.max("stored").alias("stored"))
-        self.tables.write("blacklist", merged, new)
-        return self._read("blacklist", new)
+        self.tables.write("blacklist", stored.unionByName(crossed.withColumn("stored", F.lit(False)))
+                          .groupBy("user_id").agg(F.min("since_hour").alias("since_hour"), F.max("stored").alias("stored")),
+                          new)
+        return self._read("blacklist", new), self._moved_bans(prev, new).agg(F.min("since_hour")).first()[0]
+
+    def _moved_bans(self, prev: int, new: int) -> DataFrame:
+        """Bans of users not stored before the job that this batch set or moved to an earlier hour."""
+        before = self._read("blacklist", prev).select("user_id", F.col("since_hour").alias("until_hour"))
+        return self._read("blacklist", new).where("not stored").join(before, "user_id", "left").where(
+            "until_hour is null or since_hour < until_hour").drop("stored")
+
+    def _taken_back(self, since: dt.datetime, prev: int, new: int) -> DataFrame:
+        """Clicks that earlier batches counted and that bans moved by this batch exclude, as -1 each."""
+        counted = self.click_log.read(prev).where(F.col("hour") > F.lit(since))
+        return counted.join(self._moved_bans(prev, new), "user_id").where(
+            "hour > since_hour and (until_hour is null or hour <= until_hour)") \
+            .drop("since_hour", "until_hour").withColumn("n", F.lit(-1))
 
     @staticmethod
     def _kept(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
         """Clicks of users not banned at their arrival hour."""
-        bans = blacklist.select("user_id", F.col("since_hour").alias("_since"),
-                                                  F.col("stored").alias("_stored"))
-        marked = clicks.join(bans, "user_id", "left")
+        bans = blacklist.select("user_id", F.col("since_hour").alias("_since"), F.col("stored").alias("_stored"))
         banned = F.coalesce("_stored", F.lit(False)) | F.coalesce(F.col("_since") < F.col("hour"), F.lit(False))
-        return marked.where(~banned).drop("_since", "_stored")
+        return clicks.join(bans, "user_id", "left").where(~banned).drop("_since", "_stored")
 
-    def _add(self, name: str, delta: DataFrame, key: list[str], days: list, prev: int,
-             new: int) -> DataFrame:
-        """Add batch counts (all within ``days``) to a running-total table.
+    def _add(self, name: str, delta: DataFrame, key: list[str], days: list, prev: int, new: int) -> DataFrame:
+        """Add ``delta`` (all within ``days``) to a table of totals.
 
-        Only the partitions of ``days`` are read and rewritten; returns their new totals.
+        Rows that reach 0 stay with a null count, so that a day never loses its folder. Only the partitions of ``days`` are read and rewritten; returns their new totals.
         """
         columns = TABLE_SCHEMAS[name].fieldNames()
-        before = self._read(name, prev, days)
-        total = before.unionByName(delta.select(*columns)).groupBy(*key, DAY).agg(
-            F.sum("click_count").cast("bigint").alias("click_count"))
+        if DAY not in delta.columns:
+            delta = delta.withColumn(DAY, F.col("day"))
+        total = self._read(name, prev, days).unionByName(delta.select(*columns)).groupBy(*key, DAY).agg(
+            F.nullif(F.sum("click_count").cast("bigint"), F.lit(0)).alias("click_count"))
         self.tables.write(name, total.select(*columns), new)
         return self._read(name, new, days)
 
-    def _upsert_user_store(self, user_totals: DataFrame, batch_user: DataFrame, days: list,
-                           prev: int, new: int) -> None:
+    def _upsert_user_store(self, touched: DataFrame, days: list, prev: int, new: int) -> None:
         """Stream totals of the keys this batch touched replace the stored counts."""
-        touched = user_totals.join(batch_user.select(*USER_KEY), USER_KEY, "left_semi").select(
-            F.date_format("day", "yyyy-MM-dd").alias("date"), "user_id", "ad_id", "click_count",
-            F.col("day").alias(DAY))
-        merged = sinks.upsert(self._read("user_click_store", prev, days), touched,
-                              ["date", "user_id", "ad_id"])
+        totals = touched.groupBy(*USER_KEY).agg(F.sum("click_count").alias("click_count")).select(
+            F.date_format("day", "yyyy-MM-dd").alias("date"), "user_id", "ad_id", "click_count", F.col("day").alias(DAY))
+        merged = sinks.upsert(self._read("user_click_store", prev, days), totals, ["date", "user_id", "ad_id"])
         self.tables.write("user_click_store", merged, new)
 
-    def _refresh_top3(self, geo: DataFrame, kept: DataFrame, days: list, prev: int,
-                      new: int) -> None:
-        """Re-rank every (day, province) group with a kept click in this batch."""
-        touched = kept.select("day", "province").distinct()
-        province = ck.province_ad_daily_clicks(geo.join(touched, ["day", "province"],
-                                                        "left_semi"))
-        top = ck.province_top_ads(province, self.config.top_n).select(
-            F.date_format("day", "yyyyMMdd").alias("date"), "province", "ad_id", "click_count",
-            F.col("day").alias(DAY))
-        merged = sinks.replace_groups(self._read("top3_store", prev, days), top,
-                                      ["date", "province"])
-        self.tables.write("top3_store", merged, new)
-
-    def _sliding_counts(self, kept: DataFrame) -> DataFrame:
-        """Kept clicks per (sliding window of click time, click minute, ad)."""
-        w = F.window("click_ts", self.config.sliding_span, self.config.sliding_slide)
-        return kept.groupBy(w.alias("w"), utc_minute(F.col("epoch_ms")).alias("minute_start"),
-                            "ad_id").agg(F.count(F.lit(1)).alias("click_count")).select(
-            F.col("w.start").alias("window_start"), "minute_start", "ad_id", "click_count",
-            F.to_date(F.col("w.start")).alias(DAY))
+    def _update_results(self, touched: DataFrame, changes: DataFrame, click_days: list, more_days: bool, prev: int,
+                        new: int) -> None:
+        """Bring the wanted result tables up to date.
+
+        ``changes`` holds clicks that count ``n`` (1 or -1), also of other days than
+        ``click_days`` if ``more_days`` says so.
+        """
+        days = [r[0] for r in changes.select("day").distinct().collect()] if more_days else click_days
+        count = F.sum("n").alias("click_count")
+        minute = utc_minute(F.col("epoch_ms")).alias("minute_start")
+
+        def rank_geo():
+            geo = self._add("geo_totals", changes.groupBy(*GEO_KEY).agg(count), GEO_KEY, days, prev, new)
+            if "top3_store" in self.config.results:
+                left = F.col("click_count").isNotNull()
+                columns = [F.date_format("day", "yyyyMMdd").alias("date"), "province", "ad_id", "click_count",
+                           F.col("day").alias(DAY)]
+                top = ck.province_top_ads(ck.province_ad_daily_clicks(geo.where(left)), self.config.top_n).select(columns)
+                ranked = sinks.replace_groups(self._read("top3_seed", SEED_VERSION, days), top, ["date", "province"])
+                self.tables.write("top3_store", ranked.unionByName(geo.where(~left).select(columns)), new)
+
+        def count_minutes():
+            self._add("minute_totals", changes.groupBy(minute, "ad_id").agg(count).withColumn(
+                DAY, F.to_date("minute_start")), MINUTE_KEY, days, prev, new)
+
+        def count_windows():
+            window = F.window("click_ts", self.config.sliding_span, self.config.sliding_slide)
+            counts = changes.groupBy(window.alias("w"), minute, "ad_id").agg(count).select(
+                F.col("w.start").alias("window_start"), "minute_start", "ad_id", "click_count",
+                F.to_date(F.col("w.start")).alias(DAY))
+            # A sliding window may start on the day before its click.
+            self._add("sliding_totals", counts, SLIDING_KEY,
+                      sorted(set(days) | {d - dt.timedelta(days=1) for d in days}), prev, new)
+
+        steps = {"geo_totals": rank_geo, "top3_store": rank_geo, "minute_totals": count_minutes,
+                 "sliding_totals": count_windows,
+                 "user_click_store": lambda: self._upsert_user_store(touched, click_days, prev, new)}
+        _at_once(*{steps[name]: None for name in self.config.results})
 
     # --- running ----------------------------------------------------------------------------
 
@@ -328,7 +357,19 @@ class ClickJob:
     def table(self, name: str) -> DataFrame:
         """The newest version of a table (without its partition column)."""
         df = self._read(name)
-        return df.drop(DAY) if DAY in df.columns else df
+        return df.where("click_count is not null").drop(DAY) if DAY in df.columns else df
+
+    def user_totals(self) -> DataFrame:
+        """Clicks per (day, user, ad), those of banned users included."""
+        return self.table("hourly_totals").groupBy(*USER_KEY).agg(F.sum("click_count").alias("click_count"))
+
+    def _batches(self) -> int:
+        return self.tables.latest_version("record_runs") or 0
 
     def kept_clicks(self) -> DataFrame:
-        return self.spark.read.parquet(os.path.join(self.config.store_root, "kept_clicks"))
+        """All clicks of users not banned at their arrival hour."""
+        return self._kept(self.click_log.read(self._batches()), self.table("blacklist")).drop("hour")
+
+    def rejects(self) -> DataFrame:
+        """Records that could not be parsed, with the reason."""
+        return self.rejects_log.read(self._batches())

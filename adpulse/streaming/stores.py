@@ -52,7 +52,7 @@ class VersionedTables:
         p, fs = self._fs(path)
         return fs.exists(p)
 
-    def _delete(self, path: str) -> None:
+    def delete(self, path: str) -> None:
         p, fs = self._fs(path)
         fs.delete(p, True)
 
@@ -137,7 +137,7 @@ class VersionedTables:
             keep = self.latest_version(name, version - 1)
             for v in old:
                 if v != keep:
-                    self._delete(self.path(name, v))
+                    self.delete(self.path(name, v))
                     self._written[name].discard(v)
             return
         needed = set()
@@ -149,7 +149,76 @@ class VersionedTables:
                 if (v, folder) in needed:
                     remaining += 1
                 else:
-                    self._delete(os.path.join(self.path(name, v), folder))
+                    self.delete(os.path.join(self.path(name, v), folder))
             if remaining == 0:
-                self._delete(self.path(name, v))
+                self.delete(self.path(name, v))
                 self._written[name].discard(v)
+
+
+class BatchLog:
+    """An append-only table that grows batch by batch, in folders that merge.
+
+    Batch ``b`` writes its rows to ``<root>/<name>/b=<b>-<b>``. The batch that fills a
+    group of ``GROUP`` batches writes the rows of the whole group as one folder instead,
+    and so on with groups of groups up to ``LARGEST`` batches, so a long-running job keeps
+    few folders. A retried batch writes the same folder again from the same rows.
+    """
+
+    GROUP, LARGEST = 32, 1024
+
+    def __init__(self, tables: VersionedTables, name: str, schema: T.StructType):
+        self.tables = tables
+        self.name = name
+        self.schema = schema
+        self._own: set[str] = set()
+        self._merged: list[tuple[int, str]] = []
+
+    def _path(self, first: int, size: int) -> str:
+        return os.path.join(self.tables.root, self.name, f"b={first}-{first + size - 1}")
+
+    def _parts(self, first: int, size: int) -> list[str]:
+        """Complete folders that hold the batches from ``first`` on; batches without rows have none."""
+        path = self._path(first, size)
+        if self.tables.exists(os.path.join(path, "_SUCCESS")):
+            return [path]
+        if size == 1:
+            return []
+        step = size // self.GROUP
+        return [p for k in range(self.GROUP) for p in self._parts(first + k * step, step)]
+
+    def _folders(self, first: int, end: int) -> list[str]:
+        found, size = [], self.LARGEST
+        while first < end:
+            while first % size or first + size > end:
+                size //= self.GROUP
+            found += self._parts(first, size)
+            first, size = first + size, self.LARGEST
+        return found
+
+    def read(self, before: int, first: int = 0) -> DataFrame:
+        """Rows of the batches from ``first`` up to, but without, ``before``."""
+        spark, folders = self.tables.spark, self._folders(first, before)
+        return spark.read.schema(self.schema).parquet(*folders) if folders else spark.createDataFrame([], self.schema)
+
+    def append(self, rows: DataFrame, batch: int, sort: str | None = None) -> None:
+        """Write the rows of ``batch``; sorted files let later reads skip what a filter on ``sort`` excludes."""
+        size = 1
+        while size < self.LARGEST and (batch + 1) % (size * self.GROUP) == 0:
+            size *= self.GROUP
+        first = batch + 1 - size
+        merged = self._folders(first, batch)
+        rows = rows.select(self.schema.fieldNames())
+        if merged:
+            rows = rows.unionByName(self.read(batch, first))
+        rows = rows.hint("rebalance")
+        if sort:
+            rows = rows.sortWithinPartitions(sort)
+        path = self._path(first, size)
+        rows.write.mode("overwrite").parquet(path)
+        self._own.add(path)
+        # A retry of this batch needs the folders that it merged; the next batch does not.
+        for written, part in self._merged:
+            if written < batch and part in self._own:
+                self.tables.delete(part)
+                self._own.discard(part)
+        self._merged = [m for m in self._merged if m[0] >= batch] + [(batch, part) for part in merged]

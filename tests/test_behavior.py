@@ -13,6 +13,7 @@ from adpulse.functions.text import (extract_attributes, first_packed_value, pack
                                     set_packed_value, trim_commas)
 from adpulse.operators import behavior as bh
 from adpulse.operators.ranking import distributed_row_number
+from adpulse.operators.sequences import carried
 from adpulse.plans import behavior as b
 from oracle import assert_matches_sql, assert_same_rows, duck, spark_rows
 
@@ -146,3 +147,35 @@ def test_task_runs(spark, sf):
     assert [(r.from_page, r.to_page) for r in rates] == [(i, i + 1) for i in range(1, 7)]
     hot = b.task_hot_products_report(spark, sf)
     assert hot.groupBy("area").count().where("count > 3").count() == 0
+
+
+def test_all_tasks_in_one_run_equal_single_runs(spark, sf, tmp_path):
+    rows = {x.task_id: x for x in spark.read.parquet(f"{sf}/analysis_tasks.parquet").collect()}
+    got = {x.task_id: x for x in b.run_analysis_tasks(spark, sf, str(tmp_path / "all")).collect()}
+    assert set(got) == {i for i, x in rows.items() if x.task_type in b.TASK_TYPES}
+    for i, x in got.items():
+        params = json.loads(rows[i].task_param)
+        kept = b.audience_actions(spark, sf, i) if x.task_type != "hot_goods" else b.actions(spark, sf).where(bh.time_condition(params))
+        assert (x.actions, x.sessions, x.users) == (
+            kept.count(), kept.select("session_id").distinct().count(), kept.select("user_id").distinct().count())
+    first = {t: min(i for i, x in got.items() if x.task_type == t) for t in b.TASK_TYPES}
+    b.run_session_task(spark, sf, first["session"], str(tmp_path / "one"))
+    alone = {"session_distribution": None, "session_sample": None, "top10_category": None, "top10_session": None, "session_detail": None}
+    for name in alone:
+        written, single = (spark.read.parquet(str(tmp_path / p / name)) for p in (f"all/task={first['session']}", "one"))
+        assert sorted(map(str, written.collect())) == sorted(map(str, single.collect())) != []
+    for t, name, report in (("page_flow", "rates", b.task_page_conversion_report), ("hot_goods", "area_top3_product", b.task_hot_products_report)):
+        written = spark.read.parquet(str(tmp_path / "all" / f"task={first[t]}" / name))
+        single = report(spark, sf)
+        assert sorted(map(str, written.select(single.columns[1:]).collect())) == sorted(map(str, single.drop("task_id").collect())) != []
+
+
+@pytest.mark.parametrize("inclusive", [True, False])
+def test_carried_values_match_a_plain_window(spark, inclusive):
+    rows = [(g, 997 * i % 40 * 1_000_000, i, None if i % 3 else i) for g in (1, 2) for i in range(90)]
+    df = spark.createDataFrame(rows, "g int, t long, id int, v int")
+    end = 0 if inclusive else -1
+    frame = Window.partitionBy("g").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, end)
+    expected = df.withColumn("out", F.last("v", ignorenulls=True).over(frame))
+    got = carried(df, "g", F.col("t"), [F.col("id")], F.col("v"), "out", slice_seconds=7, inclusive=inclusive)
+    assert sorted(map(str, got.select(expected.columns).collect())) == sorted(map(str, expected.collect()))

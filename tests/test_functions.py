@@ -12,7 +12,7 @@ from adpulse.functions.text import clean_text_columns, pad_code
 from adpulse.operators import clicks as ck
 from adpulse.plans import reports as r
 from adpulse.sources import sinks
-from adpulse.sources.adlog import AD_LOG_COLUMNS, parse_ad_log
+from adpulse.sources.adlog import AD_LOG_COLUMNS, INT_FIELDS, parse_ad_log
 from adpulse.sources.clicks import parse_click_records
 
 
@@ -75,14 +75,13 @@ def test_stage_text_log_round_trip(spark, data_root):
     base = tempfile.mkdtemp(prefix="stage-")
     src = os.path.join(base, "raw")
     lines.write.text(src)
-    dst, quarantine = os.path.join(base, "typed"), os.path.join(base, "rejects")
-    r.stage_text_log(spark, src, dst, quarantine)
-    staged = r.read_staged_log(spark, dst)
+    tables = r.stage_text_log(spark, src, os.path.join(base, "typed"))
+    staged = r.read_staged_log(spark, tables.path("ad_log"))
     expected = parse_ad_log(lines)
     assert staged.columns == AD_LOG_COLUMNS
     assert staged.exceptAll(expected.valid).count() == 0
     assert expected.valid.exceptAll(staged).count() == 0
-    n_rejects = spark.read.parquet(quarantine).count()
+    n_rejects = tables.read("ad_log_rejects").count()
     assert n_rejects == expected.rejects.count() > 0
     assert staged.count() + n_rejects == lines.count()
     # A one-column staging (lines kept as text in Parquet) is parsed on read.
@@ -106,3 +105,18 @@ def test_naive_times_are_utc_whatever_the_local_zone(spark):
         time.tzset()
     micros = spark.range(1).select(F.unix_micros(col).alias("m")).first().m
     assert micros == 1772496000 * 1_000_000
+
+
+def test_integers_hold_no_control_characters(spark):
+    fields = [""] * 44
+    for position in INT_FIELDS:
+        fields[position] = "5"
+
+    def line(position, text):
+        return ",".join([*fields[:position], text, *fields[position + 1:]])
+
+    good = [line(p, t) for p in INT_FIELDS for t in (" 5", "-7\t", "+0")]
+    bad = [line(p, t) for p in INT_FIELDS for t in ("5\x01", "\x005", "5 5", "", "3000000000", "5.0")]
+    parsed = parse_ad_log(spark.createDataFrame([(x,) for x in good + bad], "value string"))
+    assert parsed.valid.count() == len(good)
+    assert sorted(x.line for x in parsed.rejects.collect()) == sorted(bad)

@@ -113,10 +113,11 @@ def test_all_funnels_agree_with_single_reports(spark, sf):
 
 def test_failed_strict_staging_keeps_the_previous_table(spark, tmp_path):
     from adpulse.plans.reports import stage_ad_log
+    from adpulse.sources.table_set import TableSet
 
-    out = str(tmp_path / "staged")
-    spark.range(3).write.parquet(out)
+    tables = TableSet(spark, str(tmp_path))
+    tables.replace(ad_log=spark.range(3))
     # A made-up line with too few fields.
     with pytest.raises(Exception, match="."):
-        stage_ad_log(spark.createDataFrame([("a,b",)], "value string"), out, strict=True)
-    assert spark.read.parquet(out).count() == 3
+        stage_ad_log(spark.createDataFrame([("a,b",)], "value string"), tables, strict=True)
+    assert tables.read("ad_log").count() == 3

@@ -10,7 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from adpulse.plans import streams as st
-from adpulse.streaming.click_job import ClickJob, ClickJobConfig, file_click_source
+from adpulse.streaming.click_job import RESULTS, ClickJob, ClickJobConfig, file_click_source
+from adpulse.streaming.record_runs import BLOCK, RUNS_SCHEMA, unseen_records, with_records
+from adpulse.streaming.stores import BatchLog, VersionedTables
+from adpulse.streaming.user_totals import WatermarkedUserTotals
 from oracle import assert_matches_sql
 
 DAY_MS = 1772496000000  # 2026-03-03T00:00:00Z
@@ -43,8 +46,7 @@ BATCHES = [
 
 
 def _job(spark, base):
-    job = ClickJob(spark, ClickJobConfig(store_root=os.path.join(base, "tables"),
-                                         keep_clicks=True))
+    job = ClickJob(spark, ClickJobConfig(store_root=os.path.join(base, "tables")))
     job.seed()
     return job
 
@@ -65,7 +67,7 @@ def test_blacklist_loop_by_hand(spark):
                       os.path.join(base, "checkpoint"))
     assert [r.user_id for r in job.table("blacklist").collect()] == [1]
     assert _geo(job) == {1: 162, 2: 60}
-    totals = {(r.user_id, r.ad_id): r.click_count for r in job.table("user_totals").collect()}
+    totals = {(r.user_id, r.ad_id): r.click_count for r in job.user_totals().collect()}
     assert totals == {(1, 1): 101, (1, 2): 5, (2, 1): 61, (2, 2): 60}
 
 
@@ -197,5 +199,102 @@ def test_clicks_with_impossible_times_are_set_aside(spark):
     job = _job(spark, base)
     job.process_batch(spark.read.parquet(os.path.join(base, "hour-01.parquet")), 0)
     assert _geo(job) == {1: 2}
-    rejects = spark.read.parquet(os.path.join(base, "tables", "rejects", "batch=0")).collect()
+    rejects = job.rejects().collect()
     assert [r.reason for r in rejects] == ["time"] * 3
+
+
+def _result_tables(job):
+    """All tables of a job, as sets of rows."""
+    tables = {name: job.table(name) for name in ("blacklist", *RESULTS)}
+    return {name: sorted(map(str, df.collect())) for name, df in (tables | {
+        "user_totals": job.user_totals(), "kept": job.kept_clicks()}).items()}
+
+
+def _run_hours(spark, hours, order, together=False):
+    """Run the job over made-up clicks of some arrival hours, a batch each or all in one."""
+    base = tempfile.mkdtemp(prefix="clickjob-")
+    job = ClickJob(spark, ClickJobConfig(store_root=os.path.join(base, "tables")))
+    job.seed(spark.createDataFrame([(99,)], "user_id long"), None, spark.createDataFrame(
+        [("20260303", "P", 77, 9), ("20260303", "Q", 78, 9)], "date string, province string, ad_id long, click_count int"))
+    offset, paths = 0, {}
+    for hour in sorted(hours):
+        offset = _write_hour_file(base, hour, hours[hour], offset, 1_000_000)
+        paths[hour] = os.path.join(base, f"hour-{hour:02d}.parquet")
+    for b, part in enumerate([order] if together else [[h] for h in order]):
+        batch = spark.read.parquet(*[paths[h] for h in part])
+        job.process_batch(batch, b)
+        if b == 1:
+            job.process_batch(batch, b)
+    return job
+
+
+def test_a_ban_counts_older_hours_that_come_later(spark):
+    job = _run_hours(spark, {9: _clicks(1, 1, 100), 2: _clicks(1, 1, 5, minute=1), 5: _clicks(1, 1, 3, minute=2)}, [9, 2, 5])
+    bans = {r.user_id: r.since_hour and r.since_hour.astimezone(dt.timezone.utc).hour for r in job.table("blacklist").collect()}
+    assert bans == {1: 9, 99: None}
+    assert _geo(job) == {1: 108}
+
+
+HOURS = {
+    2: _clicks(1, 1, 101) + _clicks(3, 5, 60),
+    5: _clicks(1, 2, 4, minute=3) + _clicks(2, 1, 2, minute=3) + _clicks(3, 5, 41, minute=4),
+    9: _clicks(1, 1, 7, minute=9) + _clicks(3, 6, 3, minute=9) + _clicks(99, 1, 5),
+    11: _clicks(1, 3, 2, minute=20) + _clicks(3, 6, 2, minute=20),
+}
+
+
+def test_arrival_hours_may_come_in_any_order(spark):
+    # User 1 is banned from hour 2 and user 3 from hour 5: clicks counted before are taken back.
+    expected = _result_tables(_run_hours(spark, HOURS, sorted(HOURS), together=True))
+    assert _result_tables(_run_hours(spark, HOURS, [11, 9, 5, 2])) == expected
+    assert len(expected["kept"]) == 101 + 60 + 2 + 41
+
+
+def test_a_day_whose_clicks_are_all_taken_back_is_empty_again(spark):
+    hours = {2: _clicks(1, 1, 101), 7: [f"{DAY_MS + 86_400_000 + i} P C 1 4" for i in range(3)]}
+    job = _run_hours(spark, hours, [7, 2])
+    assert _geo(job) == {1: 101}
+    assert {(r.date, r.province, r.ad_id) for r in job.table("top3_store").collect()} == {
+        ("20260303", "P", 1), ("20260303", "Q", 78)}
+
+
+def test_memory_of_records_follows_the_gaps(spark):
+    def records(*offsets):
+        return spark.createDataFrame([(p, o) for p in (0, 1) for o in offsets], "kafka_partition int, kafka_offset long")
+
+    runs = spark.createDataFrame([], RUNS_SCHEMA)
+    for offsets in (range(0, 50), [70, 70, 71], range(40, 60), [BLOCK - 1, BLOCK, BLOCK + 1]):
+        runs = with_records(runs, records(*offsets))
+    assert sorted(tuple(r) for r in runs.where("kafka_partition = 1").collect()) == [
+        (1, 0, 59), (1, 70, 71), (1, BLOCK - 1, BLOCK - 1), (1, BLOCK, BLOCK + 1)]
+    fresh = unseen_records(records(59, 60, 60, 69, 70, 72, BLOCK, BLOCK + 2), runs).where("kafka_partition = 0")
+    assert sorted(r.kafka_offset for r in fresh.collect()) == [60, 69, 72, BLOCK + 2]
+
+
+def test_batch_log_merges_folders_and_repeats_nothing(spark, monkeypatch):
+    monkeypatch.setattr(BatchLog, "GROUP", 2)
+    monkeypatch.setattr(BatchLog, "LARGEST", 4)
+    tables = VersionedTables(spark, tempfile.mkdtemp(prefix="log-"))
+    log = BatchLog(tables, "numbers", spark.range(1).schema)
+    for batch in (0, 1, 2, 3, 3, 4, 5, 7, 8):  # batch 3 is retried, batch 6 had no rows
+        log.append(spark.range(batch, batch + 1), batch)
+        assert sorted(r.id for r in log.read(batch + 1).collect()) == [b for b in range(batch + 1) if b != 6]
+    assert sorted(os.listdir(os.path.join(tables.root, "numbers"))) == ["b=0-3", "b=4-7", "b=8-8"]
+
+
+def test_watermark_counts_late_clicks_until_their_day_is_closed(spark):
+    base = tempfile.mkdtemp(prefix="totals-")
+    day = 86_400_000
+    # Made-up clicks on 1, 3 and 4 March; the last hour's watermark is the end of 2 March plus 5 ms.
+    hours = [(1, [f"{DAY_MS - 2 * day} P C 1 1", f"{DAY_MS} P C 1 1"]),
+             (2, [f"{DAY_MS - 5} P C 2 1", f"{DAY_MS + day + 5} P C 1 1"]),
+             (3, [f"{DAY_MS - 3} P C 2 1", f"{DAY_MS + 9} P C 2 1"])]
+    offset, job = 0, WatermarkedUserTotals(spark, os.path.join(base, "tables"))
+    for b, (hour, records) in enumerate(hours):
+        offset = _write_hour_file(base, hour, records, offset, 1_000_000)
+        job.process_batch(spark.read.parquet(os.path.join(base, f"hour-{hour:02d}.parquet")), b)
+    job.process_batch(spark.read.parquet(os.path.join(base, "hour-03.parquet")), 2)
+    got = {(r.day.isoformat(), r.user_id): (r.click_count, r.closed) for r in job.totals().collect()}
+    # Late click of 2 March in hour 2 counts, the one in hour 3 is dropped.
+    assert got == {("2026-03-01", 1): (1, True), ("2026-03-02", 2): (1, True), ("2026-03-03", 1): (1, False),
+                   ("2026-03-03", 2): (1, False), ("2026-03-04", 1): (1, False)}
