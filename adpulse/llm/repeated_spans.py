@@ -2,12 +2,11 @@
 
 Every window of ``SPAN`` bytes is filed under its smallest 24-byte hash, so equal
 windows meet wherever they stand. Neighbouring windows with one such anchor travel
-as one segment. Segments that occur as a whole elsewhere need no comparison, nor do
-those whose bytes around the anchor occur once; the others of an anchor are compared
-through a collection index of all their suffixes.
-
-A common line can be the anchor of any number of segments. Those are not brought
-together: each travels with one other segment for every window that it shares.
+as one segment. Segments that occur as a whole elsewhere need no comparison. Of the
+others, windows whose bytes around the anchor occur twice are looked up one by one, and
+each segment is compared with one other for every window that it shares, through a
+collection index of their suffixes. So a line that is the anchor of any number of
+segments never brings them together.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.batches import key_ranges, whole_keys
 from adpulse.llm.collection_index import shared_starts
 from adpulse.llm.textarrays import byte_sums, span_hashes, text_blocks
 from adpulse.session import staged
@@ -32,10 +30,10 @@ GRAM = 24
 LONGEST = SPAN
 #: Places of the anchor in a window that are told apart together.
 PLACES = 16
-#: Most segments of different content that are brought together for their anchor.
-CROWD = 300
 #: Pairs of segments that one index holds.
 PAIRS = 5000
+#: Segments whose hashes are computed at once.
+SEGMENTS = 5000
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
@@ -114,9 +112,9 @@ def _segment_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         cut = [bytes(data[a:b]) for a, b in zip(at.tolist(), (at + windows + SPAN - 1).tolist(), strict=True)]
         rows = batch.select(["id", "text_hash"]).take(pa.array(text))
         yield pa.RecordBatch.from_arrays(
-            [*(fields.field(k) for k in ("anchor", "content", "crowded")), *rows.columns, fields.field("start"),
+            [*(fields.field(k) for k in ("anchor", "content")), *rows.columns, fields.field("start"),
              fields.field("once"), pa.array(cut, pa.binary())],
-            ["anchor", "content", "crowded", "id", "text_hash", "start", "once", "bytes"])
+            ["anchor", "content", "id", "text_hash", "start", "once", "bytes"])
 
 
 def _bytes_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -126,29 +124,34 @@ def _bytes_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(strings.buffers()[2], np.uint8)[offsets[0]:offsets[-1]], (offsets - offsets[0]).astype(np.int64)
 
 
-def _may_share(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, anchors: np.ndarray,
-               once: np.ndarray) -> np.ndarray:
-    """Segments that may have a window in common with one marked ``once``, or hold it twice.
+def _around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of the bytes around the anchor of each segment, and the windows (first, last) that hold them.
 
     Equal windows have their anchor at the same place. Windows with the anchor at one of
     ``PLACES`` neighbouring places all hold the same bytes around it, so these bytes
     occur twice if such a window does.
     """
-    grams, segment = _grams(data), np.repeat(np.arange(len(starts)), lengths)
-    at = np.flatnonzero(grams == anchors[segment[:len(grams)]])
-    at = at[at + GRAM <= (starts + lengths)[segment[at]]]
-    segment = segment[at]
-    most = np.minimum(at - starts[segment], SPAN - GRAM)
-    least = np.maximum(at - starts[segment] - lengths[segment] + SPAN, 0)
     first = np.arange(0, SPAN - GRAM + 1, PLACES)[:, None]
     last = np.minimum(first + PLACES - 1, SPAN - GRAM)
-    k, i = np.nonzero((least <= last) & (most >= first))
-    around = span_hashes(data, at[i] - first[k, 0], at[i] - last[k, 0] + SPAN)
-    _, group, count = np.unique(around, return_inverse=True, return_counts=True)
-    wanted = (count > 1) & (np.bincount(group, once[segment[i]], len(count)) > 0)
-    found = np.zeros(len(starts), bool)
-    found[segment[i[wanted[group]]]] = True
-    return found
+    for batch in batches:
+        for at_row in range(0, len(batch), SEGMENTS):
+            part = pa.Table.from_batches([batch.slice(at_row, SEGMENTS)])
+            data, offsets = _bytes_of(part)
+            starts, lengths = offsets[:-1], np.diff(offsets)
+            grams, segment = _grams(data), np.repeat(np.arange(len(starts)), lengths)
+            at = np.flatnonzero(grams == part.column("anchor").to_numpy().view(np.uint64)[segment[:len(grams)]])
+            at = at[at + GRAM <= (starts + lengths)[segment[at]]]
+            segment = segment[at]
+            most = np.minimum(at - starts[segment], SPAN - GRAM)
+            least = np.maximum(at - starts[segment] - lengths[segment] + SPAN, 0)
+            k, i = np.nonzero((least <= last) & (most >= first))
+            hashes = span_hashes(data, at[i] - first[k, 0], at[i] - last[k, 0] + SPAN) ^ k.astype(np.uint64)
+            inside = at[i] - starts[segment[i]]
+            rows = part.select(["content", "once"]).take(pa.array(segment[i])).combine_chunks()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes.view(np.int64)), *(c.combine_chunks() for c in rows.columns),
+                 pa.array(inside - np.minimum(last[k, 0], most[i])), pa.array(inside - np.maximum(first[k, 0], least[i]))],
+                ["around", "content", "once", "low", "high"])
 
 
 def _shared_runs(table: pa.Table) -> pa.RecordBatch:
@@ -167,25 +170,20 @@ def _shared_runs(table: pa.Table) -> pa.RecordBatch:
          pa.array((end + place + SPAN - 1).astype(np.int32))], ["id", "text_hash", "start", "end"])
 
 
-def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of shared windows in the segments whose whole content occurs once."""
-    for table in whole_keys(batches, "anchor", nbytes=4 << 20):
-        data, offsets = _bytes_of(table)
-        anchors, once = table.column("anchor").to_numpy().view(np.uint64), table.column("once").to_numpy()
-        table = table.filter(pa.array(_may_share(data, offsets[:-1], np.diff(offsets), anchors, once)))
-        if len(table):
-            yield _shared_runs(table)
-
-
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash of every window of every segment."""
+    """Hash of every window in the wanted ranges (low, high) of each segment."""
     for batch in batches:
-        for k in range(0, len(batch), PAIRS):
-            part = pa.Table.from_batches([batch.slice(k, PAIRS)])
+        for k in range(0, len(batch), SEGMENTS):
+            part = pa.Table.from_batches([batch.slice(k, SEGMENTS)])
             data, offsets = _bytes_of(part)
-            counts = np.diff(offsets) - SPAN + 1
-            segment = np.repeat(np.arange(len(counts)), counts)
-            first = np.arange(len(segment)) + (offsets[:-1] - np.cumsum(counts) + counts)[segment]
+            ranges = part.column("ranges").combine_chunks()
+            segment, fields = pc.list_parent_indices(ranges).to_numpy(), ranges.flatten()
+            low, high = (fields.field(f).to_numpy() for f in ("low", "high"))
+            counts = high - low + 1
+            first = np.arange(counts.sum()) + np.repeat(offsets[segment] + low - np.cumsum(counts) + counts, counts)
+            # Ranges around two anchors of one segment may overlap.
+            first = np.unique(first)
+            segment = np.searchsorted(offsets, first, "right") - 1
             rows = part.select(["content", "once"]).take(pa.array(segment)).combine_chunks()
             yield pa.RecordBatch.from_arrays(
                 [pa.array(span_hashes(data, first, first + SPAN).view(np.int64)),
@@ -207,21 +205,25 @@ def _compared_in_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             yield _shared_runs(both.take(pa.array(first)))
 
 
-def _crowd_spans(crowd: DataFrame) -> DataFrame:
-    """Spans that segments of common anchors share, without a group of all segments of an anchor.
+def _partly_shared(segments: DataFrame) -> DataFrame:
+    """Spans that segments share without being equal, never bringing all segments of an anchor together.
 
     Any two segments with one window prove it repeated, so every segment is compared
     with the first that has the window, and the first with the last.
     """
-    windows = crowd.mapInArrow(_windows, "window long, content long, once boolean")
-    seen = staged(windows.groupBy("window").agg(
-        F.count("*").alias("n"), F.min("content").alias("first"), F.max("content").alias("last"))
-        .where("n > 1").drop("n"), "windows")
+    around = staged(segments.mapInArrow(_around, "around long, content long, once boolean, low long, high long"), "around")
+    twice = around.groupBy("around").agg(F.count("*").alias("n"), F.max("once").alias("any_once")) \
+        .where("n > 1 and any_once").select("around")
+    ranges = around.join(twice, "around").groupBy("content").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
+    windows = staged(segments.select("content", "once", "bytes").join(ranges, "content").mapInArrow(
+        _windows, "window long, content long, once boolean"), "windows")
+    seen = windows.groupBy("window").agg(
+        F.count("*").alias("n"), F.min("content").alias("first"), F.max("content").alias("last")).where("n > 1").drop("n")
     pairs = windows.where("once").join(seen, "window").select(
         "content", F.expr("if(content = first, last, first)").alias("other")).distinct()
-    others = crowd.select(F.col("content").alias("other"), F.col("bytes").alias("other_bytes"))
+    others = segments.select(F.col("content").alias("other"), F.col("bytes").alias("other_bytes"))
     # Sorted by content, so that a segment's pairs are compared in one index.
-    return pairs.join(others, "other").join(crowd, "content").select(
+    return pairs.join(others, "other").join(segments, "content").select(
         "content", "id", "text_hash", "start", "once", "bytes", "other", "other_bytes") \
         .mapInArrow(_compared_in_pairs, "id long, text_hash long, start int, end int")
 
@@ -251,18 +253,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         shared.where("not alike").join(contents.where("n > 1").select("anchor", "content"), ["anchor", "content"])
         .select(*span))
 
-    crowds = contents.groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor", F.lit(True).alias("crowded"))
-    wanted = contents.join(crowds, "anchor", "left").groupBy("at.id", "at.text_hash").agg(F.collect_list(F.struct(
-        "at.start", "at.windows", "anchor", "content", F.coalesce("crowded", F.lit(False)).alias("crowded"),
-        (F.col("n") == 1).alias("once"))).alias("wanted"))
+    wanted = contents.groupBy("at.id", "at.text_hash").agg(F.collect_list(F.struct(
+        "at.start", "at.windows", "anchor", "content", (F.col("n") == 1).alias("once"))).alias("wanted"))
     cut = staged(texts.join(wanted, ["id", "text_hash"]).select("id", "text_hash", "text", "wanted").mapInArrow(
-        _segment_bytes, "anchor long, content long, crowded boolean, id long, text_hash long, start int, "
-        "once boolean, bytes binary"), "cut")
-    part = cut.where("not crowded").select("anchor", "id", "text_hash", "start", "once", "bytes") \
-        .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _compared, "id long, text_hash long, start int, end int")
-    crowded = _crowd_spans(cut.where("crowded"))
-    return staged(whole.union(part).union(crowded), "spans").groupBy("id", "text_hash").agg(
+        _segment_bytes, "anchor long, content long, id long, text_hash long, start int, once boolean, bytes binary"), "cut")
+    return staged(whole.union(_partly_shared(cut)), "spans").groupBy("id", "text_hash").agg(
         F.collect_list(F.struct("start", "end")).alias("spans"))
 
 

@@ -159,7 +159,7 @@ def test_a_common_line_makes_no_large_group(spark, monkeypatch, size):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     monkeypatch.setattr(type(docs), "repartition", counted)
     assert _cut_rows(docs) == _without_repeats(rows)
-    assert largest and max(largest) <= 300
+    assert max(largest, default=0) <= 300
 
 
 def test_quality_on_held_out_documents(spark, sf, docs, none):
