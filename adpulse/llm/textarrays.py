@@ -105,19 +105,33 @@ def _modulo(x: np.ndarray, prime: int) -> np.ndarray:
     return x - x // np.uint64(prime) * np.uint64(prime)
 
 
+#: Powers are kept for the places within a chunk and for the chunks, so their tables stay small.
+CHUNK = 1 << 16
+
+
 @cache
-def _residue_powers(prime: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``size`` (a power of two) powers of the hash base and of its inverse."""
-    base = _BASE % prime
+def _residue_powers(prime: int, inverse: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base (or its inverse) for each place in a chunk, and for the first place of each chunk."""
+    base = pow(_BASE % prime, -1 if inverse else 1, prime)
     tables = []
-    for step in (base, pow(base, -1, prime)):
+    for step in (base, pow(base, CHUNK, prime)):
         powers = np.ones(1, np.uint64)
-        while len(powers) < size:
+        while len(powers) < CHUNK:
             powers = np.concatenate([powers, _modulo(powers * np.uint64(pow(step, len(powers), prime)), prime)])
         tables.append(powers)
     return tuple(tables)
 
 
+def _weighted_sums(data: np.ndarray, prime: int) -> np.ndarray:
+    """Running sums of the bytes' codes times the power of the base that belongs to their place."""
+    places, chunks = _residue_powers(prime, False)
+    codes, sums = _BYTE_CODES % np.uint64(prime), np.zeros(len(data) + 1, np.uint64)
+    for k in range(0, len(data), CHUNK):
+        part = codes[data[k:k + CHUNK]]
+        sums[k + 1:k + 1 + len(part)] = _modulo(_modulo(part * places[:len(part)], prime) * chunks[k // CHUNK], prime)
+    return np.cumsum(sums, out=sums)
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of ``data[starts:ends]``; equal contents have equal hashes anywhere.
 
@@ -127,12 +141,11 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     if not len(starts):
         return np.zeros(0, np.uint64)
     both = (ends - starts).astype(np.uint64)
-    sums = np.zeros(len(data) + 1, np.uint64)
     for prime in PRIMES:
-        up, down = _residue_powers(prime, 1 << max(16, len(data).bit_length()))
-        codes = _BYTE_CODES % np.uint64(prime)
-        np.cumsum(_modulo(codes[data] * up[:len(data)], prime), out=sums[1:])
-        both = mix(both) + _modulo(_modulo(sums[ends] - sums[starts], prime) * down[starts], prime)
+        places, chunks = _residue_powers(prime, True)
+        sums = _weighted_sums(data, prime)
+        back = _modulo(places[starts % CHUNK] * chunks[starts // CHUNK], prime)
+        both = mix(both) + _modulo(_modulo(sums[ends] - sums[starts], prime) * back, prime)
     return mix(both)
 
 
