@@ -114,13 +114,13 @@ def formatted_chats(turns: DataFrame, vocabulary: str, template: ChatTemplate |
 
     def encoded(rows):
         """Ids of each turn, and the length of its text's part before the closing mark."""
-        _, turn, body, end = _marks(_tokenizer(shared.value)).tolist()
+        _, turn, body, end = (np.array([m], np.uint32) for m in _marks(_tokenizer(shared.value)))
         segments = pa.array([template.escaped(s) for _, *both in rows for s in both])
-        parts = [ids[a:b].tolist() for _, ids, bounds in token_ids(segments, _word_encoder(shared.value))
-                 for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        parts = [ids[a:b] for _, ids, bounds in token_ids(segments, _word_encoder(shared.value))
+                 for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
         for k, (conv, role, _) in enumerate(rows):
             name, content = parts[2 * k:2 * k + 2]
-            yield conv, role in template.learned, len(content), [turn, *name, body, *content, end]
+            yield conv, role in template.learned, len(content), np.concatenate([turn, name, body, content, end])
 
     def in_groups(rows):
         held = []
@@ -133,28 +133,29 @@ def formatted_chats(turns: DataFrame, vocabulary: str, template: ChatTemplate |
             yield from encoded(held)
 
     def pieces(batches):
-        current, piece, ids, steps = object(), 0, [], []
+        current, piece, parts, size, steps = object(), 0, [], 0, []
 
         def assembled():
             # +1 where a learned text starts and -1 where it ends: their running sum is the mask.
-            change = np.zeros(len(ids) + 1, np.int8)
+            change = np.zeros(size + 1, np.int8)
             for start, end in steps:
                 change[start] += 1
                 change[end] -= 1
-            return current, piece, np.array(ids, np.int32), np.cumsum(change[:-1], dtype=np.int8)
+            return current, piece, np.concatenate(parts).astype(np.int32), np.cumsum(change[:-1], dtype=np.int8)
 
         for conv, learned, length, turn in in_groups(rows_of(batches, TURNS)):
             if conv != current:
-                if ids:
+                if parts:
                     yield assembled()
-                current, piece, ids, steps = conv, 0, [int(_marks(_tokenizer(shared.value))[0])], []
-            elif len(ids) >= PIECE_TOKENS:
+                current, piece, parts, size, steps = conv, 0, [_marks(_tokenizer(shared.value))[:1]], 1, []
+            elif size >= PIECE_TOKENS:
                 yield assembled()
-                piece, ids, steps = piece + 1, [], []
-            ids.extend(turn)
+                piece, parts, size, steps = piece + 1, [], 0, []
+            parts.append(turn)
+            size += len(turn)
             if learned:
-                steps.append((len(ids) - 1 - length, len(ids) - 1))
-        if ids:
+                steps.append((size - 1 - length, size - 1))
+        if parts:
             yield assembled()
 
     def run(batches: Iterator[pa.RecordBatch]):
@@ -163,6 +164,14 @@ def formatted_chats(turns: DataFrame, vocabulary: str, template: ChatTemplate |
     return ordered.mapInArrow(run, FORMATTED_SQL)
 
 
+def _arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray, np.ndarray]]:
+    """conv_id, token ids and mask of every row, without a Python object per token."""
+    for batch in batches:
+        ids, mask = batch.column("token_ids"), batch.column("loss_mask")
+        for k, conv in enumerate(batch.column("conv_id").to_pylist()):
+            yield conv, ids[k].values.to_numpy(), mask[k].values.to_numpy()
+
+
 def read_chats(formatted: DataFrame, vocabulary: str, template: ChatTemplate | None = None) -> DataFrame:
     """Decode formatted conversations and describe what they hold, one row each.
 
@@ -175,19 +184,19 @@ def read_chats(formatted: DataFrame, vocabulary: str, template: ChatTemplate | N
     shared = formatted.sparkSession.sparkContext.broadcast(vocabulary)
 
     def texts(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[str]:
-        return _tokenizer(shared.value).decode_batch([ids[a:b] for a, b in zip(starts, ends, strict=True)],
-                                                     skip_special_tokens=False)
+        # One by one: starting threads for a few short texts costs more than decoding them.
+        decode = _tokenizer(shared.value).decode
+        return [decode(ids[a:b].tolist(), skip_special_tokens=False) for a, b in zip(starts, ends, strict=True)]
 
     def conversations(batches):
         current, turns, masked, counts = object(), None, None, None
         first = int(_marks(_tokenizer(shared.value))[0])
         lengths = [len(c) for c in template.controls]
-        for conv, _, ids, mask in rows_of(batches, 20):
+        for conv, ids, mask in _arrays(batches):
             if conv != current:
                 if turns:
                     yield current, counts[0], turns.hexdigest(), counts[1], masked.hexdigest(), counts[2]
                 current, turns, masked, counts = conv, hashlib.sha256(), hashlib.sha256(), [0, 0, 0]
-            ids, mask = np.array(ids, np.int64), np.array([0, *mask, 0], np.int8)
             marks = np.flatnonzero(ids >= first)
             counts[2] += sum(lengths[m] for m in ids[marks] - first)
             begins = marks[ids[marks] == first + 1]
@@ -198,7 +207,7 @@ def read_chats(formatted: DataFrame, vocabulary: str, template: ChatTemplate | N
             counts[2] += sum(map(len, written))
             for role, text in zip(written[:len(begins)], written[len(begins):], strict=True):
                 turns.update(f"{template.unescaped(role)}\n{template.unescaped(text)}\n".encode())
-            change = np.diff(mask)
+            change = np.diff(mask, prepend=0, append=0)
             for text in texts(ids, np.flatnonzero(change == 1), np.flatnonzero(change == -1)):
                 text = template.unescaped(text)
                 masked.update(text.encode())
