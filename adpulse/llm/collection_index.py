@@ -43,14 +43,16 @@ def _least_between(values: np.ndarray, after: np.ndarray, upto: np.ndarray) -> n
     return least
 
 
-def _by_symbol(transform: np.ndarray) -> tuple[np.ndarray, int]:
-    """Rows sorted by symbol, then by place, as numbers with the place in the lowest bits."""
-    kind, shift = (np.uint32, 24) if len(transform) < 1 << 24 else (np.uint64, 48)
-    keys = transform.astype(kind)
-    keys <<= kind(shift)
-    keys |= np.arange(len(transform), dtype=kind)
-    keys.sort()
-    return keys, shift
+def _by_symbol(transform: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places sorted by symbol, then by place, and where in this order each of ``row`` stands."""
+    order = np.argsort(transform, kind="stable")
+    wanted = np.zeros(len(transform), bool)
+    wanted[row] = True
+    found = np.flatnonzero(wanted[order])
+    by_place = np.argsort(row)
+    rank = np.empty(len(row), np.int64)
+    rank[by_place[np.searchsorted(row, order[found], sorter=by_place)]] = found
+    return order, rank
 
 
 def shared_starts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, depth: int) -> np.ndarray:
@@ -72,10 +74,8 @@ def shared_starts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, dep
             transform, prefixes = columns.load()
             live = lengths[strings] >= done
             row, strings = row[live], strings[live]
-            keys, shift = _by_symbol(transform)
-            order = keys & keys.dtype.type((1 << shift) - 1)
+            order, rank = _by_symbol(transform, row)
             ended = len(transform) - np.count_nonzero(transform)
-            rank = np.searchsorted(keys, (transform[row].astype(keys.dtype) << keys.dtype.type(shift)) | row.astype(keys.dtype))
             new = count - ended + rank
 
             grown = np.empty(len(transform) + len(row), np.uint8)
@@ -85,8 +85,8 @@ def shared_starts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, dep
             grown[old], common[old] = transform, prefixes
             at = last[strings] - done
             grown[new] = symbol(at - 1, at > starts[strings])
-            before = order[np.maximum(rank - 1, 0)].astype(np.int64)
-            after = order[np.minimum(rank + 1, len(order) - 1)].astype(np.int64)
+            before = order[np.maximum(rank - 1, 0)]
+            after = order[np.minimum(rank + 1, len(order) - 1)]
             follows = (rank > 0) & (transform[before] == transform[row])
             leads = (rank + 1 < len(order)) & (transform[after] == transform[row])
             common[new] = 0

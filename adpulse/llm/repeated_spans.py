@@ -3,11 +3,10 @@
 Every window of ``SPAN`` bytes is filed under its smallest 24-byte hash, so equal
 windows meet wherever they stand. Neighbouring windows with one such anchor travel
 as one segment. Segments that occur as a whole elsewhere need no comparison, nor do
-those whose bytes around the anchor occur once; the others of an anchor are compared
-through a collection index of all their suffixes.
-
-A common line can be the anchor of any number of segments. Those are not brought
-together: each travels with one other segment for every window that it shares.
+those whose bytes around the anchor occur once. Each of the others is compared with one
+other segment for every window that it seems to share, through a collection index of
+their suffixes. So a line that is the anchor of any number of segments never brings
+them together.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.batches import key_ranges, whole_keys
 from adpulse.llm.collection_index import shared_starts
 from adpulse.llm.textarrays import byte_sums, span_hashes, text_blocks
 from adpulse.session import staged
@@ -32,8 +30,8 @@ GRAM = 24
 LONGEST = SPAN
 #: Places of the anchor in a window that are told apart together.
 PLACES = 16
-#: Most segments of different content that are brought together for their anchor.
-CROWD = 300
+#: Segments whose hashes are computed at once.
+SEGMENTS = 5000
 #: Pairs of segments that one index holds.
 PAIRS = 5000
 
@@ -114,9 +112,9 @@ def _segment_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         cut = [bytes(data[a:b]) for a, b in zip(at.tolist(), (at + windows + SPAN - 1).tolist(), strict=True)]
         rows = batch.select(["id", "text_hash"]).take(pa.array(text))
         yield pa.RecordBatch.from_arrays(
-            [*(fields.field(k) for k in ("anchor", "content", "crowded")), *rows.columns, fields.field("start"),
+            [*(fields.field(k) for k in ("anchor", "content")), *rows.columns, fields.field("start"),
              fields.field("once"), pa.array(cut, pa.binary())],
-            ["anchor", "content", "crowded", "id", "text_hash", "start", "once", "bytes"])
+            ["anchor", "content", "id", "text_hash", "start", "once", "bytes"])
 
 
 def _bytes_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -126,29 +124,44 @@ def _bytes_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(strings.buffers()[2], np.uint8)[offsets[0]:offsets[-1]], (offsets - offsets[0]).astype(np.int64)
 
 
-def _may_share(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, anchors: np.ndarray,
-               once: np.ndarray) -> np.ndarray:
-    """Segments that may have a window in common with one marked ``once``, or hold it twice.
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Windows of each segment in blocks (low to high) that have their first anchor at neighbouring places.
 
-    Equal windows have their anchor at the same place. Windows with the anchor at one of
-    ``PLACES`` neighbouring places all hold the same bytes around it, so these bytes
-    occur twice if such a window does.
+    Equal windows have their first anchor at the same place. All windows with it at one
+    of ``PLACES`` neighbouring places hold the same bytes around it, so the hash ``around``
+    occurs twice if such a window does. ``whole`` is the hash of all bytes of the block.
     """
-    grams, segment = _grams(data), np.repeat(np.arange(len(starts)), lengths)
-    at = np.flatnonzero(grams == anchors[segment[:len(grams)]])
-    at = at[at + GRAM <= (starts + lengths)[segment[at]]]
-    segment = segment[at]
-    most = np.minimum(at - starts[segment], SPAN - GRAM)
-    least = np.maximum(at - starts[segment] - lengths[segment] + SPAN, 0)
-    first = np.arange(0, SPAN - GRAM + 1, PLACES)[:, None]
-    last = np.minimum(first + PLACES - 1, SPAN - GRAM)
-    k, i = np.nonzero((least <= last) & (most >= first))
-    around = span_hashes(data, at[i] - first[k, 0], at[i] - last[k, 0] + SPAN)
-    _, group, count = np.unique(around, return_inverse=True, return_counts=True)
-    wanted = (count > 1) & (np.bincount(group, once[segment[i]], len(count)) > 0)
-    found = np.zeros(len(starts), bool)
-    found[segment[i[wanted[group]]]] = True
-    return found
+    for batch in batches:
+        for k in range(0, len(batch), SEGMENTS):
+            part = pa.Table.from_batches([batch.slice(k, SEGMENTS)])
+            data, offsets = _bytes_of(part)
+            starts, windows = offsets[:-1], np.diff(offsets) - SPAN + 1
+            grams, segment = _grams(data), np.repeat(np.arange(len(starts)), np.diff(offsets))
+            anchors = part.column("anchor").to_numpy().view(np.uint64)
+            at = np.flatnonzero(grams == anchors[segment[:len(grams)]])
+            at = at[at + GRAM <= offsets[segment[at] + 1]]
+            segment = segment[at]
+            inside = at - starts[segment]
+            after = np.zeros(len(at), np.int64)
+            after[1:] = np.where(segment[1:] == segment[:-1], inside[:-1] + 1, 0)
+            low = np.maximum(after, inside - (SPAN - GRAM))
+            high = np.minimum(inside, windows[segment] - 1)
+            some = low <= high
+            at, segment, inside, low, high = (x[some] for x in (at, segment, inside, low, high))
+
+            nearest = (inside - high) // PLACES
+            count = (inside - low) // PLACES - nearest + 1
+            i = np.repeat(np.arange(len(at)), count)
+            place = (nearest[i] + np.arange(len(i)) - np.repeat(np.cumsum(count) - count, count)) * PLACES
+            last = np.minimum(place + PLACES - 1, SPAN - GRAM)
+            around = span_hashes(data, at[i] - place, at[i] - last + SPAN) ^ place.astype(np.uint64)
+            low, high = np.maximum(low[i], inside[i] - last), np.minimum(high[i], inside[i] - place)
+            whole = span_hashes(data, starts[segment[i]] + low, starts[segment[i]] + high + SPAN)
+            rows = part.select(["content", "once"]).take(pa.array(segment[i])).combine_chunks()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(around.view(np.int64)), pa.array(whole.view(np.int64)),
+                 *(c.combine_chunks() for c in rows.columns), pa.array(low.astype(np.int16)), pa.array(high.astype(np.int16))],
+                ["around", "whole", "content", "once", "low", "high"])
 
 
 def _shared_runs(table: pa.Table) -> pa.RecordBatch:
@@ -167,63 +180,70 @@ def _shared_runs(table: pa.Table) -> pa.RecordBatch:
          pa.array((end + place + SPAN - 1).astype(np.int32))], ["id", "text_hash", "start", "end"])
 
 
-def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of shared windows in the segments whose whole content occurs once."""
-    for table in whole_keys(batches, "anchor", nbytes=4 << 20):
-        data, offsets = _bytes_of(table)
-        anchors, once = table.column("anchor").to_numpy().view(np.uint64), table.column("once").to_numpy()
-        table = table.filter(pa.array(_may_share(data, offsets[:-1], np.diff(offsets), anchors, once)))
-        if len(table):
-            yield _shared_runs(table)
-
-
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash of every window of every segment."""
+    """Hash of every window in the given blocks of each segment; ``open`` as in its block."""
     for batch in batches:
-        for k in range(0, len(batch), PAIRS):
-            part = pa.Table.from_batches([batch.slice(k, PAIRS)])
+        for k in range(0, len(batch), SEGMENTS):
+            part = pa.Table.from_batches([batch.slice(k, SEGMENTS)])
             data, offsets = _bytes_of(part)
-            counts = np.diff(offsets) - SPAN + 1
-            segment = np.repeat(np.arange(len(counts)), counts)
-            first = np.arange(len(segment)) + (offsets[:-1] - np.cumsum(counts) + counts)[segment]
-            rows = part.select(["content", "once"]).take(pa.array(segment)).combine_chunks()
+            blocks = part.column("blocks").combine_chunks()
+            segment, fields = pc.list_parent_indices(blocks).to_numpy(), blocks.flatten()
+            low, high = (fields.field(f).to_numpy().astype(np.int64) for f in ("low", "high"))
+            count = high - low + 1
+            block = np.repeat(np.arange(len(count)), count)
+            first = np.arange(len(block)) + (offsets[segment] + low - np.cumsum(count) + count)[block]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(span_hashes(data, first, first + SPAN).view(np.int64)),
-                 *(c.combine_chunks() for c in rows.columns)], ["window", "content", "once"])
+                 part.column("content").combine_chunks().take(pa.array(segment[block])),
+                 fields.field("open").take(pa.array(block))], ["window", "content", "open"])
 
 
-def _compared_in_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of windows that segments share with the segment beside them or with others of the batch."""
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of windows that the segments of many pairs share with one another."""
+    names = ["content", "id", "text_hash", "start", "once", "bytes"]
     for batch in batches:
         for k in range(0, len(batch), PAIRS):
             part = pa.Table.from_batches([batch.slice(k, PAIRS)])
-            own = part.select(["content", "id", "text_hash", "start", "once", "bytes"])
-            other = own.set_column(0, "content", part.column("other")) \
-                .set_column(4, "once", pa.array(np.zeros(len(part), bool))) \
-                .set_column(5, "bytes", part.column("other_bytes"))
-            both = pa.concat_tables([own, other])
+            both = pa.concat_tables(
+                [pa.table([pc.struct_field(part.column(side), n) for n in names], names) for side in ("one", "other")])
             # A segment in several pairs must not count as its own repetition.
             _, first = np.unique(both.column("content").to_numpy(), return_index=True)
             yield _shared_runs(both.take(pa.array(first)))
 
 
-def _crowd_spans(crowd: DataFrame) -> DataFrame:
-    """Spans that segments of common anchors share, without a group of all segments of an anchor.
+def _partly_shared(segments: DataFrame) -> DataFrame:
+    """Spans that segments share without being equal, never bringing all segments of an anchor together.
 
     Any two segments with one window prove it repeated, so every segment is compared
-    with the first that has the window, and the first with the last.
+    with the first that has the window, and the first with the last. Blocks of windows
+    that occur as a whole are looked up as one. Windows of the others are looked up one by
+    one, among those of all different blocks with the same bytes around the anchor.
     """
-    windows = crowd.mapInArrow(_windows, "window long, content long, once boolean")
-    seen = staged(windows.groupBy("window").agg(
-        F.count("*").alias("n"), F.min("content").alias("first"), F.max("content").alias("last"))
-        .where("n > 1").drop("n"), "windows")
-    pairs = windows.where("once").join(seen, "window").select(
-        "content", F.expr("if(content = first, last, first)").alias("other")).distinct()
-    others = crowd.select(F.col("content").alias("other"), F.col("bytes").alias("other_bytes"))
-    # Sorted by content, so that a segment's pairs are compared in one index.
-    return pairs.join(others, "other").join(crowd, "content").select(
-        "content", "id", "text_hash", "start", "once", "bytes", "other", "other_bytes") \
-        .mapInArrow(_compared_in_pairs, "id long, text_hash long, start int, end int")
+    blocks = staged(segments.mapInArrow(
+        _blocks, "around long, whole long, content long, once boolean, low short, high short"), "blocks")
+    different = staged(blocks.groupBy("around", "whole").agg(
+        F.count("*").alias("n"), F.max("once").alias("once"), F.min(F.struct("content", "low", "high")).alias("first"),
+        F.max("content").alias("last")), "different")
+    is_open = F.expr("n = 1 and once")
+    unsettled = different.groupBy("around").agg(F.count("*").alias("kinds"), F.max(is_open).alias("some")) \
+        .where("kinds > 1 and some").select("around")
+    looked_up = different.join(unsettled, "around").groupBy(F.col("first.content").alias("content")).agg(
+        F.collect_list(F.struct("first.low", "first.high", is_open.alias("open"))).alias("blocks"))
+    windows = staged(segments.select("content", "bytes").join(looked_up, "content").mapInArrow(
+        _windows, "window long, content long, open boolean"), "windows")
+    seen = windows.groupBy("window").agg(
+        F.count("*").alias("n"), F.min("content").alias("first"), F.max("content").alias("last"),
+        F.max("open").alias("open")).where("n > 1 and open").select("window", "first", "last")
+    repeated = different.where("n > 1 and once").select("around", "whole", F.col("first.content").alias("first"), "last")
+    pair = (F.col("first").alias("one"), F.expr("if(content = first, last, content)").alias("other"))
+    pairs = blocks.where("once").join(repeated, ["around", "whole"]).select(*pair).union(
+        windows.where("open").join(seen, "window").select(*pair)).distinct()
+    row = F.struct("content", "id", "text_hash", "start", "once", "bytes")
+    one, other = (segments.select(F.col("content").alias(side), row.alias(f"{side}_row")) for side in ("one", "other"))
+    # Joined by the first segment last, so that pairs with the same one mostly share an index.
+    return pairs.join(other, "other").join(one, "one") \
+        .select(F.col("one_row").alias("one"), F.col("other_row").alias("other")) \
+        .mapInArrow(_compared, "id long, text_hash long, start int, end int")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -251,18 +271,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         shared.where("not alike").join(contents.where("n > 1").select("anchor", "content"), ["anchor", "content"])
         .select(*span))
 
-    crowds = contents.groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor", F.lit(True).alias("crowded"))
-    wanted = contents.join(crowds, "anchor", "left").groupBy("at.id", "at.text_hash").agg(F.collect_list(F.struct(
-        "at.start", "at.windows", "anchor", "content", F.coalesce("crowded", F.lit(False)).alias("crowded"),
-        (F.col("n") == 1).alias("once"))).alias("wanted"))
+    wanted = contents.groupBy("at.id", "at.text_hash").agg(F.collect_list(F.struct(
+        "at.start", "at.windows", "anchor", "content", (F.col("n") == 1).alias("once"))).alias("wanted"))
     cut = staged(texts.join(wanted, ["id", "text_hash"]).select("id", "text_hash", "text", "wanted").mapInArrow(
-        _segment_bytes, "anchor long, content long, crowded boolean, id long, text_hash long, start int, "
-        "once boolean, bytes binary"), "cut")
-    part = cut.where("not crowded").select("anchor", "id", "text_hash", "start", "once", "bytes") \
-        .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _compared, "id long, text_hash long, start int, end int")
-    crowded = _crowd_spans(cut.where("crowded"))
-    return staged(whole.union(part).union(crowded), "spans").groupBy("id", "text_hash").agg(
+        _segment_bytes, "anchor long, content long, id long, text_hash long, start int, once boolean, bytes binary"), "cut")
+    return staged(whole.union(_partly_shared(cut)), "spans").groupBy("id", "text_hash").agg(
         F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
