@@ -13,10 +13,14 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterable
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+#: Folders of the intermediate tables that this process wrote.
+_STAGED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def build_session(app_name: str = "adpulse", master: str | None = None,
@@ -89,15 +93,24 @@ def work_dir(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
     return path
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, done: Iterable[DataFrame] = ()) -> DataFrame:
     """Write an intermediate table to the shared folder and read it back.
 
     Cuts the lineage: what follows neither recomputes ``df`` nor depends on the
     executors that computed it. Shuffle files of earlier steps go once the JVM
     collects their handles, which is asked for here so that they don't pile up.
+
+    ``done`` names tables returned by earlier calls that nothing reads after this one.
+    Their files are deleted once the new table is written.
     """
     spark = df.sparkSession
-    spark.sparkContext._jvm.System.gc()
+    jvm = spark.sparkContext._jvm
+    jvm.System.gc()
     path = work_dir(spark, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    for table in done:
+        old = jvm.org.apache.hadoop.fs.Path(_STAGED.pop(table))
+        old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+    result = spark.read.schema(df.schema).parquet(path)
+    _STAGED[result] = path
+    return result

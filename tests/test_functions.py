@@ -11,6 +11,7 @@ from adpulse.functions.numbers import round_half_up, safe_ratio
 from adpulse.functions.text import clean_text_columns, pad_code
 from adpulse.operators import clicks as ck
 from adpulse.plans import reports as r
+from adpulse.session import staged
 from adpulse.sources import sinks
 from adpulse.sources.adlog import AD_LOG_COLUMNS, INT_FIELDS, parse_ad_log
 from adpulse.sources.clicks import parse_click_records
@@ -120,3 +121,12 @@ def test_integers_hold_no_control_characters(spark):
     parsed = parse_ad_log(spark.createDataFrame([(x,) for x in good + bad], "value string"))
     assert parsed.valid.count() == len(good)
     assert sorted(x.line for x in parsed.rejects.collect()) == sorted(bad)
+
+
+def test_staged_tables_are_deleted_once_done_with(spark):
+    first = staged(spark.range(3), "first")
+    folder = os.path.dirname(first.inputFiles()[0].removeprefix("file://"))
+    assert os.path.isdir(folder)
+    second = staged(first.where("id > 0"), "second", done=[first])
+    assert sorted(r.id for r in second.collect()) == [1, 2]
+    assert not os.path.exists(folder)
