@@ -263,7 +263,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.max("twice").alias("twice"),
         (F.min("content") == F.max("content")).alias("alike")) \
         .where("n > 1 or twice").withColumn("alike", F.expr("alike and n > 1"))
-    shared = staged(filed.join(anchors.select("anchor", "alike"), "anchor"), "shared")
+    shared = staged(filed.join(anchors.select("anchor", "alike"), "anchor"), "shared", done=[filed])
     contents = staged(shared.where("not alike").groupBy("anchor", "content").agg(
         F.count("*").alias("n"), F.min(F.struct("id", "text_hash", "start", "windows")).alias("at")), "contents")
     span = ("id", "text_hash", "start", (F.col("start") + F.col("windows") + (SPAN - 1)).alias("end"))
