@@ -162,6 +162,19 @@ def test_a_common_line_makes_no_large_group(spark, monkeypatch, size):
     assert max(largest, default=0) <= 300
 
 
+def test_repeats_inside_texts_that_repeat_themselves(spark):
+    """Made-up texts of one short piece over and over, with a few letters changed."""
+    rng = np.random.default_rng(5)
+    pieces = [bytes(rng.integers(97, 123, n).astype(np.uint8)) for n in (1, 3, 17, 40, 90, 150)]
+    rows = []
+    for k in range(60):
+        text = bytearray((pieces[k % 6] * 700)[:int(rng.integers(150, 700))])
+        for place in rng.integers(0, len(text), k % 4):
+            text[place] = 65 + k % 26
+        rows.append((k, text.decode()))
+    assert _cut_rows(spark.createDataFrame(rows, "doc_id long, text string")) == _without_repeats(rows)
+
+
 def test_quality_on_held_out_documents(spark, sf, docs, none):
     labels = spark.read.parquet(f"{sf}/labels.parquet").where("quality is not null")
     scored = q.document_quality(spark, sf).where("held_out").join(labels, "doc_id")
