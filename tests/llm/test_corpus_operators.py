@@ -106,6 +106,25 @@ def test_shards_are_even_and_maps_move_little(docs, none):
     assert sharded(none, 3).count() == 0
 
 
+def test_sizes_and_checksums_of_sharded_rows(docs, rows):
+    texts = [(k, (t or "").encode()) for k, t in rows]
+    got = collections.Counter((r.doc_id, r.size, r.text_crc32) for r in sharded(docs, 3).collect())
+    assert got == collections.Counter((k, len(t) + 8, zlib.crc32(t)) for k, t in texts)
+
+
+def test_base_scores_match_a_count_of_all_words(docs, rows):
+    """Every third document is held out; the end of a text counts as a token."""
+    split = [(k, [*re.findall(rb"[^\x20\x09-\x0D]+", (t or "").encode().lower()), None]) for k, t in rows]
+    held = lambda k: (k or 0) % 3 == 1
+    count = collections.Counter(w for k, words in split if not held(k) for w in words)
+    total = count.total()
+    got = language_model_scores(docs, F.coalesce("doc_id", F.lit(0)) % 3 != 1).collect()
+    want = [(k or 0, len(words), sum(w in count for w in words), total,
+             sum(np.log10((count[w] + 1) / (total + len(count) + 1)) for w in words)) for k, words in split]
+    have = [(r.doc_id or 0, r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in got]
+    assert np.allclose(sorted(have), sorted(want))
+
+
 def test_shared_starts_match_a_count_of_all_strings():
     rng = np.random.default_rng(1)
     for _ in range(100):
