@@ -11,7 +11,6 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterator
-from functools import cache
 
 import ahocorasick
 import numpy as np
@@ -19,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType
 
-from adpulse.llm.pretokens import remembering, take_ragged, token_ids
+from adpulse.llm.pretokens import kept_with, remembering, take_ragged, token_ids
 
 
 def _byte_letters() -> dict[str, int]:
@@ -111,7 +110,6 @@ class PairEncoder:
         return [self.added.get(w) or np.array(self.encode_word(w), np.uint32).tobytes() for w in words]
 
 
-@cache
 def _encoder(vocabulary: str):
     encoder = PairEncoder(vocabulary)
     table = lambda texts: (np.frombuffer(b"".join(texts), np.uint8),
@@ -134,7 +132,7 @@ def encoded(docs: DataFrame, vocabulary: str) -> DataFrame:
     others = [c for c in docs.columns if c not in added]
 
     def run(batches: Iterator[pa.RecordBatch]):
-        encode, special, spelled, decimal = _encoder(shared.value)
+        encode, special, spelled, decimal = kept_with(shared, _encoder)
         for batch in batches:
             for first, ids, bounds in token_ids(batch.column("text"), encode, special):
                 text, text_bounds = take_ragged(*spelled, ids)

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import cache
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 
 from adpulse.llm.textarrays import span_hashes, text_blocks
 
@@ -21,6 +23,8 @@ LETTER, NUMBER, OTHER, SPACE = range(4)
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 WordEncoder = Callable[[list[bytes]], list[bytes]]
+#: What this process made of broadcast values.
+_KEPT: WeakKeyDictionary[Broadcast, object] = WeakKeyDictionary()
 
 
 @cache
@@ -105,7 +109,21 @@ def remembering(encode: WordEncoder, most: int = 500_000) -> WordEncoder:
     def run(words: list[bytes]) -> list[bytes]:
         if len(known) > most:
             known.clear()
-        new = [w for w in words if w not in known]
-        known.update(zip(new, encode(new), strict=True))
-        return [known[w] for w in words]
+        found = [*map(known.get, words)]
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        new = [words[i] for i in missing]
+        for i, word, ids in zip(missing, new, encode(new), strict=True):
+            found[i] = known[word] = ids
+        return found
     return run
+
+
+def kept_with(shared: Broadcast, make: Callable):
+    """``make(shared.value)``, made once and kept as long as this process holds the broadcast variable.
+
+    A Python worker drops the variables of earlier stages, so an encoder and its memory
+    of words don't take room from the stages that follow.
+    """
+    if shared not in _KEPT:
+        _KEPT[shared] = make(shared.value)
+    return _KEPT[shared]

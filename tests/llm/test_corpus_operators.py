@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import weakref
 import zlib
 
 import numpy as np
@@ -21,6 +22,7 @@ from adpulse.llm.decontamination import benchmark_passages, without_benchmark
 from adpulse.llm.fingerprints import changed_paragraphs, compared_with_edits, fingerprints, likeness
 from adpulse.llm.language_model import language_model_scores
 from adpulse.llm.near_duplicates import near_duplicates, without_near_duplicates
+from adpulse.llm.pretokens import kept_with
 from adpulse.llm.quality import quality_scores
 from adpulse.llm.repeated_spans import cut_repeats, without_repeats
 from adpulse.llm.sharding import edited_map, sharded
@@ -137,6 +139,21 @@ def test_shared_starts_match_a_count_of_all_strings():
         assert got.tolist() == want
 
 
+def test_encoders_go_with_their_broadcast_variable():
+    class Variable:
+        value = "words"
+
+    class Encoder:
+        def __init__(self, vocabulary):
+            self.vocabulary = vocabulary
+
+    shared = Variable()
+    encoder = weakref.ref(kept_with(shared, Encoder))
+    assert kept_with(shared, Encoder) is encoder() and encoder().vocabulary == "words"
+    del shared
+    assert encoder() is None
+
+
 def _without_repeats(rows):
     """What is left of every text when all strings of 200 bytes are counted."""
     texts = [(t or "").encode() for _, t in rows]
