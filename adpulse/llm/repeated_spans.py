@@ -236,8 +236,8 @@ def _partly_shared(segments: DataFrame) -> DataFrame:
         F.max("open").alias("open")).where("n > 1 and open").select("window", "first", "last")
     repeated = different.where("n > 1 and once").select("around", "whole", F.col("first.content").alias("first"), "last")
     pair = (F.col("first").alias("one"), F.expr("if(content = first, last, content)").alias("other"))
-    pairs = blocks.where("once").join(repeated, ["around", "whole"]).select(*pair).union(
-        windows.where("open").join(seen, "window").select(*pair)).distinct()
+    pairs = staged(blocks.where("once").join(repeated, ["around", "whole"]).select(*pair).union(
+        windows.where("open").join(seen, "window").select(*pair)).distinct(), "pairs", done=[blocks, different, windows])
     row = F.struct("content", "id", "text_hash", "start", "once", "bytes")
     one, other = (segments.select(F.col("content").alias(side), row.alias(f"{side}_row")) for side in ("one", "other"))
     # Joined by the first segment last, so that pairs with the same one mostly share an index.
@@ -275,6 +275,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         "at.start", "at.windows", "anchor", "content", (F.col("n") == 1).alias("once"))).alias("wanted"))
     cut = staged(texts.join(wanted, ["id", "text_hash"]).select("id", "text_hash", "text", "wanted").mapInArrow(
         _segment_bytes, "anchor long, content long, id long, text_hash long, start int, once boolean, bytes binary"), "cut")
+    whole = staged(whole, "whole", done=[shared, contents])
     return staged(whole.union(_partly_shared(cut)), "spans").groupBy("id", "text_hash").agg(
         F.collect_list(F.struct("start", "end")).alias("spans"))
 

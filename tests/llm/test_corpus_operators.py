@@ -7,6 +7,7 @@ import random
 import re
 import weakref
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from adpulse.llm.repeated_spans import cut_repeats, without_repeats
 from adpulse.llm.sharding import edited_map, sharded
 from adpulse.llm.token_counts import PieceCounter, token_counts
 from adpulse.llm.token_files import read_tokens, write_tokens
+from adpulse.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, node string, score string"
 
@@ -139,6 +141,28 @@ def test_shared_starts_match_a_count_of_all_strings():
         assert got.tolist() == want
 
 
+@pytest.mark.parametrize("depth", [9, 40, 300])
+def test_long_shared_strings_are_found_whatever_their_depth(depth):
+    rng = np.random.default_rng(depth)
+    shared = bytes(rng.integers(97, 100, 350).astype(np.uint8))
+    texts = [bytes(rng.integers(97, 100, n).astype(np.uint8)) + shared[k:] for n, k in ((30, 0), (7, 0), (64, 20), (0, 90))]
+    lengths = np.array([len(t) for t in texts])
+    count = collections.Counter(t[i:i + depth] for t in texts for i in range(len(t) - depth + 1))
+    want = [i + depth <= len(t) and count[t[i:i + depth]] > 1 for t in texts for i in range(len(t))]
+    got = shared_starts(np.frombuffer(b"".join(texts), np.uint8), np.cumsum(lengths) - lengths, lengths, depth)
+    assert any(want) and got.tolist() == want
+
+
+def test_tables_of_partly_shared_segments_go_once_their_pairs_are_known(spark):
+    shared = _prose(70, 120)
+    docs = spark.createDataFrame([(k, f"{_prose(71 + k, 60)} {shared}") for k in range(3)], "doc_id long, text string")
+    written = lambda: {str(f) for name in ("shared", "contents", "blocks", "different", "windows")
+                       for f in Path(checkpoint_root(spark), "adpulse", name).glob("*")}
+    before = written()
+    assert cut_repeats(docs).where("n_removed > 0").count() == 3
+    assert written() == before
+
+
 def test_encoders_go_with_their_broadcast_variable():
     class Variable:
         value = "words"
