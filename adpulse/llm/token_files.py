@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from adpulse.llm.pretokens import remembering, token_ids
+from adpulse.llm.pretokens import kept_with, remembering, token_ids
 from adpulse.session import staged
 
 NO_ID = np.iinfo(np.int64).min
@@ -30,7 +30,6 @@ PART_SCHEMA = "part long, file string, documents long, tokens long"
 FILES_SCHEMA = "file string, base long, width long"
 
 
-@cache
 def _encoder(vocabulary: str):
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.no_truncation()
@@ -38,7 +37,7 @@ def _encoder(vocabulary: str):
 
     def encode(words: list[bytes]) -> list[bytes]:
         found = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(x.ids, np.uint32).tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in found]
 
     special = tuple(t.content.encode() for t in tokenizer.get_added_tokens_decoder().values())
     return remembering(encode), special
@@ -61,7 +60,7 @@ def write_tokens(docs: DataFrame, vocabulary: str, path: str, end: int = 0) -> D
     folder.create_dir(place, recursive=True)
 
     def run(batches: Iterator[pa.RecordBatch]):
-        encode, special = _encoder(shared.value)
+        encode, special = kept_with(shared, _encoder)
         part, name = TaskContext.get().partitionId(), uuid.uuid4().hex
         store, below = fs.FileSystem.from_uri(path)
         total, documents = 0, 0
